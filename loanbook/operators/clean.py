@@ -39,8 +39,8 @@ def borrower_columns() -> list[Column]:
     ]
 
 
-def loan_columns(status: Column | None = None) -> list[Column]:
-    """Typed loan columns; ``status`` overrides the status taken from ``loan_status``."""
+def loan_terms() -> list[Column]:
+    """Typed loan columns other than the status."""
     return [
         P.integer_prefix("id").alias("loan_id"),
         P.integer_prefix("id").alias("borrower_id"),
@@ -51,10 +51,14 @@ def loan_columns(status: Column | None = None) -> list[Column]:
         F.col("purpose"),
         P.parse_term("term").alias("term"),
         P.parse_issue_month("issue_d").alias("issue_date"),
-        (status if status is not None else P.map_status("loan_status")).alias("status"),
     ]
 
 
+def loan_columns(status: Column | None = None) -> list[Column]:
+    """Typed loan columns; ``status`` overrides the status taken from ``loan_status``."""
+    return [*loan_terms(), (status if status is not None else P.map_status("loan_status")).alias("status")]
+
+
 def clean_borrowers(raw: DataFrame) -> DataFrame:
     return completed_rows(raw).select(*borrower_columns())
 
@@ -107,8 +111,8 @@ SELECT COALESCE(TRY_CAST(regexp_extract(COALESCE(id, ''), {_INT_PREFIX}, 1) AS B
 FROM ({KEPT_RAW_ROWS_SQL})
 """
 
-CLEAN_LOANS_SQL = f"""
-SELECT COALESCE(TRY_CAST(regexp_extract(COALESCE(id, ''), {_INT_PREFIX}, 1) AS BIGINT), 0) AS loan_id,
+LOAN_TERMS_SQL = f"""
+COALESCE(TRY_CAST(regexp_extract(COALESCE(id, ''), {_INT_PREFIX}, 1) AS BIGINT), 0) AS loan_id,
        COALESCE(TRY_CAST(regexp_extract(COALESCE(id, ''), {_INT_PREFIX}, 1) AS BIGINT), 0) AS borrower_id,
        COALESCE(TRY_CAST(regexp_extract(COALESCE(loan_amnt, ''), {_PREFIX}, 1) AS DOUBLE), 0) AS amount,
        grade, sub_grade,
@@ -123,7 +127,11 @@ SELECT COALESCE(TRY_CAST(regexp_extract(COALESCE(id, ''), {_INT_PREFIX}, 1) AS B
                      WHEN 'Jan' THEN 1 WHEN 'Feb' THEN 2 WHEN 'Mar' THEN 3 WHEN 'Apr' THEN 4
                      WHEN 'May' THEN 5 WHEN 'Jun' THEN 6 WHEN 'Jul' THEN 7 WHEN 'Aug' THEN 8
                      WHEN 'Sep' THEN 9 WHEN 'Oct' THEN 10 WHEN 'Nov' THEN 11 WHEN 'Dec' THEN 12 END, 1)
-       END AS issue_date,
+       END AS issue_date
+"""
+
+CLEAN_LOANS_SQL = f"""
+SELECT {LOAN_TERMS_SQL},
        CASE WHEN loan_status = 'Fully Paid' THEN 'paid' ELSE 'default' END AS status
 FROM ({KEPT_RAW_ROWS_SQL})
 """
