@@ -3,9 +3,8 @@
 Quoted fields may hold commas, doubled quotes and line breaks, so files are
 read in multi-line mode. A multi-line CSV file cannot be split between tasks,
 so the parallelism of a scan is the number of files; the raw book comes as
-one file per quarter, which keeps each task to one quarter's rows. Empty
-fields come back as the empty string, never NULL, so cleaning sees the same
-text the file holds.
+one file per quarter, which keeps each task to one quarter's rows. The
+staging scan returns empty fields as the empty string, never NULL.
 """
 
 from __future__ import annotations
@@ -42,8 +41,13 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_raw_csv(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw loan files under ``path`` as a stream with the fixed all-text schema."""
+    """Raw loan files under ``path`` as a stream with the fixed all-text schema.
+
+    Unlike the staging scan, a blank field stays NULL here: the stream feeds
+    cleaning directly, which treats a blank field as missing, exactly as it
+    does for the raw table.
+    """
     reader = spark.readStream.schema(RAW_SCHEMA).options(**CSV_OPTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return as_text(reader.csv(path))
+    return reader.csv(path).select(*RAW_COLUMNS)

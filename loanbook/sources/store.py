@@ -18,8 +18,6 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_VERSION = re.compile(r"^v=(\d+)$")
-
 
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -27,17 +25,23 @@ def _fs_and_path(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def versions(spark: SparkSession, root: str) -> list[int]:
-    """Committed version numbers under ``root``, ascending."""
+def committed_parts(spark: SparkSession, root: str, name: str = "v") -> dict[int, str]:
+    """Numbered sub-folders ``<name>=<n>`` of ``root`` whose write finished, by number."""
+    pattern = re.compile(rf"^{re.escape(name)}=(\d+)$")
     fs, hroot = _fs_and_path(spark, root)
     if not fs.exists(hroot):
-        return []
-    found = []
+        return {}
+    found = {}
     for status in fs.listStatus(hroot):
-        m = _VERSION.match(status.getPath().getName())
+        m = pattern.match(status.getPath().getName())
         if m and status.isDirectory() and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            found.append(int(m.group(1)))
-    return sorted(found)
+            found[int(m.group(1))] = status.getPath().toString()
+    return dict(sorted(found.items()))
+
+
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """Committed version numbers under ``root``, ascending."""
+    return list(committed_parts(spark, root, "v"))
 
 
 def version_path(root: str, version: int) -> str:
