@@ -17,6 +17,7 @@ from loanbook.operators import clean as C
 from loanbook.operators import metrics as M
 from loanbook.operators import models as MD
 from loanbook.operators import quality as Q
+from loanbook.operators import segments as S
 from loanbook.plans import explore, risk, train
 from loanbook.session import shared_dir
 from loanbook.sources import store
@@ -169,3 +170,21 @@ def model_evaluation_report(spark: SparkSession, data_dir: str, threshold: float
         ("threshold_rates", M.threshold_rates(scored.filter(F.col("model") != MD.BENCHMARK), threshold)),
         ("top_drivers", train.top_drivers(spark, data_dir, 8)),
     ])
+
+
+LOAD_LOAN_BOOK_SQL = f"""
+WITH borrowers AS ({C.CLEAN_BORROWERS_SQL}),
+loans AS ({C.CLEAN_LOANS_SQL})
+SELECT * FROM ({Q.CHECK_CONSTRAINTS_SQL})
+"""
+
+EXPORT_DASHBOARD_EXTRACTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS extract_name, (SELECT CAST(count(*) AS BIGINT) FROM ({sql})) AS n_rows"
+    for name, sql in [
+        ("default_rate_by_grade", S.EXTRACT_GRADE_SQL),
+        ("default_rate_by_purpose", S.RATE_BY_PURPOSE_SQL),
+        ("default_rate_by_income_band", S.RATE_BY_INCOME_BAND_SQL),
+        ("default_rate_by_state", S.EXTRACT_STATE_SQL),
+        ("segment_grade_home_ownership", S.EXTRACT_SEGMENT_SQL),
+        ("default_rate_by_cohort", S.EXTRACT_COHORT_SQL),
+    ])

@@ -51,3 +51,6 @@ def stream_raw_csv(spark: SparkSession, path: str, max_files_per_trigger: int |
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.csv(path).select(*RAW_COLUMNS)
+
+
+CSV_STAGING_SCAN_SQL = "SELECT " + ", ".join(f'COALESCE("{c}", \'\') AS "{c}"' for c in RAW_COLUMNS) + " FROM loan_file"

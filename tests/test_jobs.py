@@ -4,7 +4,10 @@ import csv
 import glob
 import os
 
+import pytest
+
 from loanbook.plans import jobs, risk
+from oracle import assert_matches, duck
 
 
 def test_load_refuses_dirty_book_and_keeps_tables(spark, data_root, scratch_dir):
@@ -60,3 +63,16 @@ def test_reports_cover_every_answer(spark, data_root):
         got = {r["table"]: r["count"] for r in report(spark, data_dir).groupBy("table").count().collect()}
         want = {name: fn(spark, data_dir).count() for name, fn in answers}
         assert {k: v for k, v in want.items() if v} == got
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_load_report_matches_sql(spark, data_root, scratch_dir, scale):
+    data_dir = f"{data_root}/{scale}"
+    got = jobs.load_loan_book(spark, data_dir, f"{scratch_dir}/book").toPandas()
+    assert_matches(got, duck(data_dir, jobs.LOAD_LOAN_BOOK_SQL), ordered=False)
+
+
+def test_export_counts_match_sql(spark, data_root, scratch_dir):
+    data_dir = f"{data_root}/sf0.01"
+    got = jobs.export_dashboard_extracts(spark, data_dir, f"{scratch_dir}/dash").toPandas()
+    assert_matches(got, duck(data_dir, jobs.EXPORT_DASHBOARD_EXTRACTS_SQL), ordered=False)
