@@ -2,8 +2,9 @@
 incremental load of loans that closed after the raw file was cut.
 
 Stored results live under the shared folder the session names in
-``spark.checkpoint.dir`` (see ``loanbook.session.shared_dir``), as numbered
-versions (see ``loanbook.sources.store``).
+``spark.checkpoint.dir``, one folder per data folder (see
+``loanbook.session.dataset_dir``), as numbered versions (see
+``loanbook.sources.store``).
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.operators import feed as FD
 from loanbook.schema import LOANS_SCHEMA, STATUS_FEED_SCHEMA
-from loanbook.session import shared_dir
+from loanbook.session import dataset_dir
 from loanbook.sources import store
 from loanbook.sources import tables as T
 
@@ -27,7 +28,7 @@ def merge_latest_status(spark: SparkSession, updates: DataFrame, table_root: str
 
 def latest_loan_status(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
     """Current row per loan after merging the whole feed into the stored table."""
-    table_root = table_root or shared_dir(spark, "tables", "latest_loan_status")
+    table_root = table_root or dataset_dir(spark, data_dir, "latest_loan_status")
     return merge_latest_status(spark, T.status_updates(spark, data_dir), table_root)
 
 
@@ -54,7 +55,7 @@ def incremental_book_load(spark: SparkSession, data_dir: str, loans_root: str |
     commits an unchanged version. When no version is stored yet, the stored
     loans start empty.
     """
-    loans_root = loans_root or shared_dir(spark, "tables", "loans")
+    loans_root = loans_root or dataset_dir(spark, data_dir, "loans")
     new_rows = newly_completed_loans(spark, data_dir).persist()
     stored = store.read_latest(spark, loans_root, LOANS_SCHEMA)
     if stored is None:

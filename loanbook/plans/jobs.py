@@ -19,7 +19,7 @@ from loanbook.operators import models as MD
 from loanbook.operators import quality as Q
 from loanbook.operators import segments as S
 from loanbook.plans import explore, risk, train
-from loanbook.session import shared_dir
+from loanbook.session import dataset_dir, shared_dir
 from loanbook.sources import store
 from loanbook.sources import tables as T
 from loanbook.sources.sinks import write_csv_extract
@@ -71,7 +71,7 @@ def load_loan_book(spark: SparkSession, data_dir: str, book_root: str | None = N
     only when a commit marker is written after a clean check; otherwise the
     folder this run wrote is removed and the stored tables stay as they were.
     """
-    book_root = book_root or shared_dir(spark, "tables", "book")
+    book_root = book_root or dataset_dir(spark, data_dir, "book")
     staged = _staged_versions(spark, book_root)
     version = staged[-1] + 1 if staged else 0
     path = f"{book_root.rstrip('/')}/v={version:020d}"

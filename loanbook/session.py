@@ -62,3 +62,11 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(base.rstrip("/") + "/rdd-checkpoints")
     return "/".join([base.rstrip("/"), *parts])
+
+
+def dataset_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """Folder under the shared location for tables derived from ``data_dir``,
+    so stored tables of different data folders never mix."""
+    import hashlib
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return shared_dir(spark, "datasets", digest, *parts)
