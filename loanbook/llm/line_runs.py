@@ -24,7 +24,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanbook.llm.mixing import word_count
 from loanbook.llm.scratch import documents, saved
 
 MIN_WORDS = 50
@@ -109,6 +108,11 @@ def _lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: F.trim(line) != "")
 
 
+def _words(line: Column) -> Column:
+    """Spaces in a trimmed line, plus one."""
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+
+
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """(doc_id, content, runs) for the documents that repeat earlier runs of lines.
 
@@ -118,9 +122,9 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     key = ["doc_id", "content"]
     lines = docs.select("doc_id", F.xxhash64("text").alias("content"), F.posexplode(_lines(F.col("text"))).alias("number", "line")).select(
-        *key, "number", F.xxhash64("line").alias("id"), word_count(F.col("line")).cast("int").alias("words"))
+        *key, "number", F.xxhash64("line").alias("id"), _words(F.trim("line")).alias("words"))
     lines = saved(lines, "lines")
-    repeated = lines.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id")
+    repeated = saved(lines.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id"), "ids")  # so the join can split a frequent id
     held = lines.join(repeated, "id").groupBy(*key).agg(F.array_sort(F.collect_set(F.struct("number", "id", "words"))).alias("lines"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     stretches = saved(held.mapInArrow(_stretches(min_words), f"doc_id {kind}, content long, start int, ids array<long>, runs {_RUNS}")
@@ -146,7 +150,8 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     if looked_up is not None:
         looked_up = saved(looked_up, "runs")
         interval = ["lines", "head", "tail"]
-        first = looked_up.groupBy(*interval).agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+        first = saved(looked_up.groupBy(*interval).agg(F.min(place).alias("first"), F.count("*").alias("n"))
+                      .where("n > 1").drop("n"), "intervals")
         copies = copies.union(looked_up.join(first, interval).where(place != F.col("first")).select(*key, "start", "lines"))
     return copies.groupBy(*key).agg(F.collect_set(F.struct("start", "lines")).alias("runs"))
 

@@ -59,13 +59,21 @@ def _fraction() -> Column:
     return F.col("rate") - F.floor("rate")
 
 
-def source_rates(docs: DataFrame, weights: Sequence[float], max_repeats: int, seed: int) -> DataFrame:
+def _key(docs: DataFrame) -> Column:
+    """What decides a document's draws: its id and text."""
+    return F.xxhash64(docs["doc_id"], docs["text"])
+
+
+def _sized(docs: DataFrame) -> DataFrame:
+    return saved(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), _key(docs).alias("key")), "sizes")
+
+
+def source_rates(sized: DataFrame, weights: Sequence[float], max_repeats: int, seed: int) -> DataFrame:
     """One row a source: its words, target, repetition rate and draw seed.
 
     In a small source a few long documents can carry the mix far from its
     target. Of SEEDS seeds each source gets the one whose draws come nearest.
     """
-    sized = saved(docs.select("source", word_count(F.col("text")).alias("size"), F.xxhash64("doc_id", "text").alias("key")), "sizes")
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("size")), weights, max_repeats)
     rates = saved(targets.withColumn("rate", F.coalesce(
         F.least(F.try_divide("target", "source_size"), F.lit(float(max_repeats))), F.lit(0.0))), "targets")
@@ -78,27 +86,33 @@ def source_rates(docs: DataFrame, weights: Sequence[float], max_repeats: int, se
         F.array_min(tries)["seed"].alias("seed")), "rates")
 
 
+def _with_copies(rows: DataFrame, source: str, rates: DataFrame) -> DataFrame:
+    """Adds source_size, target and copies to rows that have ``source`` and a ``key``."""
+    rates = rates.withColumnRenamed("source", "source_of")
+    extra = unit_hash(F.col("seed"), F.col("key")) < _fraction()
+    return rows.join(small(rates), F.col(source).eqNullSafe(F.col("source_of"))).select(
+        *rows.columns, "source_size", "target", (F.floor("rate") + extra.cast("long")).alias("copies"))
+
+
 def repetition(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = 1) -> DataFrame:
-    """The rows of ``docs`` as ``doc`` (a struct), with size, source_size, target and copies.
+    """doc_id, source, size, source_size, target and copies of every row of ``docs``.
 
     A null text has no words. Null is a source of its own. A source without
     words has target 0 and no copies. Equal rows get equal draws.
     """
-    rates = source_rates(docs, weights, max_repeats, seed)
-    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"))
-    extra = unit_hash(F.col("seed"), F.xxhash64("doc.doc_id", "doc.text")) < _fraction()
-    return (rows.join(small(rates), rows["doc.source"].eqNullSafe(rates["source"]))
-            .select("doc", word_count(F.col("doc.text")).alias("size"), "source_size", "target",
-                    (F.floor("rate") + extra.cast("long")).alias("copies")))
+    sized = _sized(docs)
+    return _with_copies(sized, "source", source_rates(sized, weights, max_repeats, seed)).drop("key")
 
 
 def mixed(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = 1) -> DataFrame:
-    """``docs`` with each row as often as the mix takes it."""
-    rows = repetition(docs, weights, max_repeats, seed).where("copies > 0")
-    return rows.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
+    """``docs`` with each row as often as ``repetition`` takes it."""
+    rates = source_rates(_sized(docs), weights, max_repeats, seed)
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("doc"), _key(docs).alias("key"))
+    taken = _with_copies(rows, "doc.source", rates).where("copies > 0")
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document its words, its source's words and target, and the words the mix takes from it."""
-    return repetition(documents(spark, data_dir).select("doc_id", "source", "text")).select(
-        "doc.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    return repetition(documents(spark, data_dir)).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
