@@ -28,7 +28,7 @@ from loanbook.llm.words import NO_LETTER, Words, pieces
 TRAINING_ROWS = 20_000
 MOST_VOTERS = 600
 THRESHOLD = 0.7
-STEMS = (4, 5, 6)  # bytes of a word's beginning
+STEMS = (4, 5, 6, 7, 8)  # bytes of a word's beginning
 #: Common insults in English, German, French and Spanish.
 LEXICON = """
     idiot idiots idiotic moron morons moronic stupid dumb loser losers pathetic disgusting trash scum worthless clown
