@@ -194,7 +194,8 @@ def without_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     docs = docs.select(*(c for c in docs.columns if c.lower() != "deleted_lines")).withColumn("text", F.col("text").cast("string"))
     runs = saved(repeated_runs(docs, min_words), "repeated").toDF(" doc_id", " content", " runs")
     same = docs["doc_id"].eqNullSafe(runs[" doc_id"]) & (F.xxhash64(docs["text"]) == runs[" content"])
-    return docs.join(runs, same, "left").select(*docs.columns, " runs").mapInArrow(_deleted, docs.schema.add("deleted_lines", "long"))
+    # the runs grow with the texts, so they are never broadcast
+    return docs.hint("merge").join(runs, same, "left").select(*docs.columns, " runs").mapInArrow(_deleted, docs.schema.add("deleted_lines", "long"))
 
 
 def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
