@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.functions.rates import is_default, n_defaults, pct, share
+from loanbook.functions.rates import n_defaults, pct, share
 from loanbook.operators.book import completed
-from loanbook.operators.ordering import DEFAULT_ROWS_PER_RANGE, running_totals, tile_of_rank
+from loanbook.operators.ordering import running_totals, tile_of_rank, values_at_ranks
 
 HISTOGRAM_BINS = 40
 FICO_LOW, FICO_HIGH, FICO_STEP = 660, 840, 20
@@ -27,8 +27,7 @@ def loan_to_income(book: DataFrame) -> DataFrame:
             .withColumn("ratio", F.col("amount") / F.col("annual_income")))
 
 
-def lti_ntile_deciles(book: DataFrame, tiles: int = 10,
-                      rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+def lti_ntile_deciles(book: DataFrame, tiles: int = 10) -> DataFrame:
     """Equal-count tiles of loan-to-income over completed loans.
 
     Rows are ranked by (ratio, loan_id) with distributed ranks, so equal
@@ -36,7 +35,7 @@ def lti_ntile_deciles(book: DataFrame, tiles: int = 10,
     rank and the row count without any global sort.
     """
     rows = loan_to_income(completed(book)).select("loan_id", "ratio", "status")
-    ranked = running_totals(rows, ["ratio", F.coalesce("loan_id", F.lit(0))], rows_per_range=rows_per_range)
+    ranked = running_totals(rows, ["ratio", F.coalesce("loan_id", F.lit(0))])
     n = rows.agg(F.count(F.lit(1)).alias("_rows"))
     tiled = ranked.crossJoin(F.broadcast(n)).withColumn(
         "lti_decile", tile_of_rank(F.col("rank"), F.col("_rows"), tiles))
@@ -48,33 +47,16 @@ def lti_ntile_deciles(book: DataFrame, tiles: int = 10,
             .orderBy("lti_decile"))
 
 
-def exact_quantiles(values: DataFrame, column: str, probs: list[float],
-                    tie_key: Column | None = None,
-                    rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> list[float | None]:
-    """Linearly interpolated quantiles at position p * (rows - 1).
-
-    Only the order statistics at the needed positions reach the driver: at
-    most two rows per probability.
-    """
-    vals = values.select(F.col(column).alias("v"),
-                         (tie_key if tie_key is not None else F.lit(0)).alias("t")).filter(F.col("v").isNotNull())
-    n = vals.count()
+def exact_quantiles(values: DataFrame, column: str, probs: list[float]) -> list[float | None]:
+    """Linearly interpolated quantiles at position p * (rows - 1)."""
+    n = values.filter(F.col(column).isNotNull()).count()
     if n == 0:
         return [None] * len(probs)
-    wanted = {}
-    for p in probs:
-        pos = p * (n - 1)
-        lo = int(pos // 1)
-        wanted[p] = (lo, min(lo + 1, n - 1), pos - lo)
-    ranks = sorted({r for lo, hi, _ in wanted.values() for r in (lo, hi)})
-    ranked = running_totals(vals, ["v", "t"], rows_per_range=rows_per_range)
-    at = {r["rank"]: r["v"] for r in ranked.filter(F.col("rank").isin(ranks)).select("rank", "v").collect()}
-    out = []
-    for p in probs:
-        lo, hi, frac = wanted[p]
-        a, b = at[lo], at[hi]
-        out.append(a if frac == 0 or a == b else a + (b - a) * frac)
-    return out
+    places = [divmod(p * (n - 1), 1) for p in probs]
+    ranks = sorted({min(int(low) + up, n - 1) for low, _ in places for up in (0, 1)})
+    at = values_at_ranks(values, column, ranks, n)
+    pairs = [(at[int(low)], at[min(int(low) + 1, n - 1)], part) for low, part in places]
+    return [a if part == 0 or a == b else a + (b - a) * part for a, b, part in pairs]
 
 
 def count_below(value: Column, edges: list[float]) -> Column:
@@ -85,7 +67,7 @@ def count_below(value: Column, edges: list[float]) -> Column:
     return expr
 
 
-def lti_quantile_deciles(book: DataFrame, rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+def lti_quantile_deciles(book: DataFrame) -> DataFrame:
     """Default rate by right-closed quantile-edge decile of loan-to-income.
 
     Raises ``ValueError`` when two decile edges coincide, as equal edges
@@ -93,7 +75,7 @@ def lti_quantile_deciles(book: DataFrame, rows_per_range: int = DEFAULT_ROWS_PER
     """
     rows = loan_to_income(book).select("loan_id", "ratio", "status")
     probs = [i / 10 for i in range(11)]
-    edges = exact_quantiles(rows, "ratio", probs, rows_per_range=rows_per_range)
+    edges = exact_quantiles(rows, "ratio", probs)
     if edges[0] is not None and len(set(edges)) < len(edges):
         raise ValueError(f"decile edges are not unique: {edges}")
     inner = edges[1:-1] if edges[0] is not None else []
@@ -177,10 +159,6 @@ def rate_by_fico_band(book: DataFrame) -> DataFrame:
             .orderBy("band").drop("band"))
 
 
-def default_flag(status: Column | str = "status") -> Column:
-    return F.coalesce(is_default(status), F.lit(False)).cast("int")
-
-
 _BOOK_SQL = """(SELECT l.*, b.annual_income, b.emp_length, b.home_ownership, b.state, b.dti, b.fico
                FROM loans l JOIN borrowers b ON l.borrower_id = b.borrower_id)"""
 

@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from loanbook.operators.book import completed
 from loanbook.operators.metrics import subgrade_ordinal
-from loanbook.operators.ordering import DEFAULT_ROWS_PER_RANGE, running_totals
+from loanbook.operators.ordering import running_totals
 
 NUMERIC_FEATURES = ["amount", "int_rate", "term", "emp_length", "dti", "fico", "loan_to_income", "log_income"]
 CATEGORICAL = ["grade", "purpose", "home_ownership"]
 LENDER_SIGNALS = ["int_rate", "grade"]
+MAX_LEVELS = 10_000
 
 
 def finite_or_null(c: Column) -> Column:
@@ -45,9 +46,13 @@ def base_columns(book: DataFrame) -> DataFrame:
 
 
 def fit_levels(rows: DataFrame, columns: list[str] = CATEGORICAL) -> dict[str, list[str]]:
-    """Distinct non-NULL levels per categorical column, in code-point order."""
-    got = rows.agg(*[F.collect_set(c).alias(c) for c in columns]).collect()[0]
-    return {c: sorted(got[c]) for c in columns}
+    """Distinct non-NULL levels per categorical column, in code-point order.
+    Fails beyond MAX_LEVELS in all: such a column is no category."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("level")) for c in columns])
+    got = rows.select(F.inline(pairs)).where("level IS NOT NULL").distinct().limit(MAX_LEVELS + 1).collect()
+    if len(got) > MAX_LEVELS:
+        raise ValueError(f"{', '.join(columns)} have more than {MAX_LEVELS} levels")
+    return {c: sorted(r["level"] for r in got if r["column"] == c) for c in columns}
 
 
 def dummy_names(levels: dict[str, list[str]], borrower_only: bool = False) -> list[str]:
@@ -64,15 +69,13 @@ def feature_names(levels: dict[str, list[str]], borrower_only: bool = False) ->
     return nums + dummy_names(levels, borrower_only)
 
 
-def exact_medians(rows: DataFrame, columns: list[str] = NUMERIC_FEATURES,
-                  rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> dict[str, float | None]:
+def exact_medians(rows: DataFrame, columns: list[str] = NUMERIC_FEATURES) -> dict[str, float | None]:
     """Median of the non-NULL values of each column (mean of the two middle
     values for an even count)."""
     pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in columns])
     counts = (rows.select(F.inline(pairs)).filter(F.col("value").isNotNull())
               .groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n")))
-    run = running_totals(counts, ["value"], partition=["feature"], sums={"cum": "n"}, rank_col=None,
-                         rows_per_range=rows_per_range)
+    run = running_totals(counts, ["value"], partition=["feature"], sums={"cum": "n"}, rank_col=None)
     totals = counts.groupBy("feature").agg(F.sum("n").alias("total"))
     lo = F.floor((F.col("total") - 1) / 2)
     hi = F.floor(F.col("total") / 2)
@@ -100,16 +103,13 @@ def approx_medians(rows: DataFrame, columns: list[str] = NUMERIC_FEATURES,
 
 def apply_matrix(base: DataFrame, levels: dict[str, list[str]], medians: dict[str, float | None],
                  borrower_only: bool = False) -> DataFrame:
-    """Fills numeric gaps with the medians and adds 0/1 dummies; a NULL or
-    unseen category is all zeros."""
-    nums = [c for c in NUMERIC_FEATURES if not (borrower_only and c in LENDER_SIGNALS)]
-    filled = [F.coalesce(F.col(c), F.lit(medians.get(c))).cast("double").alias(c) for c in nums]
-    dummies = []
-    for c in CATEGORICAL:
-        if borrower_only and c in LENDER_SIGNALS:
-            continue
-        dummies += [F.when(F.col(c) == v, 1.0).otherwise(0.0).alias(f"{c}_{v}") for v in levels[c][1:]]
-    return base.select("loan_id", "label", "lender_score", *filled, *dummies)
+    """``features`` holds the values of ``feature_names`` in that order: numbers with
+    gaps filled by the medians, then 0/1 dummies. A NULL or unseen category is all
+    zeros. As one array, levels that differ in case only don't clash as column names."""
+    dropped = LENDER_SIGNALS if borrower_only else []
+    numbers = [F.coalesce(F.col(c), F.lit(medians.get(c))).cast("double") for c in NUMERIC_FEATURES if c not in dropped]
+    dummies = [F.when(F.col(c) == v, 1.0).otherwise(0.0) for c in CATEGORICAL if c not in dropped for v in levels[c][1:]]
+    return base.select("loan_id", "label", "lender_score", F.array(*numbers, *dummies).alias("features"))
 
 
 def feature_matrix(book: DataFrame, borrower_only: bool = False) -> DataFrame:
@@ -133,8 +133,8 @@ def feature_summary(book: DataFrame, borrower_only: bool = False) -> DataFrame:
 def scaling_stats(matrix: DataFrame, names: list[str]) -> DataFrame:
     """Mean and population standard deviation (1.0 when zero) per column, in order."""
     spark = matrix.sparkSession
-    got = matrix.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(names)],
-                     *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(names)]).collect()[0]
+    got = matrix.agg(*[F.avg(F.col("features")[i]).alias(f"m{i}") for i in range(len(names))],
+                     *[F.stddev_pop(F.col("features")[i]).alias(f"s{i}") for i in range(len(names))]).collect()[0]
     rows = [(c, got[f"m{i}"], got[f"s{i}"] if got[f"s{i}"] else 1.0) for i, c in enumerate(names)]
     return spark.createDataFrame(rows, "feature string, mean double, scale double")
 
@@ -148,8 +148,7 @@ def class_weights(rows: DataFrame) -> DataFrame:
             .orderBy("label"))
 
 
-def stratified_split(matrix: DataFrame, test_size: float = 0.2, seed: int = 42,
-                     rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+def stratified_split(matrix: DataFrame, test_size: float = 0.2, seed: int = 42) -> DataFrame:
     """Adds ``is_test``: exactly ceil(test_size * rows) test rows, shared by
     class by largest remainder. Rows are ranked within their class by a
     seeded hash of ``loan_id``, so the split does not depend on partitioning."""
@@ -162,8 +161,7 @@ def stratified_split(matrix: DataFrame, test_size: float = 0.2, seed: int = 42,
     for k in sorted(exact, key=lambda k: (-(exact[k] - quota[k]), k))[:left]:
         quota[k] += 1
     salt = F.xxhash64(F.lit(f"split:{seed}"), F.col("loan_id"))
-    ranked = running_totals(matrix, [salt, F.col("loan_id")], partition=["label"], rank_col="_split_rank",
-                            rows_per_range=rows_per_range)
+    ranked = running_totals(matrix, [salt, F.col("loan_id")], partition=["label"], rank_col="_split_rank")
     limit = F.lit(0)
     for k, q in quota.items():
         limit = F.when(F.col("label") == k, F.lit(q)).otherwise(limit)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.operators.ordering import DEFAULT_ROWS_PER_RANGE, running_totals
+from loanbook.operators.ordering import running_totals
 
 MODEL_ORDER = ["logistic_all", "boosting_all", "logistic_borrower", "boosting_borrower", "lender_subgrade"]
 UNTHRESHOLDED = ("lender_subgrade",)
@@ -31,7 +31,7 @@ def class_totals(scored: DataFrame) -> DataFrame:
                                        F.count_if(F.col("label") == 0).alias("N"))
 
 
-def score_steps(scored: DataFrame, rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+def score_steps(scored: DataFrame) -> DataFrame:
     """One row per model and distinct score: ``pos`` and ``neg`` at that
     score, running ``tp`` and ``fp`` over scores at least as high, and the
     class totals ``P`` and ``N``."""
@@ -39,7 +39,7 @@ def score_steps(scored: DataFrame, rows_per_range: int = DEFAULT_ROWS_PER_RANGE)
                  .groupBy("model", "score")
                  .agg(F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")))
     running = running_totals(per_score, [-F.col("score")], partition=["model"],
-                             sums={"tp": "pos", "fp": "neg"}, rank_col=None, rows_per_range=rows_per_range)
+                             sums={"tp": "pos", "fp": "neg"}, rank_col=None)
     return running.join(F.broadcast(class_totals(scored)), "model")
 
 

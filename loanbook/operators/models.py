@@ -5,9 +5,8 @@ norm of the coefficients (inverse strength ``C``) on standardised columns;
 in Spark's scaling of the objective that is ``regParam = 1 / (C * sum of
 weights)`` with ``standardization=False``, since columns arrive already
 standardised. Gradient boosting runs on unscaled columns with the same
-class weights. The matrix is checkpointed once to the shared folder before
-the iterative fits, so a lost executor recomputes from the checkpoint and
-not from the raw tables.
+class weights. The matrix is written once to the shared folder before the
+iterative fits, so a lost executor reads it again and computes nothing anew.
 """
 
 from __future__ import annotations
@@ -15,12 +14,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.operators import features as FX
+from loanbook.sources.store import intermediate
 
 LOGISTIC = "Logistic regression"
 BOOSTING = "Gradient boosting"
@@ -33,43 +32,39 @@ def model_name(kind: str, borrower_only: bool) -> str:
 
 @dataclass
 class Prepared:
-    """A split, imputed matrix with its feature names and fitted statistics."""
+    """A split, imputed matrix with its feature names and their (mean, scale)."""
     matrix: DataFrame
     names: list[str]
-    stats: DataFrame
-    borrower_only: bool
+    stats: list[tuple[float, float]]
 
+    def borrower_only(self) -> Prepared:
+        """The same rows and split without the lender's own signals."""
+        kept = [i for i, n in enumerate(self.names) if n != "int_rate" and not n.startswith("grade_")]
+        return Prepared(self.matrix.withColumn("features", F.array(*[F.col("features")[i] for i in kept])),
+                        [self.names[i] for i in kept], [self.stats[i] for i in kept])
 
-def prepare(book: DataFrame, borrower_only: bool = False, test_size: float = 0.2, seed: int = 42,
-            levels: dict | None = None, medians: dict | None = None) -> Prepared:
-    """Matrix of one variant with ``is_test`` and ``weight``, checkpointed.
 
-    Levels and medians come from all matrix rows; the split is computed on
-    the shared base rows so every variant gets the same test rows.
-    """
+def prepare(book: DataFrame, test_size: float = 0.2, seed: int = 42) -> Prepared:
+    """Matrix of all features with ``is_test`` and ``weight``, written once and
+    used by every fit, so all models share one split."""
     base = FX.base_columns(book)
-    levels = levels or FX.fit_levels(base)
-    medians = medians or FX.exact_medians(base)
-    matrix = FX.apply_matrix(base, levels, medians, borrower_only)
-    names = FX.feature_names(levels, borrower_only)
+    levels = FX.fit_levels(base)
+    matrix = FX.apply_matrix(base, levels, FX.exact_medians(base))
     weights = FX.class_weights(matrix).select("label", "weight")
-    split = FX.stratified_split(matrix, test_size, seed).join(F.broadcast(weights), "label")
-    split = split.checkpoint()
-    stats = FX.scaling_stats(split, names)
-    return Prepared(split, names, stats, borrower_only)
+    split = intermediate(FX.stratified_split(matrix, test_size, seed).join(F.broadcast(weights), "label"), "matrix")
+    names = FX.feature_names(levels)
+    return Prepared(split, names, [(r["mean"], r["scale"]) for r in FX.scaling_stats(split, names).collect()])
 
 
-def _assembled(df: DataFrame, names: list[str], stats: DataFrame | None = None) -> DataFrame:
-    cols = [F.col(f"`{n}`") for n in names]
-    if stats is not None:
-        s = {r["feature"]: (r["mean"], r["scale"]) for r in stats.collect()}
-        cols = [((F.col(f"`{n}`") - F.lit(s[n][0])) / F.lit(s[n][1])).alias(n) for n in names]
-    scaled = df.select("loan_id", "label", "weight", "is_test", *cols)
-    return VectorAssembler(inputCols=names, outputCol="features").transform(scaled)
+def _assembled(prep: Prepared, rows: DataFrame, scaled: bool) -> DataFrame:
+    values = F.col("features")
+    if scaled:
+        values = F.array(*[(F.col("features")[i] - m) / s for i, (m, s) in enumerate(prep.stats)])
+    return rows.select("loan_id", "label", "weight", array_to_vector(values).alias("features"))
 
 
 def fit_logistic(prep: Prepared, C: float = 1.0, max_iter: int = 1000, tol: float = 1e-10):
-    train = _assembled(prep.matrix.filter(~F.col("is_test")), prep.names, prep.stats)
+    train = _assembled(prep, prep.matrix.filter(~F.col("is_test")), scaled=True)
     total_weight = train.agg(F.sum("weight")).collect()[0][0]
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
                             regParam=1.0 / (C * total_weight), elasticNetParam=0.0, standardization=False,
@@ -85,14 +80,14 @@ def coefficients(prep: Prepared, model) -> DataFrame:
 
 
 def fit_boosting(prep: Prepared, rounds: int = 100, step: float = 0.1, depth: int = 5, seed: int = 42):
-    train = _assembled(prep.matrix.filter(~F.col("is_test")), prep.names)
+    train = _assembled(prep, prep.matrix.filter(~F.col("is_test")), scaled=False)
     gbt = GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight", maxIter=rounds,
                         stepSize=step, maxDepth=depth, minInstancesPerNode=20, maxBins=255, seed=seed)
     return gbt.fit(train)
 
 
 def score_test(prep: Prepared, model, name: str, scaled: bool) -> DataFrame:
-    test = _assembled(prep.matrix.filter(F.col("is_test")), prep.names, prep.stats if scaled else None)
+    test = _assembled(prep, prep.matrix.filter(F.col("is_test")), scaled)
     return (model.transform(test)
             .select(F.lit(name).alias("model"), "loan_id", "label",
                     vector_to_array("probability")[1].alias("score")))

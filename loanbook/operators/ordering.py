@@ -1,132 +1,73 @@
-"""Exact global ranks and running sums without a single-partition window.
-
-A window ordered over a whole table (or over one of a handful of groups,
-such as a model or a class label) runs in one task. ``running_totals``
-instead cuts each group into value ranges whose split points come from a
-small deterministic sample, totals every range, and adds the totals of the
-earlier ranges to a window that runs inside each range. The split points
-only decide how work is spread; the ranks and sums are exact for any
-choice of them.
-
-Ties in the order keys are broken by the later keys (for example a ratio,
-then ``loan_id``), so a value held by a large share of the rows is still
-spread over many ranges.
+"""Exact global ranks, running sums and order statistics without a single-partition window.
+
+A window ordered over a whole table (or over one of a handful of groups, such as
+a model or a class label) runs in one task. ``running_totals`` has Spark cut the
+rows into key ranges instead, totals every range, and adds the totals of the
+earlier ranges to a window that runs inside each range. How many ranges there
+are follows from the session's shuffle partitions and the size of the data.
+
+Ties in the order keys are broken by the later keys (for example a ratio, then
+``loan_id``), so a value held by a large share of the rows still spreads.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ROWS_PER_RANGE = 4_000_000
-MAX_RANGES = 512
-_SAMPLES_PER_RANGE = 32
-_HASH_SPACE = 1 << 30
-
-
-def _key_less(split: tuple, keys: list[Column]) -> Column:
-    """``split < (keys...)`` in lexicographic order."""
-    expr = None
-    for i in reversed(range(len(keys))):
-        here = F.lit(split[i]) < keys[i]
-        if expr is None:
-            expr = here
-        else:
-            expr = here | ((F.lit(split[i]) == keys[i]) & expr)
-    return expr
-
-
-def _range_index(splits: list[tuple], keys: list[Column]) -> Column:
-    """Number of split points below the key, as a balanced binary search of
-    CASE expressions: O(log ranges) comparisons per row, all in codegen."""
-    def search(lo: int, hi: int) -> Column:
-        if lo >= hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_key_less(splits[mid], keys), search(mid + 1, hi)).otherwise(search(lo, mid))
-    return search(0, len(splits))
+from loanbook.sources.store import intermediate
 
-
-def _group_match(group: tuple, partition: list[str]) -> Column:
-    cond = F.lit(True)
-    for name, value in zip(partition, group):
-        cond = cond & (F.col(name).isNull() if value is None else (F.col(name) == F.lit(value)))
-    return cond
+_ACCURACY = 10_000
 
 
 def running_totals(df: DataFrame, order: Sequence[Column | str], partition: Sequence[str] = (),
-                   sums: dict[str, Column | str] | None = None, rank_col: str | None = "rank",
-                   rows_per_range: int = DEFAULT_ROWS_PER_RANGE, seed: int = 17) -> DataFrame:
+                   sums: dict[str, Column | str] | None = None, rank_col: str | None = "rank") -> DataFrame:
     """Adds a 0-based ``rank_col`` and an inclusive running sum per entry of
     ``sums``, in ascending ``order`` within each ``partition`` group.
 
-    Order keys must be non-NULL; negate a numeric key for descending order.
-    The number of groups must be small (models, class labels): their counts
-    and a bounded sample of keys are fetched to choose the ranges.
+    Order keys must be non-NULL; negate a numeric key for descending order. The
+    ranges are written once, as a second look at them must find the same cuts.
     """
-    sums = sums or {}
-    partition = list(partition)
-    key_names = [f"_order{i}" for i in range(len(order))]
-    keyed = df.select("*", *[(F.col(o) if isinstance(o, str) else o).alias(k)
-                             for o, k in zip(order, key_names)])
-    for name, expr in sums.items():
-        keyed = keyed.withColumn(f"_v_{name}", F.col(expr) if isinstance(expr, str) else expr)
-    keys = [F.col(k) for k in key_names]
-
-    counts = {tuple(r[:-1]): r[-1] for r in
-              keyed.groupBy(*partition).agg(F.count(F.lit(1)).alias("_n")).collect()}
-    n_ranges = {g: max(1, min(MAX_RANGES, math.ceil(n / max(1, rows_per_range)))) for g, n in counts.items()}
-
-    range_expr: Column = F.lit(0)
-    if any(b > 1 for b in n_ranges.values()):
-        fractions = {g: min(1.0, _SAMPLES_PER_RANGE * b / counts[g]) for g, b in n_ranges.items() if b > 1}
-        picked = None
-        for g, frac in fractions.items():
-            cond = _group_match(g, partition) & (
-                F.pmod(F.xxhash64(*keys, F.lit(seed)), F.lit(_HASH_SPACE)) < F.lit(int(frac * _HASH_SPACE)))
-            picked = cond if picked is None else picked | cond
-        sample: dict[tuple, list[tuple]] = {}
-        for r in keyed.filter(picked).select(*partition, *key_names).collect():
-            sample.setdefault(tuple(r[:len(partition)]), []).append(tuple(r[len(partition):]))
-        per_group = []
-        for g, rows in sample.items():
-            rows.sort()
-            b = n_ranges[g]
-            cuts = sorted({rows[min(len(rows) - 1, (i * len(rows)) // b)] for i in range(1, b)})
-            per_group.append((g, cuts))
-        if len(per_group) == 1 and not partition:
-            range_expr = _range_index(per_group[0][1], keys)
-        else:
-            expr = None
-            for g, cuts in per_group:
-                branch = _range_index(cuts, keys)
-                expr = (F.when(_group_match(g, partition), branch) if expr is None
-                        else expr.when(_group_match(g, partition), branch))
-            range_expr = expr.otherwise(F.lit(0)) if expr is not None else F.lit(0)
-
-    ranged = keyed.withColumn("_range", range_expr)
+    sums, partition = sums or {}, list(partition)
+    keys = [f"_order{i}" for i in range(len(order))]
+    keyed = df.select("*", *[(F.col(o) if isinstance(o, str) else o).alias(k) for o, k in zip(order, keys)],
+                      *[(F.col(e) if isinstance(e, str) else e).alias(f"_v_{name}") for name, e in sums.items()])
+    ranged = intermediate(keyed.repartitionByRange(*partition, *keys).withColumn("_range", F.spark_partition_id()), "ranges")
+
     totals = ranged.groupBy(*partition, "_range").agg(
         F.count(F.lit(1)).alias("_n_in"), *[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in sums])
     before = Window.partitionBy(*partition).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *partition, "_range",
-        F.coalesce(F.sum("_n_in").over(before), F.lit(0)).alias("_off_rank"),
-        *[F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_off_{n}") for n in sums])
-    # One row per group and range: bounded by the range cap, so it is broadcast.
-    joined = ranged.join(F.broadcast(offsets), [*partition, "_range"], "inner") if partition else \
-        ranged.join(F.broadcast(offsets), ["_range"], "inner")
-    inside = Window.partitionBy(*partition, "_range").orderBy(*keys).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    out = joined
+    offsets = totals.select(*partition, "_range", F.coalesce(F.sum("_n_in").over(before), F.lit(0)).alias("_off_rank"),
+                            *[F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_off_{n}") for n in sums])
+    # No more rows than there are ranges and groups together, so they are broadcast.
+    out = ranged.join(F.broadcast(offsets), [*partition, "_range"])
+    inside = Window.partitionBy(*partition, "_range").orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     if rank_col:
         out = out.withColumn(rank_col, F.row_number().over(inside) - 1 + F.col("_off_rank"))
     for n in sums:
         out = out.withColumn(n, F.sum(f"_v_{n}").over(inside) + F.col(f"_off_{n}"))
-    drop = key_names + ["_range", "_off_rank"] + [f"_v_{n}" for n in sums] + [f"_off_{n}" for n in sums]
-    return out.drop(*drop)
+    return out.drop(*keys, "_range", "_off_rank", *[f"_v_{n}" for n in sums], *[f"_off_{n}" for n in sums])
+
+
+def values_at_ranks(df: DataFrame, column: str, ranks: Sequence[int], rows: int) -> dict[int, float]:
+    """The value at each 0-based rank of ``column``, which has ``rows`` non-NULL values.
+
+    An approximate quantile on either side brackets each rank. Rows below the
+    bracket are only counted, and of those inside it only distinct values are ordered.
+    """
+    around = [min(1.0, max(0.0, r / max(1, rows - 1) + side * 2 / _ACCURACY)) for r in ranks for side in (-1, 1)]
+    edges = df.agg(F.percentile_approx(column, around, _ACCURACY)).first()[0]
+    brackets = list(zip(ranks, edges[::2], edges[1::2]))
+    below = df.agg(*[F.count_if(F.col(column) < low) for _, low, _ in brackets]).first()
+    wanted = F.array(*[F.when(F.col(column).between(low, high), F.struct(F.lit(r).alias("at"), F.lit(n).alias("below")))
+                       for (r, low, high), n in zip(brackets, below)])
+    counts = (df.select(F.col(column).alias("value"), F.inline(F.filter(wanted, lambda w: w.isNotNull())))
+              .groupBy("at", "below", "value").agg(F.count(F.lit(1)).alias("n")))
+    upto = running_totals(counts, ["value"], partition=["at"], sums={"upto": "n"}, rank_col=None)
+    place = F.col("at") - F.col("below")
+    return {r["at"]: r["value"] for r in upto.where((place < F.col("upto")) & (place >= F.col("upto") - F.col("n"))).collect()}
 
 
 def tile_of_rank(rank: Column, rows: Column, tiles: int) -> Column:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.operators import metrics as M
-from loanbook.session import shared_dir
+from loanbook.session import dataset_dir
 from loanbook.sources import tables as T
 from loanbook.sources.sinks import write_csv_extract
 
@@ -58,7 +58,7 @@ def lender_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_metrics_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes the metric table as ``model_metrics`` CSV (3 decimals, blank
     for NULL) and returns the written rows."""
-    out_dir = out_dir or shared_dir(spark, "dashboard")
+    out_dir = out_dir or dataset_dir(spark, data_dir, "score_exports")
     text = M.metrics_as_text(M.evaluate_scores(_scores(spark, data_dir)))
     write_csv_extract(text, f"{out_dir.rstrip('/')}/model_metrics")
     return text

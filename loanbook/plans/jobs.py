@@ -19,7 +19,7 @@ from loanbook.operators import models as MD
 from loanbook.operators import quality as Q
 from loanbook.operators import segments as S
 from loanbook.plans import explore, risk, train
-from loanbook.session import dataset_dir, shared_dir
+from loanbook.session import dataset_dir
 from loanbook.sources import store
 from loanbook.sources import tables as T
 from loanbook.sources.sinks import write_csv_extract
@@ -106,7 +106,7 @@ EXTRACTS = [
 def export_dashboard_extracts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes the six risk extracts as headed CSV, replacing earlier files,
     and returns the data rows written per extract."""
-    out_dir = (out_dir or shared_dir(spark, "dashboard")).rstrip("/")
+    out_dir = (out_dir or dataset_dir(spark, data_dir, "dashboard")).rstrip("/")
     written = [(name, write_csv_extract(fn(spark, data_dir), f"{out_dir}/{name}")) for name, fn in EXTRACTS]
     return spark.createDataFrame(written, "extract_name string, n_rows bigint")
 

@@ -1,11 +1,14 @@
 """Model matrix, split, fits, scores and comparison over a stored loan book.
 
-Fitted models are kept per session and data folder, so the queries of one
+Fitted models are kept per session and state of the tables, so the queries of one
 training report (coefficients, drivers, scores, comparison) share four fits.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,51 +16,42 @@ from loanbook.operators import features as FX
 from loanbook.operators import metrics as M
 from loanbook.operators import models as MD
 from loanbook.plans.risk import read_book
-from loanbook.session import shared_dir
+from loanbook.session import dataset_dir
 from loanbook.sources.sinks import write_csv_extract
+from loanbook.sources.store import table_state
+from loanbook.sources.tables import table_path
 
 BOOSTING_ROUNDS = 100
 _CACHE: dict[tuple, object] = {}
 
 
-def _key(spark: SparkSession, data_dir: str, *parts) -> tuple:
-    return (spark.sparkContext.applicationId, data_dir, *parts)
-
-
-def _shared_fits(spark: SparkSession, data_dir: str) -> tuple[dict, dict]:
-    key = _key(spark, data_dir, "fits")
-    if key not in _CACHE:
-        shared_dir(spark, "checkpoints")
-        base = FX.base_columns(read_book(spark, data_dir))
-        _CACHE[key] = (FX.fit_levels(base), FX.exact_medians(base))
-    return _CACHE[key]
+def _kept(spark: SparkSession, data_dir: str, name: tuple, make: Callable[[], Any]) -> Any:
+    """What ``make`` gave for the present files of the book; changed tables are worked on anew."""
+    state = tuple(table_state(spark, table_path(data_dir, t)) for t in ("loans", "borrowers"))
+    key = (spark.sparkContext.applicationId, data_dir, *name)
+    if key not in _CACHE or _CACHE[key][0] != state:
+        _CACHE[key] = (state, make())
+    return _CACHE[key][1]
 
 
 def prepared(spark: SparkSession, data_dir: str, borrower_only: bool = False) -> MD.Prepared:
-    key = _key(spark, data_dir, "prep", borrower_only)
-    if key not in _CACHE:
-        levels, medians = _shared_fits(spark, data_dir)
-        _CACHE[key] = MD.prepare(read_book(spark, data_dir), borrower_only, levels=levels, medians=medians)
-    return _CACHE[key]
+    prep = _kept(spark, data_dir, ("matrix",), lambda: MD.prepare(read_book(spark, data_dir)))
+    return prep.borrower_only() if borrower_only else prep
 
 
 def _fitted(spark: SparkSession, data_dir: str, kind: str, borrower_only: bool):
-    key = _key(spark, data_dir, "model", kind, borrower_only)
-    if key not in _CACHE:
+    def fit():
         prep = prepared(spark, data_dir, borrower_only)
-        _CACHE[key] = (MD.fit_logistic(prep) if kind == MD.LOGISTIC
-                       else MD.fit_boosting(prep, rounds=BOOSTING_ROUNDS))
-    return _CACHE[key]
+        return MD.fit_logistic(prep) if kind == MD.LOGISTIC else MD.fit_boosting(prep, rounds=BOOSTING_ROUNDS)
+    return _kept(spark, data_dir, (kind, borrower_only), fit)
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    levels, medians = _shared_fits(spark, data_dir)
-    return FX.apply_matrix(FX.base_columns(read_book(spark, data_dir)), levels, medians, False)
+    return FX.feature_matrix(read_book(spark, data_dir))
 
 
 def borrower_only_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    levels, medians = _shared_fits(spark, data_dir)
-    return FX.apply_matrix(FX.base_columns(read_book(spark, data_dir)), levels, medians, True)
+    return FX.feature_matrix(read_book(spark, data_dir), borrower_only=True)
 
 
 def feature_summary(spark: SparkSession, data_dir: str, borrower_only: bool = False) -> DataFrame:
@@ -87,7 +81,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_scaling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     prep = prepared(spark, data_dir)
-    return prep.stats
+    return FX.scaling_stats(prep.matrix, prep.names)
 
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +123,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_drivers_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out_dir = out_dir or shared_dir(spark, "dashboard")
+    out_dir = out_dir or dataset_dir(spark, data_dir, "training_exports")
     drivers = top_drivers(spark, data_dir, 12)
     rows = (drivers.select("feature", F.round("coefficient", 3).alias("coefficient"),
                            F.abs("coefficient").alias("_mag"))
@@ -139,7 +133,7 @@ def top_drivers_export(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def train_and_export_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    out_dir = out_dir or shared_dir(spark, "dashboard")
+    out_dir = out_dir or dataset_dir(spark, data_dir, "training_exports")
     comparison = model_comparison(spark, data_dir).persist()
     write_csv_extract(M.metrics_as_text(comparison), f"{out_dir.rstrip('/')}/model_metrics")
     top_drivers_export(spark, data_dir, out_dir)

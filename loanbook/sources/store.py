@@ -14,10 +14,13 @@ works on a local folder and on the cluster's shared storage.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from loanbook.session import shared_dir
+
 
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -25,6 +28,19 @@ def _fs_and_path(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def intermediate(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` once to a fresh folder all executors share and reads it back."""
+    path = shared_dir(df.sparkSession, "intermediate", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def table_state(spark: SparkSession, path: str) -> tuple:
+    """Names, sizes and times of a table's files; it changes when the table does."""
+    fs, hpath = _fs_and_path(spark, path)
+    return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(hpath)))
+
+
 def committed_parts(spark: SparkSession, root: str, name: str = "v") -> dict[int, str]:
     """Numbered sub-folders ``<name>=<n>`` of ``root`` whose write finished, by number."""
     pattern = re.compile(rf"^{re.escape(name)}=(\d+)$")

@@ -2,10 +2,12 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from loanbook.operators import metrics as M
+from loanbook.operators.binning import exact_quantiles
 from loanbook.operators.ordering import running_totals, tile_of_rank
 
 SIX = [(0.9, 1), (0.8, 0), (0.8, 1), (0.5, 0), (0.3, 1), (0.1, 0)]
@@ -43,7 +45,7 @@ def test_running_totals_exact_with_many_ranges(spark):
     # A hot value held by a third of the rows still ranks exactly.
     rows = [(i, 5.0 if i % 3 == 0 else float(i % 97)) for i in range(3000)]
     df = spark.createDataFrame(rows, "id long, v double")
-    got = running_totals(df, ["v", "id"], sums={"cum": F.lit(1)}, rows_per_range=100).collect()
+    got = running_totals(df, ["v", "id"], sums={"cum": F.lit(1)}).collect()
     order = sorted(rows, key=lambda r: (r[1], r[0]))
     want = {r[0]: i for i, r in enumerate(order)}
     assert all(r["rank"] == want[r["id"]] for r in got)
@@ -57,3 +59,9 @@ def test_tiles_differ_by_at_most_one(spark):
         sizes = [tiles.count(t) for t in sorted(set(tiles))]
         assert max(sizes) - min(sizes) <= 1 and sizes == sorted(sizes, reverse=True)
         assert len(set(tiles)) == min(n, 10)
+
+
+def test_quantiles_with_a_value_held_by_a_third_of_the_rows(spark):
+    values = [0.5 if i % 3 == 0 else (i * 7919 % 10007) / 10007 for i in range(12_000)]
+    got = exact_quantiles(spark.createDataFrame([(v,) for v in values + [None]], "v double"), "v", [0, 0.1, 0.4, 0.5, 0.77, 1])
+    assert got == pytest.approx(list(np.quantile(values, [0, 0.1, 0.4, 0.5, 0.77, 1])), abs=1e-15)
