@@ -13,12 +13,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.operators.book import completed
 from loanbook.operators.metrics import subgrade_ordinal
 from loanbook.operators.ordering import running_totals
+from loanbook.operators.segments import income_band
 
 NUMERIC_FEATURES = ["amount", "int_rate", "term", "emp_length", "dti", "fico", "loan_to_income", "log_income"]
 CATEGORICAL = ["grade", "purpose", "home_ownership"]
@@ -168,6 +169,28 @@ def stratified_split(matrix: DataFrame, test_size: float = 0.2, seed: int = 42)
     return ranked.withColumn("is_test", F.col("_split_rank") < limit).drop("_split_rank")
 
 
+STABILITY_FEATURES = ["grade", "purpose", "term", "home_ownership", "emp_length", "income_band"]
+
+
+def population_stability(book: DataFrame, least_share: float = 0.0001) -> DataFrame:
+    """Stability index per feature: how far the newest year's loans differ from earlier ones.
+
+    Rows are first counted by all features together, so only few combinations are spread out.
+    """
+    income = F.col("annual_income")
+    rows = completed(book).filter("issue_date IS NOT NULL").withColumn("income_band", F.when(income.isNotNull(), income_band(income)))
+    counts = rows.groupBy(F.year("issue_date").alias("year"), *STABILITY_FEATURES).agg(F.count(F.lit(1)).alias("n"))
+    newest = counts.agg(F.max("year").alias("newest"))
+    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("level")) for c in STABILITY_FEATURES])
+    levels = (counts.crossJoin(F.broadcast(newest)).select("n", (F.col("year") == F.col("newest")).alias("new"), F.inline(pairs))
+              .groupBy("feature", "level").agg(F.sum(F.when(F.col("new"), F.col("n")).otherwise(0)).alias("new"),
+                                               F.sum(F.when(F.col("new"), 0).otherwise(F.col("n"))).alias("old")))
+    every = Window.partitionBy("feature")
+    new, old = (F.greatest(F.try_divide(F.col(c), F.sum(c).over(every)), F.lit(least_share)) for c in ("new", "old"))
+    shares = levels.select("feature", new.alias("new"), old.alias("old"), F.sum("old").over(every).alias("rows")).filter("rows > 0")
+    return shares.groupBy("feature").agg(F.sum((F.col("new") - F.col("old")) * F.log(F.col("new") / F.col("old"))).alias("psi"))
+
+
 BALANCED_CLASS_WEIGHTS_SQL = """
 WITH m AS (SELECT CAST(l.status = 'default' AS INTEGER) AS label
            FROM loans l JOIN borrowers b ON l.borrower_id = b.borrower_id WHERE l.status IN ('paid', 'default'))

@@ -254,3 +254,52 @@ WITH c AS ({CONFUSION_MATRIX_SQL})
 SELECT model, tp / NULLIF(tp + fp, 0) AS precision, tp / NULLIF(tp + fn, 0) AS recall,
        fp / NULLIF(fp + tn, 0) AS fpr FROM c ORDER BY model
 """
+
+
+def score_calibration(scores: DataFrame, not_probabilities: tuple[str, ...] = UNTHRESHOLDED) -> DataFrame:
+    """Mean score against observed default rate in ten bands of equal width per model.
+    Scores outside [0, 1] form a band of their own, NULL."""
+    score = F.col("score")
+    band = sum((F.when(score >= b / 10, 1).otherwise(0) for b in range(1, 10)), F.lit(0))
+    return (scores.filter(~F.col("model").isin(*not_probabilities))
+            .groupBy("model", F.when((score >= 0) & (score <= 1), band).cast("int").alias("band"))
+            .agg(F.count(F.lit(1)).alias("n_loans"), F.avg("score").alias("mean_score"),
+                 F.avg((F.col("label") == 1).cast("double")).alias("default_rate"))
+            .withColumn("gap", F.col("mean_score") - F.col("default_rate")))
+
+
+def cutoff_cost_curve(scores: DataFrame, loans: DataFrame) -> DataFrame:
+    """What each cut-off costs: principal of accepted defaults and interest of rejected good loans.
+
+    Interest is what level monthly instalments pay beyond the amount. Money is summed
+    as decimals, so neither side of the curve ever turns back by rounding.
+    """
+    rate = F.col("int_rate") / 1200
+    instalment = F.try_divide(F.col("amount") * rate, 1 - F.pow(1 + rate, -F.col("term")))
+    interest = F.when(F.col("int_rate") == 0, 0.0).otherwise(F.col("term") * instalment - F.col("amount"))
+    worth = loans.groupBy("loan_id").agg(F.max("amount").alias("principal"), F.max(interest).alias("interest"))
+
+    def money(column: str, label: int) -> Column:
+        return F.sum(F.when(F.col("label") == label, F.coalesce(column, F.lit(0.0))).otherwise(0.0).cast("decimal(28,8)"))
+
+    steps = (scores.filter("score IS NOT NULL").join(worth, "loan_id", "left").groupBy("model", "score")
+             .agg(money("principal", 1).alias("lost"), money("interest", 0).alias("missed")))
+    running = running_totals(steps, [-F.col("score")], partition=["model"], sums={"rejected": "lost", "interest": "missed"}, rank_col=None)
+    totals = steps.groupBy("model").agg(F.sum("lost").alias("all_lost"))
+    start = totals.select("model", F.lit(float("inf")).alias("threshold"), F.col("all_lost").cast("double").alias("missed_principal"),
+                          F.lit(0.0).alias("lost_interest"))
+    curve = start.union(running.join(F.broadcast(totals), "model").select(
+        "model", "score", (F.col("all_lost") - F.col("rejected")).cast("double"), F.col("interest").cast("double")))
+    curve = curve.withColumn("total_cost", F.col("missed_principal") + F.col("lost_interest"))
+    best = curve.groupBy(F.col("model").alias("best_model")).agg(F.min(F.struct("total_cost", -F.col("threshold"))).alias("best"))
+    is_best = F.struct("total_cost", -F.col("threshold")) == F.col("best")
+    return curve.join(F.broadcast(best), F.col("model") == F.col("best_model")).select(
+        "model", "threshold", "missed_principal", "lost_interest", "total_cost", is_best.alias("is_cheapest"))
+
+
+SCORE_CALIBRATION_SQL = """
+SELECT model, CASE WHEN score BETWEEN 0 AND 1 THEN len(list_filter(range(1, 10), lambda b: score >= b / 10)) END::INTEGER AS band,
+       count(*) AS n_loans, avg(score) AS mean_score, avg((label = 1)::INTEGER) AS default_rate,
+       avg(score) - avg((label = 1)::INTEGER) AS gap
+FROM scores WHERE model <> 'lender_subgrade' GROUP BY 1, 2
+"""

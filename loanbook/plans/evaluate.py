@@ -55,6 +55,14 @@ def lender_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.lender_benchmark(_scores(spark, data_dir), T.loans(spark, data_dir, ["loan_id", "sub_grade"]))
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.score_calibration(_scores(spark, data_dir))
+
+
+def cutoff_cost_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.cutoff_cost_curve(_scores(spark, data_dir), T.loans(spark, data_dir, ["loan_id", "amount", "int_rate", "term"]))
+
+
 def model_metrics_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes the metric table as ``model_metrics`` CSV (3 decimals, blank
     for NULL) and returns the written rows."""

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.operators import feed as FD
+from loanbook.operators import outcomes as O
 from loanbook.schema import LOANS_SCHEMA, STATUS_FEED_SCHEMA
 from loanbook.session import dataset_dir
 from loanbook.sources import store
@@ -41,6 +42,28 @@ def monthly_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return FD.monthly_status_counts(FD.monthly_snapshots(T.status_updates(spark, data_dir)))
 
 
+def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return T.read_table(spark, data_dir, "principal_ledger")
+
+
+def vintage_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = T.loan_file(spark, data_dir, ["id", "issue_d", "loan_status"])
+    return O.vintage_curves(raw, T.status_updates(spark, data_dir), _ledger(spark, data_dir))
+
+
+def recovery_rate_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = T.loan_file(spark, data_dir, ["id", "grade"])
+    return O.recovery_rate_by_grade(T.status_updates(spark, data_dir), _ledger(spark, data_dir), raw)
+
+
+def status_roll_rate_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return O.status_roll_rate_matrix(T.status_updates(spark, data_dir), _ledger(spark, data_dir))
+
+
+def expected_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return O.expected_loss(T.loan_file(spark, data_dir), T.status_updates(spark, data_dir), _ledger(spark, data_dir))
+
+
 def newly_completed_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = T.loan_file(spark, data_dir, ["id", "loan_amnt", "grade", "sub_grade", "int_rate", "purpose",
                                         "term", "issue_d", "loan_status"])

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.operators import book as B
 from loanbook.operators import clean as C
+from loanbook.operators import features as FX
 from loanbook.operators import quality as Q
 from loanbook.operators import segments as S
 from loanbook.sources import tables as T
@@ -105,3 +106,7 @@ def extract_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_profile(spark: SparkSession, data_dir: str, min_purpose_loans: int = 1000) -> DataFrame:
     return S.segment_profile(read_book(spark, data_dir), min_purpose_loans)
+
+
+def population_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FX.population_stability(read_book(spark, data_dir))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLE_NAMES = ("loan_file", "status_updates", "loans", "borrowers", "scores")
+TABLE_NAMES = ("loan_file", "status_updates", "principal_ledger", "loans", "borrowers", "scores")
 
 
 def table_path(data_dir: str, name: str) -> str:
