@@ -112,11 +112,14 @@ def newly_completed_loans(raw: DataFrame, latest: DataFrame) -> DataFrame:
                          "purpose", "term", "issue_date", "status")
 
 
-def add_new_loans(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """The stored loans plus new rows whose ``loan_id`` is not stored yet, so a
-    rerun with the same rows adds nothing."""
-    fresh = new_rows.join(stored.select("loan_id").distinct(), "loan_id", "left_anti")
-    return stored.unionByName(fresh.select(*stored.columns))
+def upsert_rows(stored: DataFrame | None, new_rows: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``: a new row where there is one, else the stored one. Of new
+    rows that share a key and differ, the last in column order is taken."""
+    rows = new_rows.withColumn("_new", F.lit(1))
+    if stored is not None:
+        rows = rows.unionByName(stored.withColumn("_new", F.lit(0)))
+    order = [F.col("_new").desc(), *[F.col(c).desc_nulls_last() for c in new_rows.columns]]
+    return newest_per_key(rows, [key], order).drop("_new")
 
 
 LATEST_LOAN_STATUS_SQL = """

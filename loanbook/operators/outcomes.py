@@ -116,7 +116,8 @@ _LEDGER = "(SELECT DISTINCT ON (loan_id, as_of) * FROM principal_ledger)"
 _CURRENT = """(SELECT * FROM status_updates QUALIFY row_number() OVER (
     PARTITION BY loan_id ORDER BY as_of DESC, received_at DESC, loan_status, coalesce(recoveries, 0) DESC) = 1)"""
 _FILE = """(SELECT CAST(regexp_extract(id, '^[0-9]+') AS BIGINT) AS loan_id, grade, loan_status,
-    try_strptime('01-' || left(issue_d, 3) || right(issue_d, 5), '%d-%b-%Y')::DATE AS issued
+    CASE WHEN regexp_matches(issue_d, '^[A-Z][a-z][a-z]')
+         THEN try_strptime('01-' || left(issue_d, 3) || right(issue_d, 5), '%d-%b-%Y')::DATE END AS issued
     FROM loan_file WHERE regexp_matches(id, '^[0-9]'))"""
 
 VINTAGE_CURVES_SQL = f"""
@@ -126,8 +127,8 @@ c AS (SELECT loan_id, min(as_of) AS d FROM (SELECT loan_id, as_of FROM status_up
 r AS (SELECT date_trunc('quarter', issued)::DATE AS q, date_diff('month', issued, d) AS m
       FROM l LEFT JOIN c USING (loan_id) WHERE issued IS NOT NULL AND (d IS NOT NULL OR NOT off)),
 g AS (SELECT q, unnest(range(0, date_diff('month', q, (SELECT max(as_of) FROM status_updates)) - 1)) AS k FROM (SELECT DISTINCT q FROM r))
-SELECT g.q AS issue_quarter, CAST(k AS INTEGER) AS months_since_issue, count(*) AS n_loans, count_if(m <= k) AS n_defaults,
-       count_if(m <= k) / count(*) AS default_rate
+SELECT g.q AS issue_quarter, CAST(k AS INTEGER) AS months_since_issue, count(*) AS n_loans, count_if(coalesce(m <= k, false)) AS n_defaults,
+       count_if(coalesce(m <= k, false)) / count(*) AS default_rate
 FROM g JOIN r ON r.q = g.q GROUP BY g.q, k
 """
 

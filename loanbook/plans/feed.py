@@ -11,12 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanbook.functions import parsing as P
+from loanbook.operators import clean as C
 from loanbook.operators import feed as FD
 from loanbook.operators import outcomes as O
-from loanbook.schema import LOANS_SCHEMA, STATUS_FEED_SCHEMA
+from loanbook.operators.quality import load_summary
+from loanbook.schema import STATUS_FEED_SCHEMA
 from loanbook.session import dataset_dir
 from loanbook.sources import store
 from loanbook.sources import tables as T
+from loanbook.sources.book_store import committed_book, discard, publish, stage_book
 
 
 def merge_latest_status(spark: SparkSession, updates: DataFrame, table_root: str) -> DataFrame:
@@ -70,18 +74,24 @@ def newly_completed_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return FD.newly_completed_loans(raw, FD.latest_status(T.status_updates(spark, data_dir)))
 
 
-def incremental_book_load(spark: SparkSession, data_dir: str, loans_root: str | None = None) -> DataFrame:
-    """Adds loans the feed shows as closed to the stored loans table.
+def incremental_book_load(spark: SparkSession, data_dir: str, book_root: str | None = None) -> DataFrame:
+    """Brings loans that the feed shows as closed into the stored book.
 
-    Returns the typed rows of newly completed loans (one per matched raw row).
-    The stored table gains only loans it does not hold yet, so a rerun
-    commits an unchanged version. When no version is stored yet, the stored
-    loans start empty.
+    Returns the typed rows of newly completed loans (one per matched raw row). The
+    book that the load job published gets one row per such loan, and its borrower; an
+    outcome that the feed has corrected since is replaced. A rerun that would change
+    nothing writes nothing. Without a published book, one starts from these loans.
     """
-    loans_root = loans_root or dataset_dir(spark, data_dir, "loans")
-    new_rows = newly_completed_loans(spark, data_dir).persist()
-    stored = store.read_latest(spark, loans_root, LOANS_SCHEMA)
-    if stored is None:
-        stored = spark.createDataFrame([], LOANS_SCHEMA)
-    store.commit_next(spark, FD.add_new_loans(stored, new_rows), loans_root)
-    return new_rows
+    book_root = book_root or dataset_dir(spark, data_dir, "book")
+    new_loans = store.intermediate(newly_completed_loans(spark, data_dir), "newly_completed")
+    raw = T.loan_file(spark, data_dir).filter(P.starts_with_digit("id"))
+    new_borrowers = raw.select(*C.borrower_columns()).join(new_loans.select("borrower_id"), "borrower_id", "left_semi")
+    current = committed_book(spark, book_root)
+    stored = (T.loans(spark, current), T.borrowers(spark, current)) if current else (None, None)
+    path = stage_book(FD.upsert_rows(stored[0], new_loans, "loan_id"), FD.upsert_rows(stored[1], new_borrowers, "borrower_id"), book_root)
+    loans, borrowers = T.loans(spark, path), T.borrowers(spark, path)
+    if current and loans.exceptAll(stored[0]).isEmpty() and borrowers.exceptAll(stored[1]).isEmpty():
+        discard(spark, path)
+    else:
+        publish(spark, path, load_summary(loans, borrowers))
+    return new_loans

@@ -20,48 +20,13 @@ from loanbook.operators import quality as Q
 from loanbook.operators import segments as S
 from loanbook.plans import explore, risk, train
 from loanbook.session import dataset_dir
-from loanbook.sources import store
 from loanbook.sources import tables as T
+from loanbook.sources.book_store import discard, publish, stage_book
 from loanbook.sources.sinks import write_csv_extract
+from loanbook.sources.store import intermediate
 
 log = logging.getLogger(__name__)
 
-COMMIT_MARKER = "_COMMITTED"
-
-
-def _touch(spark: SparkSession, path: str) -> None:
-    fs, hpath = store._fs_and_path(spark, path)
-    fs.create(hpath, True).close()
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = store._fs_and_path(spark, path)
-    return bool(fs.exists(hpath))
-
-
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Removes a folder this run wrote and did not commit."""
-    fs, hpath = store._fs_and_path(spark, path)
-    fs.delete(hpath, True)
-
-
-def committed_book(spark: SparkSession, book_root: str) -> str | None:
-    """Folder of the newest committed version of the stored book, if any."""
-    for version in reversed(_staged_versions(spark, book_root)):
-        path = f"{book_root.rstrip('/')}/v={version:020d}"
-        if _exists(spark, f"{path}/{COMMIT_MARKER}"):
-            return path
-    return None
-
-
-def _staged_versions(spark: SparkSession, book_root: str) -> list[int]:
-    fs, hroot = store._fs_and_path(spark, book_root)
-    if not fs.exists(hroot):
-        return []
-    names = [s.getPath().getName() for s in fs.listStatus(hroot)]
-    return sorted(int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit())
-
-
 def load_loan_book(spark: SparkSession, data_dir: str, book_root: str | None = None) -> DataFrame:
     """Cleans the raw file into borrower and loan tables, checks all eight
     constraints and publishes the tables only when every count is zero.
@@ -72,23 +37,18 @@ def load_loan_book(spark: SparkSession, data_dir: str, book_root: str | None = N
     folder this run wrote is removed and the stored tables stay as they were.
     """
     book_root = book_root or dataset_dir(spark, data_dir, "book")
-    staged = _staged_versions(spark, book_root)
-    version = staged[-1] + 1 if staged else 0
-    path = f"{book_root.rstrip('/')}/v={version:020d}"
     raw = T.loan_file(spark, data_dir)
-    C.clean_borrowers(raw).write.mode("overwrite").parquet(f"{path}/borrowers")
-    C.clean_loans(raw).write.mode("overwrite").parquet(f"{path}/loans")
-    loans = spark.read.parquet(f"{path}/loans")
-    borrowers = spark.read.parquet(f"{path}/borrowers")
-    report = Q.check_constraints(loans, borrowers).persist()
+    path = stage_book(C.clean_loans(raw), C.clean_borrowers(raw), book_root)
+    loans, borrowers = T.loans(spark, path), T.borrowers(spark, path)
+    report = intermediate(Q.check_constraints(loans, borrowers), "constraints")
     violations = report.agg(F.sum("n_violations")).first()[0]
     if violations == 0:
-        _touch(spark, f"{path}/{COMMIT_MARKER}")
-        summary = Q.load_summary(loans, borrowers).first()
-        log.info("loaded %s borrowers and %s loans, default rate %s%%",
-                 summary["n_borrowers"], summary["n_loans"], summary["default_rate_pct"])
+        publish(spark, path, Q.load_summary(loans, borrowers))
+        summary = spark.read.parquet(f"{path}/summary.parquet").first()
+        log.warning("loaded %s borrowers and %s loans, default rate %s%%",
+                    summary["n_borrowers"], summary["n_loans"], summary["default_rate_pct"])
     else:
-        _remove_own(spark, path)
+        discard(spark, path)
         log.warning("load refused: %s constraint violations; stored tables unchanged", violations)
     return report
 

@@ -3,16 +3,21 @@
 Quoted fields may hold commas, doubled quotes and line breaks, so files are
 read in multi-line mode. A multi-line CSV file cannot be split between tasks,
 so the parallelism of a scan is the number of files; the raw book comes as
-one file per quarter, which keeps each task to one quarter's rows. The
+one or more files per quarter, which keeps each task to a file's rows. The
 staging scan returns empty fields as the empty string, never NULL.
 """
 
 from __future__ import annotations
 
+import csv
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.schema import RAW_COLUMNS, RAW_SCHEMA
+from loanbook.sources.store import _fs_and_path
 
 CSV_OPTIONS = {
     "header": "true",
@@ -25,19 +30,40 @@ CSV_OPTIONS = {
 }
 
 
-def as_text(df: DataFrame) -> DataFrame:
-    """Raw columns in file order with NULL read as the empty string."""
-    return df.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in RAW_COLUMNS])
+def _header(spark: SparkSession, path: str) -> tuple[str, ...]:
+    fs, hpath = _fs_and_path(spark, path)
+    jvm = spark.sparkContext._jvm
+    lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(hpath), "UTF-8"))
+    try:
+        return tuple(next(csv.reader([(lines.readLine() or "").removeprefix("\ufeff")]), []))
+    finally:
+        lines.close()
 
 
-def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Reads headed raw loan files under ``path`` with the header's names.
+def read_raw_csv(spark: SparkSession, path: str, columns: Sequence[str] = tuple(RAW_COLUMNS)) -> DataFrame:
+    """``columns`` of all headed raw loan files under ``path``, with an empty field as the empty string.
 
-    No type is inferred, so there is no extra pass over the data; the header
-    only names the columns.
+    Fields go by each file's own header, so column order may differ between files
+    and further columns are ignored. Files with equal headers are read together. A
+    missing column fails the job, but for source_file: it is then the file's name.
     """
-    df = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
-    return as_text(df)
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path").collect()
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for row in sorted(found):
+        groups.setdefault(_header(spark, row["path"]), []).append(row["path"])
+    parts = []
+    for names, files in groups.items():
+        missing = sorted(set(columns) - set(names) - {"source_file"})
+        if missing:
+            raise ValueError(f"{files[0]} lacks {', '.join(missing)}")
+        places = [f"_{i}" for i in range(len(names))]  # header names may clash or repeat
+        rows = spark.read.schema(", ".join(f"{p} string" for p in places)).options(**CSV_OPTIONS).csv(files)
+        own = {c: F.coalesce(F.col(places[names.index(c)]), F.lit("")) if c in names
+               else F.element_at(F.split(F.input_file_name(), "/"), -1) for c in columns}
+        parts.append(rows.select(*[value.alias(c) for c, value in own.items()]))
+    if not parts:
+        raise ValueError(f"no files under {path}")
+    return reduce(DataFrame.union, parts)
 
 
 def stream_raw_csv(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -45,9 +71,10 @@ def stream_raw_csv(spark: SparkSession, path: str, max_files_per_trigger: int |
 
     Unlike the staging scan, a blank field stays NULL here: the stream feeds
     cleaning directly, which treats a blank field as missing, exactly as it
-    does for the raw table.
+    does for the raw table. A file whose header differs from the schema fails the job.
     """
-    reader = spark.readStream.schema(RAW_SCHEMA).options(**CSV_OPTIONS)
+    reader = (spark.readStream.schema(RAW_SCHEMA).options(**CSV_OPTIONS)
+              .option("enforceSchema", "false").option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.csv(path).select(*RAW_COLUMNS)

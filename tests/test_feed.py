@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from loanbook.operators import feed as FD
 from loanbook.plans import feed
 from loanbook.sources import store
+from loanbook.sources.book_store import committed_book
 from oracle import assert_matches, duck
 
 CASES = {
@@ -63,13 +64,10 @@ def test_transition_counts_ignore_arrival_order(spark, data_root):
     assert sorted(shuffled.collect()) == base
 
 
-def test_incremental_load_rerun_adds_nothing(spark, data_root, scratch_dir):
-    data_dir = f"{data_root}/sf0.01"
-    root = f"{scratch_dir}/loans"
+def test_incremental_load_stores_one_row_per_loan(spark, data_root, scratch_dir):
+    data_dir, root = f"{data_root}/sf0.01", f"{scratch_dir}/book"
     new_rows = feed.incremental_book_load(spark, data_dir, root)
-    n_new = new_rows.count()
-    assert n_new > 0
-    first = store.read_latest(spark, root).count()
-    feed.incremental_book_load(spark, data_dir, root)
-    assert store.read_latest(spark, root).count() == first == n_new
-    assert set(r["status"] for r in new_rows.select("status").distinct().collect()) <= {"paid", "default"}
+    stored = spark.read.parquet(f"{committed_book(spark, root)}/loans.parquet")
+    ids = new_rows.select("loan_id").distinct().count()
+    assert new_rows.count() > ids == stored.count() == stored.select("loan_id").distinct().count()
+    assert {r["status"] for r in new_rows.select("status").distinct().collect()} <= {"paid", "default"}

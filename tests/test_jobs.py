@@ -6,7 +6,11 @@ import os
 
 import pytest
 
-from loanbook.plans import jobs, risk
+from loanbook.plans import evaluate, feed, jobs, risk
+from loanbook.schema import RAW_COLUMNS, RAW_SCHEMA
+from loanbook.session import dataset_dir
+from loanbook.sources.book_store import committed_book
+from loanbook.sources.csv import read_raw_csv
 from oracle import assert_matches, duck
 
 
@@ -16,28 +20,67 @@ def test_load_refuses_dirty_book_and_keeps_tables(spark, data_root, scratch_dir)
     report = {r["constraint_name"]: r["n_violations"] for r in jobs.load_loan_book(spark, data_dir, root).collect()}
     assert len(report) == 8
     assert report["loans_pk_unique"] > 0  # repeated raw loans are never merged
-    assert jobs.committed_book(spark, root) is None
+    assert committed_book(spark, root) is None
     again = {r["constraint_name"]: r["n_violations"] for r in jobs.load_loan_book(spark, data_dir, root).collect()}
     assert again == report
 
 
-def test_load_publishes_clean_book(spark, scratch_dir):
-    from loanbook.schema import RAW_SCHEMA
-    raw_dir = f"{scratch_dir}/raw"
-    row = {c.name: None for c in RAW_SCHEMA.fields}
-    rows = []
-    for i, status in [(11, "Fully Paid"), (12, "Charged Off"), (13, "Current")]:
-        r = dict(row, id=str(i), loan_amnt="1000", term=" 36 months", int_rate="10.5%", grade="A",
-                 sub_grade="A1", annual_inc="50000", issue_d="Jan-2015", loan_status=status,
-                 fico_range_low="700", fico_range_high="704", source_file="q.csv")
-        rows.append(tuple(r[c.name] for c in RAW_SCHEMA.fields))
-    spark.createDataFrame(rows, RAW_SCHEMA).write.parquet(f"{raw_dir}/loan_file.parquet")
-    root = f"{scratch_dir}/book"
-    report = jobs.load_loan_book(spark, raw_dir, root).collect()
+def _raw_file(spark, folder, rows):
+    """A raw file made up for the test, with (id, grade, status) given."""
+    blank = dict.fromkeys(RAW_COLUMNS)
+    filled = [blank | dict(id=str(i), loan_amnt="1000", term=" 36 months", int_rate="10.5%", grade=grade, sub_grade=f"{grade}1",
+                           annual_inc="50000", issue_d="Jan-2015", loan_status=status, fico_range_low="700",
+                           fico_range_high="704", source_file="q.csv") for i, grade, status in rows]
+    spark.createDataFrame([tuple(r.values()) for r in filled], RAW_SCHEMA).write.parquet(f"{folder}/loan_file.parquet")
+
+
+def _feed(spark, folder, rows):
+    (spark.createDataFrame(rows, "loan_id long, loan_status string, as_of string")
+     .selectExpr("loan_id", "DATE(as_of) AS as_of", "loan_status", "1D AS total_pymnt", "0D AS recoveries", "TIMESTAMP(as_of) AS received_at")
+     .write.mode("append").parquet(f"{folder}/status_updates.parquet"))
+
+
+def test_one_stored_book_from_load_to_analysis(spark, scratch_dir):
+    folder, root = f"{scratch_dir}/raw", f"{scratch_dir}/book"
+    _raw_file(spark, folder, [(11, "A", "Fully Paid"), (12, "A", "Charged Off"), (13, "B", "Current"), (13, "B", "Current"), (14, "B", "Current")])
+    report = jobs.load_loan_book(spark, folder, root).collect()
     assert sum(r["n_violations"] for r in report) == 0
-    path = jobs.committed_book(spark, root)
-    assert path is not None
-    assert spark.read.parquet(f"{path}/loans").count() == 2
+    rates = lambda: {r["grade"]: (r["n_loans"], r["default_rate_pct"]) for r in risk.rate_by_grade(spark, committed_book(spark, root)).collect()}
+    assert rates() == {"A": (2, 50.0)}
+
+    _feed(spark, folder, [(13, "Fully Paid", "2019-02-01"), (14, "Current", "2019-02-01")])
+    assert feed.incremental_book_load(spark, folder, root).count() == 2
+    assert rates() == {"A": (2, 50.0), "B": (1, 0.0)}
+    assert risk.loan_book(spark, committed_book(spark, root)).count() == 3
+
+    _feed(spark, folder, [(13, "Charged Off", "2019-03-01")])  # the outcome is corrected
+    feed.incremental_book_load(spark, folder, root)
+    assert rates() == {"A": (2, 50.0), "B": (1, 100.0)}
+    before = committed_book(spark, root)
+    feed.incremental_book_load(spark, folder, root)
+    assert committed_book(spark, root) == before
+
+
+def test_raw_files_are_read_by_header_name(spark, scratch_dir):
+    folder = f"{scratch_dir}/csv"
+    os.makedirs(folder)
+    files = {"a.csv": ["id", "term", "desc"], "b.csv": ["desc", "extra", "id", "term"]}
+    text = {"id": "1", "term": " 36 months", "desc": 'a "b",\nc', "extra": "x"}
+    for name, columns in files.items():
+        with open(f"{folder}/{name}", "w", newline="") as fh:
+            csv.writer(fh).writerows([columns, [text[c] for c in columns]])
+    found = read_raw_csv(spark, folder, ["id", "desc", "term", "source_file"]).collect()
+    assert sorted(map(tuple, found)) == [("1", text["desc"], " 36 months", n) for n in files]
+    with pytest.raises(ValueError, match="lacks grade"):
+        read_raw_csv(spark, folder, ["id", "grade"])
+
+
+def test_metric_exports_of_different_jobs_stay_apart(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    evaluate.model_metrics_export(spark, folder)
+    jobs.export_dashboard_extracts(spark, folder)
+    for job, name in (("score_exports", "model_metrics"), ("dashboard", "default_rate_by_grade")):
+        assert spark.read.option("header", True).csv(dataset_dir(spark, folder, job, name)).count()
 
 
 def test_export_writes_six_headed_files(spark, data_root, scratch_dir):
