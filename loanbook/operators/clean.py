@@ -59,6 +59,11 @@ def loan_columns(status: Column | None = None) -> list[Column]:
     return [*loan_terms(), (status if status is not None else P.map_status("loan_status")).alias("status")]
 
 
+def book_columns(status: Column | None = None) -> list[Column]:
+    """Typed loan columns, then the borrower's: a raw row holds both under one id."""
+    return [*loan_columns(status), *borrower_columns()[1:]]
+
+
 def clean_borrowers(raw: DataFrame) -> DataFrame:
     return completed_rows(raw).select(*borrower_columns())
 

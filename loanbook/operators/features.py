@@ -33,9 +33,14 @@ def finite_or_null(c: Column) -> Column:
 
 
 def base_columns(book: DataFrame) -> DataFrame:
-    """Completed book rows with label, lender score and the eight raw numeric features."""
+    """``model_columns`` of the completed book rows, which models learn from."""
+    return model_columns(completed(book))
+
+
+def model_columns(book: DataFrame) -> DataFrame:
+    """Label, lender score and the eight raw numeric features of every row."""
     income = F.col("annual_income")
-    return completed(book).select(
+    return book.select(
         "loan_id",
         (F.col("status") == "default").cast("int").alias("label"),
         subgrade_ordinal(F.col("sub_grade")).alias("lender_score"),

@@ -32,28 +32,31 @@ def model_name(kind: str, borrower_only: bool) -> str:
 
 @dataclass
 class Prepared:
-    """A split, imputed matrix with its feature names and their (mean, scale)."""
+    """A split, imputed matrix with its feature names and their (mean, scale), and the
+    category levels and medians it was built with."""
     matrix: DataFrame
     names: list[str]
     stats: list[tuple[float, float]]
+    levels: dict[str, list[str]]
+    medians: dict[str, float | None]
 
     def borrower_only(self) -> Prepared:
         """The same rows and split without the lender's own signals."""
         kept = [i for i, n in enumerate(self.names) if n != "int_rate" and not n.startswith("grade_")]
         return Prepared(self.matrix.withColumn("features", F.array(*[F.col("features")[i] for i in kept])),
-                        [self.names[i] for i in kept], [self.stats[i] for i in kept])
+                        [self.names[i] for i in kept], [self.stats[i] for i in kept], self.levels, self.medians)
 
 
 def prepare(book: DataFrame, test_size: float = 0.2, seed: int = 42) -> Prepared:
     """Matrix of all features with ``is_test`` and ``weight``, written once and
     used by every fit, so all models share one split."""
     base = FX.base_columns(book)
-    levels = FX.fit_levels(base)
-    matrix = FX.apply_matrix(base, levels, FX.exact_medians(base))
+    levels, medians = FX.fit_levels(base), FX.exact_medians(base)
+    matrix = FX.apply_matrix(base, levels, medians)
     weights = FX.class_weights(matrix).select("label", "weight")
     split = intermediate(FX.stratified_split(matrix, test_size, seed).join(F.broadcast(weights), "label"), "matrix")
     names = FX.feature_names(levels)
-    return Prepared(split, names, [(r["mean"], r["scale"]) for r in FX.scaling_stats(split, names).collect()])
+    return Prepared(split, names, [(r["mean"], r["scale"]) for r in FX.scaling_stats(split, names).collect()], levels, medians)
 
 
 def _assembled(prep: Prepared, rows: DataFrame, scaled: bool) -> DataFrame:

@@ -25,7 +25,7 @@ BOOSTING_ROUNDS = 100
 _CACHE: dict[tuple, object] = {}
 
 
-def _kept(spark: SparkSession, data_dir: str, name: tuple, make: Callable[[], Any]) -> Any:
+def kept(spark: SparkSession, data_dir: str, name: tuple, make: Callable[[], Any]) -> Any:
     """What ``make`` gave for the present files of the book; changed tables are worked on anew."""
     state = tuple(table_state(spark, table_path(data_dir, t)) for t in ("loans", "borrowers"))
     key = (spark.sparkContext.applicationId, data_dir, *name)
@@ -35,15 +35,15 @@ def _kept(spark: SparkSession, data_dir: str, name: tuple, make: Callable[[], An
 
 
 def prepared(spark: SparkSession, data_dir: str, borrower_only: bool = False) -> MD.Prepared:
-    prep = _kept(spark, data_dir, ("matrix",), lambda: MD.prepare(read_book(spark, data_dir)))
+    prep = kept(spark, data_dir, ("matrix",), lambda: MD.prepare(read_book(spark, data_dir)))
     return prep.borrower_only() if borrower_only else prep
 
 
-def _fitted(spark: SparkSession, data_dir: str, kind: str, borrower_only: bool):
+def fitted(spark: SparkSession, data_dir: str, kind: str, borrower_only: bool):
     def fit():
         prep = prepared(spark, data_dir, borrower_only)
         return MD.fit_logistic(prep) if kind == MD.LOGISTIC else MD.fit_boosting(prep, rounds=BOOSTING_ROUNDS)
-    return _kept(spark, data_dir, (kind, borrower_only), fit)
+    return kept(spark, data_dir, (kind, borrower_only), fit)
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,12 +89,12 @@ def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return MD.coefficients(prepared(spark, data_dir), _fitted(spark, data_dir, MD.LOGISTIC, False))
+    return MD.coefficients(prepared(spark, data_dir), fitted(spark, data_dir, MD.LOGISTIC, False))
 
 
 def fit_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     prep = prepared(spark, data_dir)
-    model = _fitted(spark, data_dir, MD.BOOSTING, False)
+    model = fitted(spark, data_dir, MD.BOOSTING, False)
     return MD.score_test(prep, model, MD.model_name(MD.BOOSTING, False), scaled=False)
 
 
@@ -103,7 +103,7 @@ def score_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     for borrower_only in (False, True):
         prep = prepared(spark, data_dir, borrower_only)
         for kind in (MD.LOGISTIC, MD.BOOSTING):
-            scored = MD.score_test(prep, _fitted(spark, data_dir, kind, borrower_only),
+            scored = MD.score_test(prep, fitted(spark, data_dir, kind, borrower_only),
                                    MD.model_name(kind, borrower_only), scaled=kind == MD.LOGISTIC)
             out = scored if out is None else out.unionByName(scored)
     return out

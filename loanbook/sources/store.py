@@ -41,6 +41,11 @@ def table_state(spark: SparkSession, path: str) -> tuple:
     return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(hpath)))
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return fs.exists(hpath)
+
+
 def committed_parts(spark: SparkSession, root: str, name: str = "v") -> dict[int, str]:
     """Numbered sub-folders ``<name>=<n>`` of ``root`` whose write finished, by number."""
     pattern = re.compile(rf"^{re.escape(name)}=(\d+)$")
