@@ -1,22 +1,26 @@
 """Finds benchmark items inside documents, reworded ones included.
 
-1. Every benchmark word gets its document frequency over all documents.
-2. The TF-IDF matrix of the benchmark's passages is factored by a randomised
-   SVD whose products are summed over the passages' partitions. Its right
-   vectors span the latent space.
-3. Documents are cut into overlapping passages. One that is close to an item by
-   cosine in that space is a candidate.
-4. A candidate counts if a large part of the item's words comes up in the same
-   order (longest common subsequence), or a fair part and the item's answer too.
-
-Items are dealt into blocks, each with a latent space of its own that has a
-dimension for every item, and a large benchmark takes several passes over the
-documents. What a task holds is thus bounded.
+An item is in a document if a passage of at most twice its length has a large
+part of its words in the same order (longest common subsequence), or a fair part
+and the item's answer too.
+
+1. Every benchmark word gets its frequency over all documents.
+2. A passage with enough of an item's words has some of its rarer ones, however
+   many of the common ones it has too. Each item gets the set of rarer words, and
+   the least number of them, that the fewest passages reach by chance. Where that
+   number comes up within a passage's length, the words' order is compared. So
+   no passage that counts is passed over, and few others are compared.
+3. A few common words come up in the same order anywhere. A find counts only if
+   texts of this size aren't expected to have one like it by chance.
+
+A large benchmark takes several passes over the documents, which bounds what a
+task holds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil, lgamma, log
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +30,9 @@ from pyspark.sql import functions as F
 from loanbook.llm.scratch import documents, saved
 from loanbook.llm.words import NO_LETTER, Words, pieces, text_bytes
 
-BLOCK_ITEMS, BLOCKS_AT_ONCE = 200, 16
-PASSAGE, STEP = 40, 20  # words of a document passage, and from one to the next
-RANK = 256
-COSINE = 0.4
+ITEMS_AT_ONCE = 3200
+SPAN = 2  # words of a passage for each of the item's
+CLUMPING = 4  # how much more frequent words are in texts of their own language or topic
 SAME_ORDER, WITH_ANSWER = 0.6, 0.45  # share of the item's words
 
 
@@ -59,114 +62,123 @@ def _index(vocabulary: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return np.where(vocabulary[at] == hashes, at, len(vocabulary))
 
 
-def document_frequency(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
-    """In how many texts each word of a sorted vocabulary occurs."""
+def word_counts(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, int]:
+    """How often each word of a sorted vocabulary occurs in the texts, and how many words they have."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = np.zeros(len(vocabulary) + 1, np.int64)
         for batch in batches:
             for _, _, data, offsets in pieces(batch.column(0)):
-                w = Words(data, offsets, (), NO_LETTER)
-                text = np.repeat(np.arange(len(offsets) - 1), np.diff(w.first))
-                at = _index(vocabulary, w.hashes)
-                pairs = np.unique(text[at < len(vocabulary)] * len(vocabulary) + at[at < len(vocabulary)])
-                n += np.bincount(pairs % len(vocabulary), minlength=len(n))
+                n += np.bincount(_index(vocabulary, Words(data, offsets, (), NO_LETTER).hashes), minlength=len(n))
         some = np.flatnonzero(n)
         yield pa.record_batch({"word": pa.array(some), "n": pa.array(n[some])})
 
     sums = docs.select(F.col("text").cast("string")).mapInArrow(work, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    found, n = sums.toArrow(), np.zeros(len(vocabulary), np.int64)
+    found, n = sums.toArrow(), np.zeros(len(vocabulary) + 1, np.int64)
     n[found["word"].to_numpy()] = found["n"].to_numpy()
-    return n
+    return n[:-1], int(n.sum())
 
 
-def latent_space(passages: DataFrame, vocabulary: np.ndarray, idf: np.ndarray, rank: int) -> np.ndarray:
-    """Right singular vectors (words x rank) of the passages' TF-IDF matrix A.
+def _telling(words: np.ndarray, frequency: np.ndarray) -> tuple[np.ndarray, int]:
+    """The item's rarer words, and how many of them any passage has that counts.
 
-    A random matrix is multiplied by A'A, which pulls it towards the leading
-    directions; A'A within its span gives the vectors. Each partition multiplies
-    its own passages, and only the sums, of a size fixed by vocabulary and rank, are gathered.
+    ``words`` are places in ``frequency``. Without its k commonest words, a passage
+    still needs all but k of the words it must share. Of all k, the one is taken
+    whose number the fewest passages reach, if words come up independently.
     """
-    def gram(basis: np.ndarray, inner: bool) -> np.ndarray:
-        def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((basis.shape[1] if inner else len(basis), basis.shape[1]))
-            for batch in batches:
-                for words in _words(batch.column(0)):
-                    at = _index(vocabulary, words)
-                    at, n = np.unique(at[at < len(vocabulary)], return_counts=True)
-                    weights = n * idf[at]
-                    along = (weights / max(np.linalg.norm(weights), 1e-9)) @ basis[at]
-                    if inner:
-                        total += np.outer(along, along)
-                    else:
-                        total[at] += np.outer(weights / max(np.linalg.norm(weights), 1e-9), along)
-            yield pa.record_batch({"part": pa.array([total.tobytes()], pa.binary())})
-        parts = passages.select("text").mapInArrow(work, "part binary").toLocalIterator()
-        return sum(np.frombuffer(p.part).reshape(-1, basis.shape[1]) for p in parts)
-
-    start = np.random.default_rng(7).standard_normal((len(vocabulary), min(rank, len(vocabulary))))
-    basis = np.linalg.qr(gram(start, inner=False))[0]
-    strength, turn = np.linalg.eigh(gram(basis, inner=True))
-    return (basis @ turn[:, strength > 1e-9 * max(strength.max(), 1e-9)]).astype(np.float32)
+    distinct, times = np.unique(words, return_counts=True)
+    order = np.argsort(frequency[distinct], kind="stable")
+    need = ceil(WITH_ANSWER * len(words) - 1e-9) - len(words) + np.cumsum(times[order])
+    rate = np.cumsum(frequency[distinct[order]])
+
+    def passages(k: int) -> float:
+        expected = SPAN * len(words) * rate[k]
+        tail = need[k] * log(expected) - lgamma(need[k] + 1) - expected if expected < need[k] else 0.0
+        return tail + log(rate[k])
+    best = min(np.flatnonzero(need > 0).tolist(), key=passages)
+    return distinct[order[:best + 1]], int(need[best])
 
 
 class _Matcher:
-    """Compares whole documents with the items of one block."""
+    """Compares whole documents with some items."""
 
-    def __init__(self, items: pa.Table, vocabulary: np.ndarray, idf: np.ndarray, space: np.ndarray) -> None:
+    def __init__(self, items: pa.Table, vocabulary: np.ndarray, counts: np.ndarray, total: int) -> None:
         self.ids, self.words = items["item_id"].to_pylist(), _words(items["text"].combine_chunks())
         self.answers = [a if len(a) else w[-5:] for a, w in zip(_words(items["answer"].combine_chunks()), self.words)]
-        self.vocabulary = vocabulary
-        self.weight = np.append(idf, np.median(idf)).astype(np.float32)  # of a word outside the benchmark: a middling one
-        self.space = np.vstack([space * idf[:, None].astype(np.float32), np.zeros((1, space.shape[1]), np.float32)])
-        cuts = [(i, w[a:a + PASSAGE]) for i, w in enumerate(self.words) for a in range(0, max(1, len(w) - PASSAGE // 2), PASSAGE)]
-        self.item_of = np.array([i for i, _ in cuts])
-        latent = np.stack([self.space[_index(vocabulary, w)].sum(axis=0) for _, w in cuts])
-        self.latent = latent / np.maximum(np.linalg.norm(latent, axis=1), 1e-9)[:, None]
+        self.vocabulary, self.total = vocabulary, total
+        frequency = (counts + 1) / (total + 1)
+        places = [_index(vocabulary, w) for w in self.words]
+        self.rarity = [-np.log(np.minimum(CLUMPING * frequency[p], 1)) for p in places]
+        telling = [_telling(p, frequency) for p in places]
+        self.distinct = [set(w.tolist()) for w in self.words]
+        self.need = np.array([n for _, n in telling])
+        self.span = np.array([SPAN * len(w) for w in self.words])
+        word = np.concatenate([t for t, _ in telling])
+        item = np.repeat(np.arange(len(telling)), [len(t) for t, _ in telling])
+        self.items = item[np.argsort(word, kind="stable")].astype(np.min_scalar_type(len(telling)))  # by telling word
+        self.n_items = np.bincount(word, minlength=len(vocabulary) + 1)
+        self.first = np.cumsum(self.n_items) - self.n_items
+
+    def _candidates(self, w: Words, text: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """(item, first words, last words) wherever enough of an item's telling words
+        are near each other; those that begin close together come at once."""
+        at = _index(self.vocabulary, w.hashes)
+        n = self.n_items[at]
+        place = np.repeat(np.arange(len(at)), n)
+        item = self.items[np.arange(len(place)) + np.repeat(self.first[at] - np.cumsum(n) + n, n)]
+        order = np.argsort(item, kind="stable")
+        place, item = place[order], item[order]
+        last = np.arange(len(item)) + self.need[item] - 1
+        some = np.flatnonzero(last < len(item))
+        last = last[some]
+        near = (item[last] == item[some]) & (place[last] - place[some] < self.span[item[some]]) & (text[place[last]] == text[place[some]])
+        item, start, last = item[some[near]], place[some[near]], place[last[near]]
+        group = np.stack([item, text[start], start // self.span[item]])
+        cuts = np.flatnonzero(np.append(True, (group[:, 1:] != group[:, :-1]).any(axis=0))[:len(item)])
+        for a, b in zip(cuts.tolist(), np.append(cuts[1:], len(item)).tolist()):
+            yield int(item[a]), start[a:b], last[a:b]
+
+    def _may_count(self, item: int, near: np.ndarray) -> bool:
+        """Whether so many of the item's words are there, in any order."""
+        distinct = self.distinct[item]
+        missing = len(distinct) - len(distinct.intersection(near.tolist()))
+        return len(self.words[item]) - missing >= WITH_ANSWER * len(self.words[item])
+
+    def _by_chance(self, item: int, near: np.ndarray, whole: bool) -> bool:
+        """Whether texts of this size are expected to have as many of these words near
+        each other; if the item is there as a whole, to have just these words in a row."""
+        rarity = self.rarity[item][np.isin(self.words[item], near)]
+        ways = lgamma(len(near) + 1) - lgamma(len(rarity) + 1) - lgamma(max(0, len(near) - len(rarity)) + 1)
+        return log(self.total) + (0 if whole else ways) >= rarity.sum()
 
     def matches(self, w: Words) -> Iterator[tuple[int, int, float, float, bool]]:
         """(text, item, cosine, share in order, has the answer) for the texts that hold an item."""
-        at = _index(self.vocabulary, w.hashes)
-        squares = self.weight[at].astype(np.float64) ** 2
-        known = np.cumsum(np.append(0.0, np.where(at < len(self.vocabulary), squares, 0)))
-        every = np.cumsum(np.append(0.0, squares))
-        starts, texts = [], []
-        for i, (a, b) in enumerate(zip(w.first[:-1].tolist(), w.first[1:].tolist())):
-            if b > a:
-                own = np.arange(a, max(a + 1, b - PASSAGE + STEP), STEP)
-                starts.append(own)
-                texts.append(np.full(len(own), i))
-        if not starts:
-            return
-        start, text = np.concatenate(starts), np.concatenate(texts)
-        end = np.minimum(start + PASSAGE, w.first[text + 1])
-        length = np.sqrt(every[end] - every[start])
-        # the latent part of a passage is no longer than what the benchmark's words give it
-        some = np.flatnonzero(known[end] - known[start] >= (COSINE * length) ** 2)
+        text = np.repeat(np.arange(len(w.first) - 1), np.diff(w.first))
         best: dict[tuple[int, int], tuple[float, float, bool]] = {}
-        for lo in range(0, len(some), 256):
-            part = some[lo:lo + 256]
-            places = start[part, None] + np.arange(PASSAGE)
-            inside = np.where(places < end[part, None], at[np.minimum(places, len(at) - 1)], len(self.vocabulary))
-            cosine = self.space[inside].sum(axis=1) @ self.latent.T / np.maximum(length[part], 1e-9)[:, None]
-            for row, column in zip(*np.nonzero(cosine >= COSINE)):
-                p, item = part[row], int(self.item_of[column])
-                words, key = self.words[item], (int(text[p]), item)
-                if best.get(key, (0, 0.0))[1] == 1:
+        for item, starts, ends in self._candidates(w, text):
+            words, answer, span, key = self.words[item], self.answers[item], self.span[item], (int(text[starts[0]]), item)
+            lo, hi = w.first[key[0]], w.first[key[0] + 1]
+            if not self._may_count(item, w.hashes[max(lo, ends[0] + 1 - span):min(hi, starts[-1] + span)]):
+                continue
+            for start, end in zip(starts.tolist(), ends.tolist()):
+                most = best.get(key, (0, 0.0))[1]
+                near = w.hashes[max(lo, end + 1 - span):min(hi, start + span)]
+                if most == 1 or not self._may_count(item, near):
                     continue
-                a, b = max(w.first[key[0]], start[p] - len(words)), min(w.first[key[0] + 1], end[p] + len(words))
-                near = w.hashes[a:b]
                 share = common_subsequence(words, near) / len(words)
-                answer = self.answers[item]
+                if share < WITH_ANSWER or share <= most:
+                    continue
                 found = common_subsequence(answer, near) == len(answer)
-                if share >= SAME_ORDER or share >= WITH_ANSWER and found:
-                    best[key] = max(best.get(key, (0.0, 0.0, False)), (float(cosine[row, column]), share, found), key=lambda x: x[1])
-        for (i, item), (cosine_, share, found) in sorted(best.items()):
-            yield i, item, cosine_, share, found
+                if (share >= SAME_ORDER or found) and not self._by_chance(item, near, share == 1):
+                    weight = self.rarity[item] ** 2
+                    best[key] = float(np.sqrt(weight[np.isin(words, near)].sum() / weight.sum())), share, found
+        for (i, item), (cosine, share, found) in sorted(best.items()):
+            yield i, item, cosine, share, found
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, cosine, in_order, has_answer) for each document that holds a
-    benchmark item; in_order is the share of the item's words found in order.
+    benchmark item; in_order is the share of the item's words found in order, and
+    cosine compares the item with what the passage has of it, words weighted by rarity.
 
     ``benchmark`` has item_id, text and maybe answer; without one, an item's last
     five words serve. Null and empty texts hold nothing and aren't looked for. Rows
@@ -175,28 +187,22 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None).cast("string")
     items = saved(benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"), answer.alias("answer"))
                   .where(F.col("text").rlike("[0-9A-Za-z]|[^\\x00-\\x7F]")), "items")
-    blocks = -(-items.count() // BLOCK_ITEMS)
+    parts = -(-items.count() // ITEMS_AT_ONCE)
     schema = "doc_id long, item_id long, cosine double, in_order double, has_answer boolean"
     found = docs.sparkSession.createDataFrame([], schema)
-    total = docs.count() if blocks else 0
-    for first in range(0, blocks, BLOCKS_AT_ONCE):
-        dealt = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-        parts = [items.where(dealt == b) for b in range(first, min(first + BLOCKS_AT_ONCE, blocks))]
-        held = [(part, table) for part in parts if len(table := part.toArrow())]
-        words = [np.unique(np.concatenate(_words(table["text"].combine_chunks()))) for _, table in held]
-        every = np.unique(np.concatenate(words))
-        idf = np.log((total + 1) / (document_frequency(docs, every) + 1)) + 0.1
-        own = [idf[np.searchsorted(every, w)] for w in words]
-        shipped = docs.sparkSession.sparkContext.broadcast(
-            [(table, w, i, latent_space(part, w, i, RANK)) for (part, table), w, i in zip(held, words, own)])
+    for part in range(parts):
+        table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
+        if not len(table):
+            continue
+        vocabulary = np.unique(np.concatenate(_words(table["text"].combine_chunks())))
+        shipped = docs.sparkSession.sparkContext.broadcast((table, vocabulary, *word_counts(docs, vocabulary)))
 
         def work(batches: Iterator[pa.RecordBatch], shipped=shipped) -> Iterator[pa.RecordBatch]:
-            matchers = [_Matcher(*x) for x in shipped.value]
+            matcher = _Matcher(*shipped.value)
             for batch in batches:
                 ids = batch.column(0).to_pylist()
                 for lo, _, data, offsets in pieces(batch.column(1)):
-                    words = Words(data, offsets, (), NO_LETTER)
-                    rows = [(ids[lo + i], m.ids[item], *x) for m in matchers for i, item, *x in m.matches(words)]
+                    rows = [(ids[lo + i], matcher.ids[item], *x) for i, item, *x in matcher.matches(Words(data, offsets, (), NO_LETTER))]
                     if rows:
                         yield pa.record_batch([pa.array(c, k.type) for c, k in zip(zip(*rows), kinds)], schema=kinds)
 

@@ -44,6 +44,24 @@ def test_finds_copied_and_reworded_items_only(spark):
     assert contaminated(docs, benchmark.limit(0)).count() == contaminated(docs.limit(0), benchmark).count() == 0
 
 
+def test_finds_short_items_inside_long_texts(spark):
+    """Each document has a 15-word item with a third of its words replaced, or a copy of a 6-word one."""
+    draw = random.Random(6)
+    words = ["".join(draw.choice("abcdefghijklmnop") for _ in range(5)) for _ in range(3000)]
+    prose = lambda n: [words[int(3000 * draw.random() ** 3)] for _ in range(n)]
+    items = [prose(15 if i % 4 else 6) for i in range(120)]
+    docs = []
+    for i, item in enumerate(items):
+        replaced = draw.sample(range(15), 5) if i % 4 else []
+        text = prose(1500)
+        at = draw.randint(100, 1400)
+        docs.append((i, " ".join(text[:at] + [draw.choice(words) if n in replaced else w for n, w in enumerate(item)] + text[at:])))
+    docs += [(1000 + i, " ".join(prose(1500))) for i in range(100)]
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)] + [(500, " ".join(words[:3]))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in contaminated(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()}
+    assert found == {(i, i) for i in range(120)}
+
+
 def test_clean_documents_stay(spark, scratch_dir):
     docs, items, held = _texts()
     spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
