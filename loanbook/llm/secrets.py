@@ -7,13 +7,15 @@ structure holds:
 
 - ``jwt``: a signed token whose header and claims are JSON objects, with an algorithm;
 - ``der``: base64 or hex of an ASN.1 key whose nested lengths fill it exactly;
-- ``ssh``: base64 of an SSH key blob, a chain of length-prefixed fields.
+- ``ssh``: base64 of an SSH key blob, a chain of length-prefixed fields, or of an OpenSSH private key.
+
+Base64 may be wrapped, also by line breaks written as a backslash and n. A key
+ends where its own lengths say, whatever follows it.
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
 import hashlib
 import json
 import re
@@ -31,7 +33,13 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _JWT = re.compile(r"\beyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-_BASE64 = re.compile(r"(?:MI|MC|MF|MH|AAAA)[A-Za-z0-9+/]{30,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+#: How base64 of a sequence, of a blob that starts with the name of an SSH key type, and of an OpenSSH private key begins.
+_KEY = re.compile(r"(?:M[A-I]|AAAA[A-K][GHWXmn23]|b3BlbnNzaC1rZXktdjEA)(?=[A-Za-z0-9+/]{10})")
+_BASE64 = re.compile(r"[A-Za-z0-9+/]+")
+_BREAK = re.compile(r"(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*")
+_SSH_TYPE = re.compile(rb"(ssh|ecdsa|sk)-[a-z0-9@.-]+$")
+_OPENSSH = b"openssh-key-v1\0"
+LEAST_BYTES = 24  # of an encoded key
 _HEX_DER = re.compile(r"30[0-9a-fA-F]{46,}")
 
 
@@ -84,23 +92,87 @@ def is_der_key(data: bytes) -> bool:
     return first == 0x30 and second == 0x03 and (_fields(value) or [(0, b"")])[0][0] == 0x06
 
 
-def is_ssh_key(data: bytes) -> bool:
-    fields, at = [], 0
-    while at < len(data):
-        size = int.from_bytes(data[at:at + 4])
-        if at + 4 + size > len(data):
-            return False
-        fields.append(data[at + 4:at + 4 + size])
-        at += 4 + size
-    return len(fields) >= 2 and re.match(rb"(ssh|ecdsa|sk)-[a-z0-9@.-]+$", fields[0]) is not None
-
-
-def _decoded(text: str) -> bytes:
-    text = re.sub(r"[\r\n=]", "", text)
-    try:
-        return base64.b64decode(text + "=" * (-len(text) % 4))
-    except binascii.Error:
-        return b""
+def _decoded(text: str, at: int, size: int) -> tuple[bytes, int] | None:
+    """The first ``size`` bytes of the base64 that starts at ``at``, and where they end in the text."""
+    chars, parts = -(-size * 4 // 3), []
+    while True:
+        line = _BASE64.match(text, at, at + chars)
+        if not line:
+            return None
+        parts.append(line[0])
+        chars, at = chars - len(line[0]), line.end()
+        if not chars:
+            break
+        gap = _BREAK.match(text, at)
+        if not gap:
+            return None
+        at = gap.end()
+    encoded = "".join(parts)
+    return base64.b64decode(encoded + "=" * (-len(encoded) % 4))[:size], at
+
+
+def _der_size(text: str, at: int) -> int:
+    """Bytes of the ASN.1 sequence that is encoded at ``at``, by its own length; 0 if no key starts like it."""
+    head = (_decoded(text, at, 7) or (b"",))[0]
+    if len(head) < 7 or head[0] != 0x30:
+        return 0
+    wide = head[1] & 0x7F if head[1] >= 0x80 else 0
+    if wide > 4 or head[1] == 0x80 or head[2 + wide] not in (0x02, 0x30):
+        return 0
+    return 2 + wide + (int.from_bytes(head[2:2 + wide]) if wide else head[1])
+
+
+def _ssh_size(text: str, at: int) -> int:
+    """Bytes of the SSH key that is encoded at ``at``, by the lengths of its fields; 0 if there is none."""
+    def number(start: int) -> int | None:
+        found = _decoded(text, at, start + 4)
+        return found and int.from_bytes(found[0][start:])
+
+    def field(start: int) -> tuple[bytes, int] | None:
+        size = number(start)
+        found = None if size is None or size > len(text) else _decoded(text, at, start + 4 + size)
+        return found and (found[0][start + 4:], start + 4 + size)
+
+    if (_decoded(text, at, len(_OPENSSH)) or (b"",))[0] == _OPENSSH:
+        end = len(_OPENSSH)
+        for _ in range(3):  # cipher, key derivation and its options
+            end = (field(end) or (b"", 0))[1] if end else 0
+        keys = number(end) if end else None
+        if not keys or keys > len(text):
+            return 0
+        end += 4
+        for _ in range(keys + 1):  # public keys, and the private ones together
+            found = field(end)
+            if not found:
+                return 0
+            end = found[1]
+        return end
+    kind = field(0)
+    if not kind or not _SSH_TYPE.match(kind[0]):
+        return 0
+    name, end, fields = kind[0], kind[1], 0
+    least = 4 if name == b"ssh-dss" else 3 if name.startswith(b"sk-ecdsa") else 1 if name.startswith(b"ssh-ed") else 2
+    while (found := field(end)) and not (fields >= least and (not found[0] or _SSH_TYPE.match(found[0]))):
+        fields, end = fields + 1, found[1]
+    return end if fields >= least else 0
+
+
+def _encoded_keys(text: str) -> Iterator[tuple[str, int, int]]:
+    at = 0
+    while start := _KEY.search(text, at):
+        first, at = start.start(), start.start() + 1
+        kind = "der" if text[first] == "M" else "ssh"
+        size = _der_size(text, first) if kind == "der" else _ssh_size(text, first)
+        found = _decoded(text, first, size) if LEAST_BYTES <= size <= len(text) else None
+        if not found or kind == "der" and _fields(found[0]) is None:
+            continue
+        data, end = found
+        if kind == "der" and not is_der_key(data):
+            at = end if _fields(_fields(data)[0][1]) else at  # a certificate, say: what it holds is no key of its own
+            continue
+        padding = -size % 3
+        at = end + padding if text.startswith("=" * padding, end) else end
+        yield kind, first, at
 
 
 def secret_spans(text: str) -> list[tuple[str, int, int]]:
@@ -109,10 +181,7 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
     found += [("access", *m.span()) for m in _ACCESS.finditer(text)] if "AKIA" in text else []
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     found += [("jwt", *m.span()) for m in _JWT.finditer(text) if is_signed_token(m[0])] if "eyJ" in text else []
-    for m in _BASE64.finditer(text):
-        data = _decoded(m[0])
-        if data and (is_der_key(data) or is_ssh_key(data)):
-            found.append(("der" if data[0] == 0x30 else "ssh", *m.span()))
+    found += _encoded_keys(text)
     found += [("der", *m.span()) for m in _HEX_DER.finditer(text) if len(m[0]) % 2 == 0 and is_der_key(bytes.fromhex(m[0]))]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
 
