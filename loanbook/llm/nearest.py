@@ -75,7 +75,10 @@ def _groups(k: int):
                 ids, asks = rows["id"].to_numpy(), rows["is_query"].to_numpy()
                 vectors = np.frombuffer(b"".join(rows["vector"].to_pylist()), "<f8").reshape(len(ids), -1)
                 if asks.any() and not asks.all():
-                    query, vec, score = zip(*_search(ids[asks], vectors[asks], ids[~asks], vectors[~asks], k)) or ((), (), ())
+                    best = _search(ids[asks], vectors[asks], ids[~asks], vectors[~asks], k)
+                    if not best:  # each query's only candidate was itself
+                        continue
+                    query, vec, score = zip(*best)
                     yield pa.record_batch({"query_id": pa.array(query, pa.int64()), "vec_id": pa.array(vec, pa.int64()),
                                            "score": pa.array(score, pa.float64())})
             rest = rest.slice(int(cuts[-1]))

@@ -27,4 +27,5 @@ def test_neighbours_are_those_of_all_products(spark, monkeypatch):
 def test_few_and_no_candidates(spark):
     vectors = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.5, 0.5]), (3, [9.0, 0.0, 1.0]), (2, [0.5, 0.5])], "id long, vector array<float>")
     assert [tuple(r) for r in nearest(vectors.where("id = 1"), vectors, 5).collect()] == [(1, 1, 2, 0.5)]
+    assert nearest(vectors.where("id = 3"), vectors, 5).count() == 0  # the only one of its length
     assert nearest(vectors, vectors.limit(0), 5).count() == nearest(vectors.limit(0), vectors, 5).count() == 0
