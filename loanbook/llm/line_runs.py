@@ -11,7 +11,7 @@
    first and last 2^k lines are. In each interval all but the first copy go.
 
 Every repeated run of enough words is a union of such shortest runs, so exactly
-the maximal repeated runs are deleted, and sorting can stop at MIN_WORDS lines
+the maximal repeated runs are deleted, and sorting can stop at MIN_WORDS lines with words
 however long the texts are.
 """
 
@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loanbook.llm.mixing import word_count
 from loanbook.llm.scratch import documents, saved
 
 MIN_WORDS = 50
@@ -108,11 +109,6 @@ def _lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: F.trim(line) != "")
 
 
-def _words(line: Column) -> Column:
-    """Spaces in a trimmed line, plus one."""
-    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
-
-
 def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """(doc_id, content, runs) for the documents that repeat earlier runs of lines.
 
@@ -122,7 +118,7 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """
     key = ["doc_id", "content"]
     lines = docs.select("doc_id", F.xxhash64("text").alias("content"), F.posexplode(_lines(F.col("text"))).alias("number", "line")).select(
-        *key, "number", F.xxhash64("line").alias("id"), _words(F.trim("line")).alias("words"))
+        *key, "number", F.xxhash64("line").alias("id"), word_count(F.col("line")).alias("words"))
     lines = saved(lines, "lines")
     repeated = saved(lines.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id"), "ids")  # so the join can split a frequent id
     held = lines.join(repeated, "id").groupBy(*key).agg(F.array_sort(F.collect_set(F.struct("number", "id", "words"))).alias("lines"))

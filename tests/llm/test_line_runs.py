@@ -41,3 +41,9 @@ def test_odd_rows_have_a_defined_result(spark):
     assert sorted(((r.doc_id or 0, r.text, r.deleted_lines) for r in found.collect()), key=str) == sorted([
         (1, None, 0), (0, long, 0), (2, "", 0), (3, "", 1), (4, "", 1), (4, "", 1), (5, "own\n\n", 0)], key=str)
     assert without_repeated_runs(docs.limit(0)).count() == 0
+
+
+def test_words_are_separated_by_any_white_space(spark):
+    tabs, wide = "\t".join(["word"] * 60), "  ".join(["other"] * 30)
+    docs = spark.createDataFrame([(1, tabs), (2, tabs), (3, wide), (4, wide)], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in without_repeated_runs(docs, 50).collect()} == {1: tabs, 2: "", 3: wide, 4: wide}
