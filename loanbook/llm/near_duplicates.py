@@ -22,7 +22,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.llm.components import connected_components
@@ -43,6 +43,7 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sets = Words(data, offsets).shingles(SHINGLE_WORDS)
             yield pa.record_batch({
                 "doc_id": batch.column(0).slice(lo, hi - lo),
+                "content": batch.column(2).slice(lo, hi - lo),
                 "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "sum_a": pa.array(np.array([s.sum() for s in sets], np.uint64).view(np.int64)),
                 "sum_b": pa.array(np.array([mix(s + np.uint64(1)).sum() for s in sets], np.uint64).view(np.int64)),
@@ -102,10 +103,11 @@ def _linked(confirm: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
             ids, packed = rest["id"].to_numpy(), rest["signature"].combine_chunks()
             links: list[tuple[int, int]] = []
             for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-                if b - a > 1:
-                    signatures = np.frombuffer(b"".join(packed.slice(a, b - a).to_pylist()), "<u2").reshape(-1, SLOTS)
-                    sets = [np.frombuffer(x, np.uint64) for x in rest["shingles"].slice(a, b - a).to_pylist()] if confirm else None
-                    links += _spanning_links(ids[a:b], signatures, sets)
+                own = a + np.flatnonzero(np.append(True, ids[a + 1:b] != ids[a:b - 1]))  # a repeated row comes more than once
+                if len(own) > 1:
+                    signatures = np.frombuffer(b"".join(packed.take(pa.array(own)).to_pylist()), "<u2").reshape(-1, SLOTS)
+                    sets = [np.frombuffer(x, np.uint64) for x in rest["shingles"].take(pa.array(own)).to_pylist()] if confirm else None
+                    links += _spanning_links(ids[own], signatures, sets)
             rest = rest.slice(int(cuts[-1]))
             if links:
                 a, b = np.array(links, np.int64).T
@@ -132,20 +134,20 @@ def _links(members: DataFrame, bucket: str, confirm: bool) -> DataFrame:
     return parts.mapInArrow(_linked(confirm), "a long, b long")
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept) for every row of ``docs``.
+def _content(docs: DataFrame) -> Column:
+    return F.xxhash64(docs["text"].cast("string"))
 
-    ``component_id`` is the smallest doc_id of the row's group and ``kept`` marks
-    the row that has it. A text without words is its own group. A row without
-    an id belongs to no group (null) and is kept. Rows that repeat an id are
-    compared each by its own text.
-    """
+
+def _grouped_rows(docs: DataFrame) -> DataFrame:
+    """near_duplicate_groups with ``content``, the text's hash, which tells texts with the same id apart."""
     checksum = ["n_shingles", "sum_a", "sum_b"]
-    signed = saved(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        _signed, "doc_id long, n_shingles long, sum_a long, sum_b long, signature binary"), "signed")
+    signed = saved(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), _content(docs).alias("content")).mapInArrow(
+        _signed, "doc_id long, content long, n_shingles long, sum_a long, sum_b long, signature binary")
+        .withColumn("row", F.monotonically_increasing_id()), "signed")
     compared = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    classes = saved(compared.groupBy(*checksum).agg(F.min("doc_id").alias("id")), "classes")
-    firsts = compared.select(F.col("doc_id").alias("id"), *checksum, "signature").join(classes, ["id", *checksum])
+    classes = saved(compared.groupBy(*checksum).agg(
+        F.min("row").alias("id"), F.min(F.struct("doc_id", "content", "row")).alias("first")), "classes")
+    firsts = compared.select(F.col("row").alias("id"), "doc_id", "content", "signature").join(classes.select("id"), "id")
 
     width = 2 * SLOTS // BANDS
     bands = F.array(*(F.xxhash64(F.lit(k), F.substring("signature", k * width + 1, width)) for k in range(BANDS)))
@@ -157,17 +159,32 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sizes = clusters.groupBy("component").agg(F.count("*").alias("size"))
     clustered = (clusters.withColumnRenamed("node", "id").union(sizes.selectExpr("component", "component")).distinct()
                  .join(sizes.withColumn("size", F.col("size") + 1), "component")
-                 .join(firsts.select("id", "signature"), "id"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string")).join(clustered, "id")
+                 .join(firsts, "id"))
+    texts = docs.select(F.col("doc_id").cast("long"), _content(docs).alias("content"), F.col("text").cast("string")).join(
+        clustered, ["doc_id", "content"])
     with_sets = texts.select("id", "component", "size", "signature", "text").mapInArrow(
         _sets, "id long, component long, size long, signature binary, shingles binary")
     groups = connected_components(_links(with_sets, "component", confirm=True))
 
-    grouped = classes.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-        *checksum, F.coalesce("component", "id").alias("component_id"))
-    found = compared.select("doc_id", *checksum).join(grouped, checksum).select("doc_id", "n_shingles", "component_id")
-    alone = signed.where("n_shingles = 0 OR doc_id IS NULL").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return found.union(alone).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+    grouped = saved(classes.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn(
+        "component", F.coalesce("component", "id")), "grouped")
+    kept = grouped.groupBy("component").agg(F.min("first").alias("kept"))
+    found = compared.select("doc_id", "content", "row", *checksum).join(grouped.join(kept, "component"), checksum).select(
+        "doc_id", "content", "n_shingles", F.col("kept.doc_id").alias("component_id"), (F.col("row") == F.col("kept.row")).alias("kept"))
+    alone = signed.where("n_shingles = 0 OR doc_id IS NULL").select(
+        "doc_id", "content", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(True).alias("kept"))
+    return found.union(alone)
+
+
+def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+    """(doc_id, n_shingles, component_id, kept) for every row of ``docs``.
+
+    ``component_id`` is the smallest doc_id of the row's group and ``kept`` marks
+    one row that has it. A text without words is its own group. A row without
+    an id belongs to no group (null) and is kept. Rows that repeat an id are
+    compared each by its own text.
+    """
+    return _grouped_rows(docs).drop("content")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,6 +193,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group: the one with the smallest id."""
-    dropped = saved(near_duplicate_groups(docs).where("NOT kept").select("doc_id").distinct(), "dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each group: one with the smallest id."""
+    key = ["doc_id", " content"]
+    rows = saved(_grouped_rows(docs).where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("doc_id", F.col("content").alias(" content")).agg(
+        F.max("kept").alias("kept"), F.count("*").alias("n")).where("NOT kept OR n > 1"), "dropped")
+    keyed = docs.withColumn(" content", _content(docs))
+    rest = keyed.join(rows, key, "left_anti").select(docs.columns)
+    repeated = rows.where("kept")  # the same id and text more than once
+    if repeated.isEmpty():
+        return rest
+    return rest.union(keyed.join(repeated, key, "left_semi").dropDuplicates(key).select(docs.columns))

@@ -40,8 +40,15 @@ def test_odd_rows(spark):
     rows = [(5, "a b c d e f", 1), (5, "a b c d e f", 1), (None, "a b c d e f", 2), (6, "A B c d e f", 3), (7, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id int")
     assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in near_duplicate_groups(docs).collect()) == [
-        (0, 0, True), (5, 5, True), (5, 5, True), (6, 5, False), (7, 7, True)]
+        (0, 0, True), (5, 5, False), (5, 5, True), (6, 5, False), (7, 7, True)]
     kept = without_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 5, 5, 7]
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 5, 7]
     assert near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_an_id_with_two_texts(spark):
+    rows = [(1, "a b c d e f"), (2, "A b c d e f"), (2, "own words of another text"), (3, "own words of another text"), (4, "g h i j k l"), (4, "G h i j k l")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = sorted((r.doc_id, r.text.lower()) for r in without_near_duplicates(docs).collect())
+    assert kept == [(1, "a b c d e f"), (2, "own words of another text"), (4, "g h i j k l")]
