@@ -92,5 +92,7 @@ def judged(pages: DataFrame, rules: DataFrame, unwanted: DataFrame) -> DataFrame
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page may be used, by ``RULES`` and ``UNWANTED``."""
-    return judged(spark.read.parquet(f"{data_dir.rstrip('/')}/pages.parquet"), spark.createDataFrame(RULES, "address string, verdict string"),
-                  spark.createDataFrame([(a,) for a in UNWANTED], "address string"))
+    rules = F.array(*[F.struct(F.lit(a).alias("address"), F.lit(v).alias("verdict")) for a, v in RULES])
+    unwanted = F.explode(F.array(*map(F.lit, UNWANTED))).alias("address")
+    one = spark.range(1)
+    return judged(spark.read.parquet(f"{data_dir.rstrip('/')}/pages.parquet"), one.select(F.inline(rules)), one.select(unwanted))
