@@ -1,10 +1,10 @@
 """Raw loan files as headed CSV, every field read as text.
 
-Quoted fields may hold commas, doubled quotes and line breaks, so files are
-read in multi-line mode. A multi-line CSV file cannot be split between tasks,
-so the parallelism of a scan is the number of files; the raw book comes as
-one or more files per quarter, which keeps each task to a file's rows. The
-staging scan returns empty fields as the empty string, never NULL.
+Quoted fields may hold commas, doubled quotes and line breaks. Spark's own reader
+takes such a file as one task. That suits files of up to one split
+(``spark.sql.files.maxPartitionBytes``); larger ones are read by many tasks, see
+``loanbook.sources.csv_blocks``. The rows are the same. The staging scan returns
+empty fields as the empty string, never NULL.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.schema import RAW_COLUMNS, RAW_SCHEMA
+from loanbook.sources.csv_blocks import SPLIT_BYTES, csv_records
 from loanbook.sources.store import _fs_and_path
 
 CSV_OPTIONS = {
@@ -47,22 +48,27 @@ def read_raw_csv(spark: SparkSession, path: str, columns: Sequence[str] = tuple(
     and further columns are ignored. Files with equal headers are read together. A
     missing column fails the job, but for source_file: it is then the file's name.
     """
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path").collect()
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for row in sorted(found):
-        groups.setdefault(_header(spark, row["path"]), []).append(row["path"])
-    parts = []
-    for names, files in groups.items():
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", "length").collect()
+    if not found:
+        raise ValueError(f"no files under {path}")
+    split_bytes = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(SPLIT_BYTES))
+    groups: dict[tuple[tuple[str, ...], bool], list[str]] = {}
+    for name, length in sorted(map(tuple, found)):
+        groups.setdefault((_header(spark, name), length > split_bytes), []).append(name)
+    parts = [spark.createDataFrame([], ", ".join(f"`{c}` string" for c in columns))]
+    for (names, is_large), files in groups.items():
         missing = sorted(set(columns) - set(names) - {"source_file"})
         if missing:
             raise ValueError(f"{files[0]} lacks {', '.join(missing)}")
         places = [f"_{i}" for i in range(len(names))]  # header names may clash or repeat
-        rows = spark.read.schema(", ".join(f"{p} string" for p in places)).options(**CSV_OPTIONS).csv(files)
+        schema = ", ".join(f"{p} string" for p in places)
+        if is_large:
+            rows = csv_records(spark, files).select(F.col("path").alias("file"), F.from_csv("record", schema, CSV_OPTIONS).alias("row")).select("file", "row.*")
+        else:
+            rows = spark.read.schema(schema).options(**CSV_OPTIONS).csv(files).withColumn("file", F.col("_metadata.file_path"))
         own = {c: F.coalesce(F.col(places[names.index(c)]), F.lit("")) if c in names
-               else F.element_at(F.split(F.input_file_name(), "/"), -1) for c in columns}
+               else F.element_at(F.split("file", "/"), -1) for c in columns}
         parts.append(rows.select(*[value.alias(c) for c, value in own.items()]))
-    if not parts:
-        raise ValueError(f"no files under {path}")
     return reduce(DataFrame.union, parts)
 
 
