@@ -26,8 +26,3 @@ def pct(numerator: Column, denominator: Column, decimals: int | None = 1) -> Col
 def share(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator in doubles, NULL on a zero denominator."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
-
-
-def fixed3(c: Column) -> Column:
-    """Text with exactly three decimals, NULL kept as NULL."""
-    return F.when(c.isNotNull(), F.format_string("%.3f", c))

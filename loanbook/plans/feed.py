@@ -3,8 +3,8 @@ incremental load of loans that closed after the raw file was cut.
 
 Stored results live under the shared folder the session names in
 ``spark.checkpoint.dir``, one folder per data folder (see
-``loanbook.session.dataset_dir``), as numbered versions (see
-``loanbook.sources.store``).
+``loanbook.session.dataset_dir``), in buckets by loan (see
+``loanbook.sources.buckets``).
 """
 
 from __future__ import annotations
@@ -16,19 +16,16 @@ from loanbook.operators import clean as C
 from loanbook.operators import feed as FD
 from loanbook.operators import outcomes as O
 from loanbook.operators.quality import load_summary
-from loanbook.schema import STATUS_FEED_SCHEMA
 from loanbook.session import dataset_dir
-from loanbook.sources import store
+from loanbook.sources import buckets, store
 from loanbook.sources import tables as T
-from loanbook.sources.book_store import committed_book, discard, publish, stage_book
+from loanbook.sources.book_store import committed_book, discard, publish, same_rows, stage_book
 
 
 def merge_latest_status(spark: SparkSession, updates: DataFrame, table_root: str) -> DataFrame:
-    """Upserts feed rows into the stored latest-status table and returns the
-    new version. Merging the same rows again writes an identical version."""
-    current = store.read_latest(spark, table_root, STATUS_FEED_SCHEMA)
-    version = store.commit_next(spark, FD.upsert_latest(current, updates), table_root)
-    return store.read_version(spark, table_root, version, STATUS_FEED_SCHEMA)
+    """Upserts feed rows into the stored latest-status table and returns it. Only
+    buckets with a changed loan are written; merging the same rows again writes nothing."""
+    return buckets.upsert(updates.select(FD.FEED_COLUMNS), table_root, "loan_id", FD.upsert_latest)
 
 
 def latest_loan_status(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
@@ -87,11 +84,9 @@ def incremental_book_load(spark: SparkSession, data_dir: str, book_root: str | N
     raw = T.loan_file(spark, data_dir).filter(P.starts_with_digit("id"))
     new_borrowers = raw.select(*C.borrower_columns()).join(new_loans.select("borrower_id"), "borrower_id", "left_semi")
     current = committed_book(spark, book_root)
-    stored = (T.loans(spark, current), T.borrowers(spark, current)) if current else (None, None)
-    path = stage_book(FD.upsert_rows(stored[0], new_loans, "loan_id"), FD.upsert_rows(stored[1], new_borrowers, "borrower_id"), book_root)
-    loans, borrowers = T.loans(spark, path), T.borrowers(spark, path)
-    if current and loans.exceptAll(stored[0]).isEmpty() and borrowers.exceptAll(stored[1]).isEmpty():
+    path = stage_book({"loans": new_loans, "borrowers": new_borrowers}, book_root, FD.upsert_rows)
+    if current and same_rows(spark, current, path):
         discard(spark, path)
     else:
-        publish(spark, path, load_summary(loans, borrowers))
+        publish(spark, path, load_summary(T.loans(spark, path), T.borrowers(spark, path)))
     return new_loans

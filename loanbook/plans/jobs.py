@@ -38,7 +38,7 @@ def load_loan_book(spark: SparkSession, data_dir: str, book_root: str | None = N
     """
     book_root = book_root or dataset_dir(spark, data_dir, "book")
     raw = T.loan_file(spark, data_dir)
-    path = stage_book(C.clean_loans(raw), C.clean_borrowers(raw), book_root)
+    path = stage_book({"loans": C.clean_loans(raw), "borrowers": C.clean_borrowers(raw)}, book_root)
     loans, borrowers = T.loans(spark, path), T.borrowers(spark, path)
     report = intermediate(Q.check_constraints(loans, borrowers), "constraints")
     violations = report.agg(F.sum("n_violations")).first()[0]

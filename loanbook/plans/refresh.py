@@ -18,9 +18,9 @@ from loanbook.plans.risk import read_book
 from loanbook.schema import BORROWER_COLUMNS, LOAN_COLUMNS
 from loanbook.session import dataset_dir
 from loanbook.sources import tables as T
-from loanbook.sources.book_store import committed_book, discard, publish, stage_book
+from loanbook.sources.book_store import committed_book, discard, publish, same_rows, stage_book
 from loanbook.sources.csv import read_raw_csv
-from loanbook.sources.store import intermediate, table_exists
+from loanbook.sources.store import intermediate
 
 #: Raw columns that cleaning reads.
 NEEDED_RAW_COLUMNS = ["id", "loan_amnt", "grade", "sub_grade", "int_rate", "purpose", "term", "issue_d", "loan_status", "annual_inc",
@@ -42,38 +42,27 @@ def consistent_rows(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
 def store_book(spark: SparkSession, cleaned: DataFrame, book_root: str) -> str:
     """Publishes cleaned rows (loan and borrower columns) as the new book; returns its folder.
 
-    Quarantined rows are in ``quarantine.parquet`` there. If nothing has changed since
+    Quarantined rows are its table ``quarantine``. If nothing has changed since
     the last version, that one stays and its folder is returned.
     """
     cleaned = intermediate(cleaned, "cleaned")
     single, quarantined = consistent_rows(cleaned, "loan_id")
     single = intermediate(single, "single")
     current = committed_book(spark, book_root)
-    path = stage_book(single.select(LOAN_COLUMNS), single.select(BORROWER_COLUMNS), book_root)
-    quarantined.write.parquet(f"{path}/quarantine.parquet")
+    path = stage_book({"loans": single.select(LOAN_COLUMNS), "borrowers": single.select(BORROWER_COLUMNS),
+                       "quarantine": quarantined.select(cleaned.columns)}, book_root)
     loans, borrowers = T.loans(spark, path), T.borrowers(spark, path)
     broken = [r["constraint_name"] for r in check_constraints(loans, borrowers).where("n_violations > 0").collect()]
     if broken:
         discard(spark, path)
         raise ValueError(f"book not published, violated: {', '.join(broken)}")
-    if current and _same_tables(spark, current, path):
+    if current and same_rows(spark, current, path):
         discard(spark, path)
         return current
     publish(spark, path, load_summary(loans, borrowers))
     return path
 
 
-def _same_tables(spark: SparkSession, one: str, other: str) -> bool:
-    """Whether both versions hold the same rows. A book that another job stored may lack a quarantine."""
-    if not table_exists(spark, T.table_path(one, "quarantine")):
-        return False
-    for name in ("loans", "borrowers", "quarantine"):
-        a, b = (T.read_table(spark, folder, name) for folder in (one, other))
-        if not (a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()):
-            return False
-    return True
-
-
 def load_book_from_csv(spark: SparkSession, csv_dir: str, book_root: str) -> DataFrame:
     """Loads all headed raw CSV files under ``csv_dir`` into the book and returns it,
     one row per loan. Column order may differ between files."""

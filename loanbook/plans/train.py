@@ -18,8 +18,7 @@ from loanbook.operators import models as MD
 from loanbook.plans.risk import read_book
 from loanbook.session import dataset_dir
 from loanbook.sources.sinks import write_csv_extract
-from loanbook.sources.store import table_state
-from loanbook.sources.tables import table_path
+from loanbook.sources.tables import table_state
 
 BOOSTING_ROUNDS = 100
 _CACHE: dict[tuple, object] = {}
@@ -27,7 +26,7 @@ _CACHE: dict[tuple, object] = {}
 
 def kept(spark: SparkSession, data_dir: str, name: tuple, make: Callable[[], Any]) -> Any:
     """What ``make`` gave for the present files of the book; changed tables are worked on anew."""
-    state = tuple(table_state(spark, table_path(data_dir, t)) for t in ("loans", "borrowers"))
+    state = tuple(table_state(spark, data_dir, t) for t in ("loans", "borrowers"))
     key = (spark.sparkContext.applicationId, data_dir, *name)
     if key not in _CACHE or _CACHE[key][0] != state:
         _CACHE[key] = (state, make())

@@ -21,7 +21,3 @@ def write_csv_extract(df: DataFrame, path: str) -> int:
     finally:
         small.unpersist()
     return n
-
-
-def read_csv_extract(spark, path: str) -> DataFrame:
-    return spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)

@@ -1,11 +1,9 @@
-"""Stored tables that jobs replace or upsert, kept as numbered versions.
+"""Numbered versions and intermediate tables on storage that all executors share.
 
-A stored table is a folder of complete Parquet versions,
-``<root>/v=00000000000000000007`` and so on. A job writes a whole new version
-and readers take the highest version whose write finished (Spark leaves a
-``_SUCCESS`` marker after the job commit). A failed write therefore never
-shows up half done, and writing the same version number again replaces it,
-which makes a replayed streaming batch idempotent.
+Versions are folders, ``<root>/v=00000000000000000007`` and so on. Readers take the
+highest one whose write finished (Spark leaves a ``_SUCCESS`` marker after the job
+commit). A failed write therefore never shows up half done, and writing the same
+version number again replaces it, which makes a replayed streaming batch idempotent.
 
 Listing goes through the Hadoop file system of the path, so the same code
 works on a local folder and on the cluster's shared storage.
@@ -17,7 +15,6 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from loanbook.session import shared_dir
 
@@ -35,8 +32,8 @@ def intermediate(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def table_state(spark: SparkSession, path: str) -> tuple:
-    """Names, sizes and times of a table's files; it changes when the table does."""
+def folder_state(spark: SparkSession, path: str) -> tuple:
+    """Names, sizes and times of the files in a folder, or of a single file."""
     fs, hpath = _fs_and_path(spark, path)
     return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(hpath)))
 
@@ -46,6 +43,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Deletes a folder. Only for what the same run has written."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def committed_parts(spark: SparkSession, root: str, name: str = "v") -> dict[int, str]:
     """Numbered sub-folders ``<name>=<n>`` of ``root`` whose write finished, by number."""
     pattern = re.compile(rf"^{re.escape(name)}=(\d+)$")
@@ -73,35 +76,3 @@ def latest_version(spark: SparkSession, root: str, below: int | None = None) ->
     """Highest committed version, or the highest below ``below`` when given."""
     vs = [v for v in versions(spark, root) if below is None or v < below]
     return vs[-1] if vs else None
-
-
-def read_version(spark: SparkSession, root: str, version: int | None,
-                 schema: StructType | None = None) -> DataFrame | None:
-    if version is None:
-        return None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(version_path(root, version))
-
-
-def read_latest(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame | None:
-    return read_version(spark, root, latest_version(spark, root), schema)
-
-
-def write_version(df: DataFrame, root: str, version: int) -> str:
-    """Writes ``df`` as version ``version``, replacing an unfinished or
-    replayed write of the same number."""
-    path = version_path(root, version)
-    df.write.mode("overwrite").parquet(path)
-    return path
-
-
-def commit_next(spark: SparkSession, df: DataFrame, root: str) -> int:
-    """Writes ``df`` as the next version and returns its number.
-
-    ``df`` may read the current version: the new one goes to its own folder,
-    so nothing is overwritten while it is read.
-    """
-    current = latest_version(spark, root)
-    version = 0 if current is None else current + 1
-    write_version(df, root, version)
-    return version

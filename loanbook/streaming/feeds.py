@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanbook.operators import clean as C
 from loanbook.operators import feed as FD
 from loanbook.schema import LOAN_COLUMNS, LOANS_SCHEMA, STATUS_FEED_SCHEMA
-from loanbook.sources import store
+from loanbook.sources import buckets, store
 from loanbook.sources.csv import stream_raw_csv
 
 
@@ -42,13 +42,10 @@ def _run(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint_
 
 def run_upsert_stream(stream: DataFrame, table_root: str, checkpoint_dir: str,
                       merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
-    """Merges each batch into the stored table as version ``<batch id>``."""
-    spark = stream.sparkSession
-
+    """Merges each batch into the stored table as version ``<batch id>``. Only buckets
+    with a changed loan are written."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        previous = store.latest_version(spark, table_root, below=batch_id)
-        current = store.read_version(spark, table_root, previous, STATUS_FEED_SCHEMA)
-        store.write_version(merge(current, batch), table_root, batch_id)
+        buckets.upsert(batch.select(FD.FEED_COLUMNS), table_root, "loan_id", merge, batch_id)
 
     _run(stream, apply, checkpoint_dir)
 
@@ -59,7 +56,7 @@ def stream_latest_status(spark: SparkSession, source_dir: str, table_root: str,
     returns the stored table after everything available was applied."""
     run_upsert_stream(read_feed_stream(spark, source_dir, max_files_per_trigger), table_root,
                       checkpoint_dir, FD.upsert_latest)
-    return store.read_latest(spark, table_root, STATUS_FEED_SCHEMA)
+    return buckets.read_latest(spark, table_root, STATUS_FEED_SCHEMA)
 
 
 def stream_monthly_status_counts(spark: SparkSession, source_dir: str, table_root: str, checkpoint_dir: str,
@@ -72,7 +69,7 @@ def stream_monthly_status_counts(spark: SparkSession, source_dir: str, table_roo
     """
     run_upsert_stream(read_feed_stream(spark, source_dir, max_files_per_trigger), table_root,
                       checkpoint_dir, FD.upsert_monthly)
-    return FD.monthly_status_counts(store.read_latest(spark, table_root, STATUS_FEED_SCHEMA))
+    return FD.monthly_status_counts(buckets.read_latest(spark, table_root, STATUS_FEED_SCHEMA))
 
 
 def read_stream_loans(spark: SparkSession, table_root: str) -> DataFrame:

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from loanbook.operators import feed as FD
 from loanbook.plans import feed
-from loanbook.sources import store
+from loanbook.schema import STATUS_FEED_SCHEMA
+from loanbook.sources import buckets, store
+from loanbook.sources import tables as T
 from loanbook.sources.book_store import committed_book
 from oracle import assert_matches, duck
 
@@ -31,7 +33,6 @@ def test_feed_query_matches_sql(spark, data_root, name, scale, scratch_dir):
 
 def test_merge_rerun_and_late_rows(spark, scratch_dir):
     root = f"{scratch_dir}/latest"
-    schema = "loan_id long, as_of date, loan_status string, total_pymnt double, recoveries double, received_at timestamp"
     early = spark.createDataFrame(
         [(1, "2019-02-01", "Current", 10.0, 0.0, "2019-03-02 00:00:00"),
          (1, "2019-02-01", "Current", 10.0, 0.0, "2019-03-02 00:00:00"),  # repeated delivery
@@ -52,8 +53,8 @@ def test_merge_rerun_and_late_rows(spark, scratch_dir):
     rows = {r["loan_id"]: r for r in feed.merge_latest_status(spark, late, root).collect()}
     assert rows[1]["loan_status"] == "Fully Paid" and rows[2]["loan_status"] == "Charged Off"
     assert rows[2]["total_pymnt"] is None
-    assert store.versions(spark, root) == [0, 1, 2]
-    assert spark.read.schema(schema).parquet(store.version_path(root, 2)).count() == 2
+    assert store.versions(spark, f"{root}/manifest") == [0, 1]  # the rerun has written nothing
+    assert sorted(buckets.read_latest(spark, root, STATUS_FEED_SCHEMA).collect()) == sorted(rows.values())
 
 
 def test_transition_counts_ignore_arrival_order(spark, data_root):
@@ -67,7 +68,7 @@ def test_transition_counts_ignore_arrival_order(spark, data_root):
 def test_incremental_load_stores_one_row_per_loan(spark, data_root, scratch_dir):
     data_dir, root = f"{data_root}/sf0.01", f"{scratch_dir}/book"
     new_rows = feed.incremental_book_load(spark, data_dir, root)
-    stored = spark.read.parquet(f"{committed_book(spark, root)}/loans.parquet")
+    stored = T.loans(spark, committed_book(spark, root))
     ids = new_rows.select("loan_id").distinct().count()
     assert new_rows.count() > ids == stored.count() == stored.select("loan_id").distinct().count()
     assert {r["status"] for r in new_rows.select("status").distinct().collect()} <= {"paid", "default"}
