@@ -3,19 +3,22 @@
 Two kinds of decile are offered because they answer different questions:
 equal-count tiles (rows split evenly, equal ratios may straddle tiles) and
 quantile-edge deciles (equal ratios stay together, tiles may differ in
-size). Exact order statistics come from distributed ranks
-(``ordering.running_totals``); the approximate variant uses Spark's
-mergeable ``percentile_approx`` sketch and never ranks rows at all.
+size). Exact edges are looked up by distributed selection (``ordering``), so
+no row is ranked; the approximate variant uses Spark's mergeable
+``percentile_approx`` sketch alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions.rates import n_defaults, pct, share
 from loanbook.operators.book import completed
-from loanbook.operators.ordering import running_totals, tile_of_rank, values_at_ranks
+from loanbook.operators.ordering import keys_at_ranks, values_at_ranks
+from loanbook.sources.store import intermediate
 
 HISTOGRAM_BINS = 40
 FICO_LOW, FICO_HIGH, FICO_STEP = 660, 840, 20
@@ -27,35 +30,49 @@ def loan_to_income(book: DataFrame) -> DataFrame:
             .withColumn("ratio", F.col("amount") / F.col("annual_income")))
 
 
+def _narrow(rows: DataFrame) -> DataFrame:
+    """What deciles need of the book, written once: selection looks at it several times."""
+    return intermediate(loan_to_income(rows).select("ratio", F.coalesce("loan_id", F.lit(0)).alias("loan_id"), "status"), "ratios")
+
+
 def lti_ntile_deciles(book: DataFrame, tiles: int = 10) -> DataFrame:
-    """Equal-count tiles of loan-to-income over completed loans.
+    """Equal-count tiles of loan-to-income over completed loans, ordered by ratio, then loan id.
 
-    Rows are ranked by (ratio, loan_id) with distributed ranks, so equal
-    ratios are split across tiles by loan id, and the tile follows from the
-    rank and the row count without any global sort.
+    Only the first row of each tile is looked up, and no row is ranked. What lies
+    between two of these is counted whole. Rows that equal one in ratio and loan id
+    may belong to both tiles, and are divided by their number.
     """
-    rows = loan_to_income(completed(book)).select("loan_id", "ratio", "status")
-    ranked = running_totals(rows, ["ratio", F.coalesce("loan_id", F.lit(0))])
-    n = rows.agg(F.count(F.lit(1)).alias("_rows"))
-    tiled = ranked.crossJoin(F.broadcast(n)).withColumn(
-        "lti_decile", tile_of_rank(F.col("rank"), F.col("_rows"), tiles))
-    return (tiled.groupBy("lti_decile")
-            .agg(F.round(F.min("ratio"), 3).alias("lti_from"), F.round(F.max("ratio"), 3).alias("lti_to"),
-                 F.count(F.lit(1)).alias("n_loans"), n_defaults().alias("_d"))
-            .select("lti_decile", "lti_from", "lti_to", "n_loans",
-                    pct(F.col("_d"), F.col("n_loans")).alias("default_rate_pct"))
+    rows = _narrow(completed(book))
+    n = rows.count()
+    edges = [t * (n // tiles) + min(t, n % tiles) for t in range(tiles + 1)]
+    spans = [(t, low, high) for t, (low, high) in enumerate(zip(edges, edges[1:]), 1) if low < high]
+    firsts = keys_at_ranks(rows, "ratio", "loan_id", [low for _, low, _ in spans[1:]], n).values()
+    ratio, loan = F.col("ratio"), F.col("loan_id")
+    part = F.lit(0)
+    for r, i in firsts:
+        part += F.when((ratio > r) | ((ratio == r) & (loan > i)), 2).when((ratio == r) & (loan == i), 1).otherwise(0)
+    counts = rows.groupBy(part.alias("part"), "status").agg(F.count("*").alias("n"), F.min("ratio").alias("least"), F.max("ratio").alias("most"))
+    upto = F.sum("n").over(Window.orderBy("part", "status").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    spans = book.sparkSession.createDataFrame(spans, "lti_decile int, low long, high long")
+    placed = counts.withColumn("upto", upto).join(F.broadcast(spans), (F.col("upto") > F.col("low")) & (F.col("upto") - F.col("n") < F.col("high")))
+    placed = placed.withColumn("n", F.least("upto", "high") - F.greatest(F.col("upto") - F.col("n"), "low"))
+    return (placed.groupBy("lti_decile")
+            .agg(F.round(F.min("least"), 3).alias("lti_from"), F.round(F.max("most"), 3).alias("lti_to"), F.sum("n").alias("n_loans"),
+                 F.sum(F.when(F.col("status") == "default", F.col("n")).otherwise(0)).alias("defaults"))
+            .select("lti_decile", "lti_from", "lti_to", "n_loans", pct(F.col("defaults"), F.col("n_loans")).alias("default_rate_pct"))
             .orderBy("lti_decile"))
 
 
 def exact_quantiles(values: DataFrame, column: str, probs: list[float]) -> list[float | None]:
-    """Linearly interpolated quantiles at position p * (rows - 1)."""
+    """Linearly interpolated quantiles at position p * (rows - 1). Positions are worked out
+    in whole numbers, as 0.7 * 90 is a hair below 63 in doubles."""
     n = values.filter(F.col(column).isNotNull()).count()
     if n == 0:
         return [None] * len(probs)
-    places = [divmod(p * (n - 1), 1) for p in probs]
-    ranks = sorted({min(int(low) + up, n - 1) for low, _ in places for up in (0, 1)})
+    places = [divmod(Fraction(str(p)) * (n - 1), 1) for p in probs]
+    ranks = sorted({min(low + up, n - 1) for low, _ in places for up in (0, 1)})
     at = values_at_ranks(values, column, ranks, n)
-    pairs = [(at[int(low)], at[min(int(low) + 1, n - 1)], part) for low, part in places]
+    pairs = [(at[low], at[min(low + 1, n - 1)], float(part)) for low, part in places]
     return [a if part == 0 or a == b else a + (b - a) * part for a, b, part in pairs]
 
 
@@ -73,7 +90,7 @@ def lti_quantile_deciles(book: DataFrame) -> DataFrame:
     Raises ``ValueError`` when two decile edges coincide, as equal edges
     would leave an empty, ill-defined bin.
     """
-    rows = loan_to_income(book).select("loan_id", "ratio", "status")
+    rows = _narrow(book)
     probs = [i / 10 for i in range(11)]
     edges = exact_quantiles(rows, "ratio", probs)
     if edges[0] is not None and len(set(edges)) < len(edges):

@@ -12,14 +12,16 @@ time anything is ordered.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.operators.book import completed
 from loanbook.operators.metrics import subgrade_ordinal
-from loanbook.operators.ordering import running_totals
+from loanbook.operators.ordering import running_totals, values_at_ranks
 from loanbook.operators.segments import income_band
+from loanbook.sources.store import intermediate
 
 NUMERIC_FEATURES = ["amount", "int_rate", "term", "emp_length", "dti", "fico", "loan_to_income", "log_income"]
 CATEGORICAL = ["grade", "purpose", "home_ownership"]
@@ -111,11 +113,13 @@ def apply_matrix(base: DataFrame, levels: dict[str, list[str]], medians: dict[st
                  borrower_only: bool = False) -> DataFrame:
     """``features`` holds the values of ``feature_names`` in that order: numbers with
     gaps filled by the medians, then 0/1 dummies. A NULL or unseen category is all
-    zeros. As one array, levels that differ in case only don't clash as column names."""
+    zeros. As one array, levels that differ in case only don't clash as column names.
+    ``is_test`` is kept if there."""
     dropped = LENDER_SIGNALS if borrower_only else []
     numbers = [F.coalesce(F.col(c), F.lit(medians.get(c))).cast("double") for c in NUMERIC_FEATURES if c not in dropped]
     dummies = [F.when(F.col(c) == v, 1.0).otherwise(0.0) for c in CATEGORICAL if c not in dropped for v in levels[c][1:]]
-    return base.select("loan_id", "label", "lender_score", F.array(*numbers, *dummies).alias("features"))
+    kept = [c for c in ("loan_id", "label", "lender_score", "is_test") if c in base.columns]
+    return base.select(*kept, F.array(*numbers, *dummies).alias("features"))
 
 
 def feature_matrix(book: DataFrame, borrower_only: bool = False) -> DataFrame:
@@ -154,11 +158,19 @@ def class_weights(rows: DataFrame) -> DataFrame:
             .orderBy("label"))
 
 
-def stratified_split(matrix: DataFrame, test_size: float = 0.2, seed: int = 42) -> DataFrame:
-    """Adds ``is_test``: exactly ceil(test_size * rows) test rows, shared by
-    class by largest remainder. Rows are ranked within their class by a
-    seeded hash of ``loan_id``, so the split does not depend on partitioning."""
-    counts = {r["label"]: r["n"] for r in matrix.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+def stratified_split(rows: DataFrame, test_size: float = 0.2, seed: int = 42) -> DataFrame:
+    """Adds ``is_test`` to rows with loan_id and label: exactly ceil(test_size * rows)
+    test rows, shared by class by largest remainder.
+
+    The test rows of a class are those with the smallest seeded hashes of ``loan_id``,
+    so the split doesn't depend on partitioning. Where the cut falls is looked up in
+    the hashes alone; ``rows`` are only filtered. Of rows that repeat the loan at the
+    cut, as many as needed are taken.
+    """
+    label = F.col("label")
+    place = F.xxhash64(F.lit(f"split:{seed}"), F.col("loan_id"))
+    narrow = intermediate(rows.select("label", place.alias("place")), "places")
+    counts = {r["label"]: r["n"] for r in narrow.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     total = sum(counts.values())
     n_test = math.ceil(round(test_size * total, 9))
     exact = {k: n_test * v / total for k, v in counts.items()} if total else {}
@@ -166,12 +178,21 @@ def stratified_split(matrix: DataFrame, test_size: float = 0.2, seed: int = 42)
     left = n_test - sum(quota.values())
     for k in sorted(exact, key=lambda k: (-(exact[k] - quota[k]), k))[:left]:
         quota[k] += 1
-    salt = F.xxhash64(F.lit(f"split:{seed}"), F.col("loan_id"))
-    ranked = running_totals(matrix, [salt, F.col("loan_id")], partition=["label"], rank_col="_split_rank")
-    limit = F.lit(0)
-    for k, q in quota.items():
-        limit = F.when(F.col("label") == k, F.lit(q)).otherwise(limit)
-    return ranked.withColumn("is_test", F.col("_split_rank") < limit).drop("_split_rank")
+
+    is_test, parts = F.lit(False), []
+    for k, n in quota.items():
+        if not n:
+            continue
+        own = narrow.where(label == k)
+        cut = values_at_ranks(own, "place", [n - 1], counts[k])[n - 1]
+        upto, at_cut = own.agg(F.count_if(F.col("place") <= cut), F.count_if(F.col("place") == cut)).first()
+        is_test = F.when(label == k, place <= cut).otherwise(is_test)
+        if upto > n:
+            at = (label == k) & (place == cut)
+            ranked = running_totals(rows.where(at), [F.lit(0)], rank_col="_nth")
+            parts.append(ranked.withColumn("is_test", F.col("_nth") < at_cut - (upto - n)).drop("_nth"))
+            rows = rows.where(~at)
+    return reduce(DataFrame.union, parts, rows.withColumn("is_test", is_test))
 
 
 STABILITY_FEATURES = ["grade", "purpose", "term", "home_ownership", "emp_length", "income_band"]

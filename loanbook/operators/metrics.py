@@ -32,19 +32,32 @@ def class_totals(scored: DataFrame) -> DataFrame:
 
 
 def score_steps(scored: DataFrame) -> DataFrame:
-    """One row per model and distinct score: ``pos`` and ``neg`` at that
-    score, running ``tp`` and ``fp`` over scores at least as high, and the
+    """One row per model and distinct score, with its 0-based ``rank`` from the highest:
+    ``pos`` and ``neg`` at that score, running ``tp`` and ``fp`` over scores at least as high, and the
     class totals ``P`` and ``N``."""
     per_score = (scored.select("model", _checked_score().alias("score"), "label")
                  .groupBy("model", "score")
                  .agg(F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")))
     running = running_totals(per_score, [-F.col("score")], partition=["model"],
-                             sums={"tp": "pos", "fp": "neg"}, rank_col=None)
+                             sums={"tp": "pos", "fp": "neg"})
     return running.join(F.broadcast(class_totals(scored)), "model")
 
 
-def roc_curve(scored: DataFrame) -> DataFrame:
+def _ends_of_straight_parts(per_score: DataFrame) -> DataFrame:
+    """Rows of ``score_steps`` but for those whose next lower score has the same counts of
+    both labels: such a point lies between its neighbours on a straight line. The highest
+    and the lowest score of a model stay."""
+    following = per_score.select("model", (F.col("rank") - 1).alias("rank"), F.col("pos").alias("next_pos"), F.col("neg").alias("next_neg"))
+    straight = (F.col("rank") > 0) & (F.col("pos") == F.col("next_pos")) & (F.col("neg") == F.col("next_neg"))
+    return per_score.join(following, ["model", "rank"], "left").where(~F.coalesce(straight, F.lit(False)))
+
+
+def roc_curve(scored: DataFrame, thinned: bool = False) -> DataFrame:
+    """False- and true-positive rate at every distinct score. ``thinned`` drops inner points
+    of straight stretches, which leaves the area as it is and far fewer points to plot."""
     steps = score_steps(scored)
+    if thinned:
+        steps = _ends_of_straight_parts(steps)
     points = steps.select("model", F.col("score").alias("threshold"),
                           F.try_divide(F.col("fp").cast("double"), F.col("N")).alias("fpr"),
                           F.try_divide(F.col("tp").cast("double"), F.col("P")).alias("tpr"))
@@ -75,7 +88,7 @@ def _curve_metrics(steps: DataFrame) -> DataFrame:
         F.first("P").alias("P"), F.first("N").alias("N"),
         F.sum(F.col("neg") * (F.col("tp") - F.col("pos") / 2.0)).alias("_auc_num"),
         F.sum(F.col("pos") * F.col("tp") / (F.col("tp") + F.col("fp"))).alias("_ap_num"),
-        F.max(F.col("tp") / F.col("P") - F.col("fp") / F.col("N")).alias("_ks"),
+        F.max(F.try_divide("tp", "P") - F.try_divide("fp", "N")).alias("_ks"),
         F.max_by(F.struct(F.col("score"), F.col("tp"), F.col("fp")), F.struct(sep, F.col("score"))).alias("_at"),
     ).select(
         "model",
@@ -210,6 +223,18 @@ SELECT model, threshold, fpr, tpr FROM (
 ORDER BY model, threshold DESC
 """
 
+ROC_CURVE_THINNED_SQL = _STEPS_SQL + """
+SELECT model, threshold, fpr, tpr FROM (
+  SELECT model, 'Infinity'::DOUBLE AS threshold, CASE WHEN N > 0 THEN 0.0 END AS fpr,
+         CASE WHEN P > 0 THEN 0.0 END AS tpr FROM t
+  UNION ALL
+  SELECT model, score, CASE WHEN N > 0 THEN fp / N END, CASE WHEN P > 0 THEN tp / P END
+  FROM (SELECT *, lag(score) OVER down IS NOT NULL AND pos = lead(pos) OVER down AND neg = lead(neg) OVER down AS straight
+        FROM steps WINDOW down AS (PARTITION BY model ORDER BY score DESC))
+  WHERE straight IS NOT TRUE)
+ORDER BY model, threshold DESC
+"""
+
 PR_CURVE_SQL = _STEPS_SQL + """
 SELECT model, threshold, precision, recall, base_rate FROM (
   SELECT model, score AS threshold, tp / (tp + fp) AS precision, CASE WHEN P > 0 THEN tp / P END AS recall,

@@ -13,7 +13,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark import SparkContext
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,9 @@ LOGISTIC = "Logistic regression"
 BOOSTING = "Gradient boosting"
 BENCHMARK = "LC sub-grade benchmark"
 
+HOLD_OUT_ABOVE = 10_000  # training rows
+PATIENCE, LEAST_GAIN = 10, 1e-7
+
 
 def model_name(kind: str, borrower_only: bool) -> str:
     return f"{kind} ({'borrower-only' if borrower_only else 'all features'})"
@@ -47,14 +51,18 @@ class Prepared:
                         [self.names[i] for i in kept], [self.stats[i] for i in kept], self.levels, self.medians)
 
 
-def prepare(book: DataFrame, test_size: float = 0.2, seed: int = 42) -> Prepared:
+def prepare(book: DataFrame, test_size: float = 0.2, seed: int = 42, fit_on_training: bool = False) -> Prepared:
     """Matrix of all features with ``is_test`` and ``weight``, written once and
-    used by every fit, so all models share one split."""
-    base = FX.base_columns(book)
-    levels, medians = FX.fit_levels(base), FX.exact_medians(base)
-    matrix = FX.apply_matrix(base, levels, medians)
-    weights = FX.class_weights(matrix).select("label", "weight")
-    split = intermediate(FX.stratified_split(matrix, test_size, seed).join(F.broadcast(weights), "label"), "matrix")
+    used by every fit, so all models share one split.
+
+    Medians and category levels come from all rows, or with ``fit_on_training`` from the
+    training rows alone, so that nothing of the test rows gets into a model.
+    """
+    base = FX.stratified_split(intermediate(FX.base_columns(book), "base"), test_size, seed)
+    known = base.where("NOT is_test") if fit_on_training else base
+    levels, medians = FX.fit_levels(known), FX.exact_medians(known)
+    weights = FX.class_weights(base).select("label", "weight")
+    split = intermediate(FX.apply_matrix(base, levels, medians).join(F.broadcast(weights), "label"), "matrix")
     names = FX.feature_names(levels)
     return Prepared(split, names, [(r["mean"], r["scale"]) for r in FX.scaling_stats(split, names).collect()], levels, medians)
 
@@ -82,11 +90,59 @@ def coefficients(prep: Prepared, model) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, coefficient double")
 
 
-def fit_boosting(prep: Prepared, rounds: int = 100, step: float = 0.1, depth: int = 5, seed: int = 42):
+def _boosting(rounds: int, step: float, depth: int, seed: int) -> GBTClassifier:
+    return GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight", maxIter=rounds,
+                         stepSize=step, maxDepth=depth, minInstancesPerNode=20, maxBins=255, seed=seed)
+
+
+def fit_boosting(prep: Prepared, rounds: int = 100, step: float = 0.1, depth: int = 5, seed: int = 42) -> GBTClassificationModel:
     train = _assembled(prep, prep.matrix.filter(~F.col("is_test")), scaled=False)
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight", maxIter=rounds,
-                        stepSize=step, maxDepth=depth, minInstancesPerNode=20, maxBins=255, seed=seed)
-    return gbt.fit(train)
+    return _boosting(rounds, step, depth, seed).fit(train)
+
+
+def first_flat_round(losses: list[float], patience: int = PATIENCE, least_gain: float = LEAST_GAIN) -> int:
+    """The round at which ``patience`` rounds in a row have not brought the loss more than
+    ``least_gain`` below its value before them; the last round if that never happens."""
+    for end in range(patience + 1, len(losses) + 1):
+        if min(losses[end - patience:end]) >= losses[end - patience - 1] - least_gain:
+            return end
+    return len(losses)
+
+
+def first_trees(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
+    """The model as it was after ``rounds`` rounds."""
+    java, jvm, gateway = model._java_obj, SparkContext._active_spark_context._jvm, SparkContext._active_spark_context._gateway
+    trees = gateway.new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, rounds)
+    weights = gateway.new_array(jvm.double, rounds)
+    for i in range(rounds):
+        trees[i], weights[i] = java.trees()[i], java.treeWeights()[i]
+    return GBTClassificationModel(jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+        f"{java.uid()}_{rounds}", trees, weights, java.numFeatures(), 2))
+
+
+def fit_boosting_until_flat(prep: Prepared, rounds: int = 100, step: float = 0.1, depth: int = 5, seed: int = 42,
+                            hold_out_above: int = HOLD_OUT_ABOVE) -> tuple[GBTClassificationModel, list[tuple[int, float, float | None]]]:
+    """Boosted trees up to the round where held-out training rows stop improving, and
+    (round, training loss, held-out loss) of every round kept.
+
+    With more than ``hold_out_above`` training rows, a tenth of them, with equal class
+    shares, takes no part in the fit; with fewer, all rounds are kept and there is no
+    held-out loss. Losses are class-weighted means of -ln(probability of the true label).
+    """
+    train = prep.matrix.where("NOT is_test").drop("is_test")
+    held_out = None
+    if train.count() > hold_out_above:
+        parts = FX.stratified_split(train, 0.1, seed + 1)
+        train, held_out = parts.where("NOT is_test"), _assembled(prep, parts.where("is_test"), scaled=False)
+    fitted = _assembled(prep, train, scaled=False)
+    model = _boosting(rounds, step, depth, seed).fit(fitted)
+    # Spark's loss for boosted classifiers is twice the log-loss.
+    losses = [loss / 2 for loss in model.evaluateEachIteration(fitted)]
+    if held_out is None:
+        return model, [(i, loss, None) for i, loss in enumerate(losses, 1)]
+    checked = [loss / 2 for loss in model.evaluateEachIteration(held_out)]
+    last = first_flat_round(checked)
+    return first_trees(model, last), [(i, a, b) for i, (a, b) in enumerate(zip(losses[:last], checked), 1)]
 
 
 def score_test(prep: Prepared, model, name: str, scaled: bool) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from loanbook.sources.store import intermediate
 
 _ACCURACY = 10_000
+_FEW = 10_000
 
 
 def running_totals(df: DataFrame, order: Sequence[Column | str], partition: Sequence[str] = (),
@@ -59,7 +60,9 @@ def values_at_ranks(df: DataFrame, column: str, ranks: Sequence[int], rows: int)
     """
     around = [min(1.0, max(0.0, r / max(1, rows - 1) + side * 2 / _ACCURACY)) for r in ranks for side in (-1, 1)]
     edges = df.agg(F.percentile_approx(column, around, _ACCURACY)).first()[0]
-    brackets = list(zip(ranks, edges[::2], edges[1::2]))
+    # The sketch holds doubles, which are off by a little for whole numbers beyond 53 bits.
+    off = [abs(e) >> 50 if isinstance(e, int) else 0 for e in edges]
+    brackets = list(zip(ranks, (e - o for e, o in zip(edges[::2], off[::2])), (e + o for e, o in zip(edges[1::2], off[1::2]))))
     below = df.agg(*[F.count_if(F.col(column) < low) for _, low, _ in brackets]).first()
     wanted = F.array(*[F.when(F.col(column).between(low, high), F.struct(F.lit(r).alias("at"), F.lit(n).alias("below")))
                        for (r, low, high), n in zip(brackets, below)])
@@ -70,12 +73,27 @@ def values_at_ranks(df: DataFrame, column: str, ranks: Sequence[int], rows: int)
     return {r["at"]: r["value"] for r in upto.where((place < F.col("upto")) & (place >= F.col("upto") - F.col("n"))).collect()}
 
 
-def tile_of_rank(rank: Column, rows: Column, tiles: int) -> Column:
-    """1-based tile of a 0-based rank when ``rows`` rows are cut into ``tiles``
-    consecutive tiles whose sizes differ by at most one, larger tiles first;
-    with fewer rows than tiles each row is its own tile."""
-    q = F.floor(rows / tiles)
-    m = rows - q * tiles
-    big = m * (q + 1)
-    return F.when(rank < big, F.floor(rank / (q + 1)) + 1).otherwise(
-        m + F.floor((rank - big) / F.greatest(q, F.lit(1))) + 1).cast("int")
+def keys_at_ranks(df: DataFrame, first: str, second: str, ranks: Sequence[int], rows: int) -> dict[int, tuple]:
+    """The (``first``, ``second``) of the row at each 0-based rank, in the order of both.
+
+    The rank is looked up in ``first`` alone, then in ``second`` among the rows that
+    share that value. Few such rows are looked through at once.
+    """
+    if not ranks:
+        return {}
+    values = values_at_ranks(df, first, ranks, rows)
+    shared = sorted(set(values.values()))
+    counts = df.agg(*[F.count_if(F.col(first) < v) for v in shared], *[F.count_if(F.col(first) == v) for v in shared]).first()
+    below, size = dict(zip(shared, counts)), dict(zip(shared, counts[len(shared):]))
+    found: dict[int, tuple] = {}
+    few = [v for v in shared if size[v] <= _FEW]
+    if few:
+        ties: dict[float, list] = {}
+        for value, key in df.where(F.col(first).isin(few)).select(first, second).collect():
+            ties.setdefault(value, []).append(key)
+        found = {r: (v, sorted(ties[v])[r - below[v]]) for r, v in values.items() if v in ties}
+    for value in set(shared) - set(few):
+        inside = {r - below[value]: r for r, v in values.items() if v == value}
+        keys = values_at_ranks(df.where(F.col(first) == value), second, list(inside), size[value])
+        found |= {inside[r]: (value, key) for r, key in keys.items()}
+    return found

@@ -19,6 +19,11 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.roc_curve(_scores(spark, data_dir))
 
 
+def roc_curve_thinned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ROC curve ready to plot: the same area with far fewer points."""
+    return M.roc_curve(_scores(spark, data_dir), thinned=True)
+
+
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.roc_auc(_scores(spark, data_dir))
 

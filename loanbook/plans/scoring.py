@@ -6,6 +6,7 @@ the training data's medians and category levels. Scoring reads that folder only.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 
@@ -20,6 +21,7 @@ from loanbook.operators import features as FX
 from loanbook.operators import models as MD
 from loanbook.plans import train
 from loanbook.session import dataset_dir
+from loanbook.sources import store
 from loanbook.sources import tables as T
 
 
@@ -42,13 +44,23 @@ def score_loans(spark: SparkSession, model_path: str, rows: DataFrame, threshold
             .withColumn("flagged", F.col("score") >= threshold))
 
 
+def stored_model(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the boosted model for the present state of the book's tables.
+
+    Models are registered on shared storage by that state, so any later session finds
+    the one that was fitted first. A folder counts once its last file is written; if
+    two sessions fit at once, both models stay and the first by name is used.
+    """
+    state = repr([T.table_state(spark, data_dir, name) for name in ("loans", "borrowers")])
+    registered = dataset_dir(spark, data_dir, "models", hashlib.sha1(state.encode()).hexdigest())
+    complete = [f for f in store.subfolders(spark, registered) if store.table_exists(spark, f"{f}/needs/_SUCCESS")]
+    if complete:
+        return min(complete)
+    return store_model(train.prepared(spark, data_dir), train.fitted(spark, data_dir, MD.BOOSTING, False), f"{registered}/{uuid.uuid4().hex}")
+
+
 def score_open_loans(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Scores the raw file's loans without an outcome by a model of the completed ones.
     The model is fitted and stored once for a state of the book's tables."""
-    def fit_and_store() -> str:
-        path = dataset_dir(spark, data_dir, "models", uuid.uuid4().hex)
-        return store_model(train.prepared(spark, data_dir), train.fitted(spark, data_dir, MD.BOOSTING, False), path)
-
-    path = train.kept(spark, data_dir, ("stored model",), fit_and_store)
     still_open = T.loan_file(spark, data_dir).where(P.starts_with_digit("id") & ~C.is_completed("loan_status"))
-    return score_loans(spark, path, still_open.select(*C.book_columns(F.lit(None).cast("string"))), threshold)
+    return score_loans(spark, stored_model(spark, data_dir), still_open.select(*C.book_columns(F.lit(None).cast("string"))), threshold)

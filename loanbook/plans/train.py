@@ -97,6 +97,18 @@ def fit_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     return MD.score_test(prep, model, MD.model_name(MD.BOOSTING, False), scaled=False)
 
 
+def boosting_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loss of the fitted and of the held-out training loans after every round of boosting
+    that was kept."""
+    _, losses = stopped_boosting(spark, data_dir)
+    return spark.createDataFrame(losses, "round int, train_loss double, validation_loss double")
+
+
+def stopped_boosting(spark: SparkSession, data_dir: str):
+    """The model whose rounds ended when held-out training loans stopped improving, and its losses."""
+    return kept(spark, data_dir, ("stopped boosting",), lambda: MD.fit_boosting_until_flat(prepared(spark, data_dir), BOOSTING_ROUNDS))
+
+
 def score_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     out = None
     for borrower_only in (False, True):

@@ -49,6 +49,11 @@ def remove(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    fs, hpath = _fs_and_path(spark, path)
+    return [s.getPath().toString() for s in fs.listStatus(hpath) if s.isDirectory()] if fs.exists(hpath) else []
+
+
 def committed_parts(spark: SparkSession, root: str, name: str = "v") -> dict[int, str]:
     """Numbered sub-folders ``<name>=<n>`` of ``root`` whose write finished, by number."""
     pattern = re.compile(rf"^{re.escape(name)}=(\d+)$")

@@ -49,6 +49,49 @@ def test_split_keeps_class_shares_and_ignores_partitioning(book):
     assert sum(t for _, t in split.values()) == 240 and abs(sum(defaults) - len(defaults) / 5) < 1
 
 
+def test_split_divides_copies_of_the_loan_at_the_cut(spark):
+    rows = spark.range(1000).select(F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(7).alias("loan_id"), (F.col("id") % 2).cast("int").alias("label"))
+    for size in (0.2, 0.5, 0.77):
+        split = FX.stratified_split(rows, size).groupBy("label").agg(F.count_if("is_test").alias("test"), F.count("*").alias("n")).collect()
+        assert sum(r["test"] for r in split) == math.ceil(size * 1000) and all(abs(r["test"] - size * 500) <= 1 and r["n"] == 500 for r in split)
+
+
+def test_test_rows_leave_no_trace_when_fitting_on_training_rows(spark, book):
+    prep = MD.prepare(book, fit_on_training=True)
+    tested = {r["loan_id"] for r in prep.matrix.where("is_test").select("loan_id").collect()}
+    changed = book.withColumn("dti", F.when(F.col("loan_id").isin(tested), F.lit(9999.0)).otherwise(F.col("dti"))).withColumn(
+        "purpose", F.when(F.col("loan_id").isin(tested), F.lit("new")).otherwise(F.col("purpose")))
+    again = MD.prepare(changed, fit_on_training=True)
+    assert (again.medians, again.levels) == (prep.medians, prep.levels)
+    assert MD.prepare(changed).medians != prep.medians
+
+
+def test_boosting_ends_when_held_out_rows_stop_improving(book):
+    prep = MD.prepare(book)
+    model, losses = MD.fit_boosting_until_flat(prep, rounds=40, step=0.9, hold_out_above=500)
+    held_out = [b for _, _, b in losses]
+    assert model.getNumTrees == len(losses) < 40 and [i for i, _, _ in losses] == list(range(1, len(losses) + 1))
+    assert min(held_out[-10:]) >= held_out[-11] - 1e-7 and losses[-1][1] < losses[0][1]
+    scored = MD.score_test(prep, model, "m", scaled=False)
+    assert scored.where("score BETWEEN 0 AND 1").count() == 240
+
+    whole, losses = MD.fit_boosting_until_flat(prep, rounds=5)
+    assert whole.getNumTrees == 5 and {b for _, _, b in losses} == {None}
+    train = prep.matrix.where("NOT is_test").join(
+        MD.score_test(MD.Prepared(prep.matrix.withColumn("is_test", ~F.col("is_test")), prep.names, prep.stats, {}, {}), whole, "m", False)
+        .select("loan_id", "score"), "loan_id")
+    truth = F.when(F.col("label") == 1, F.col("score")).otherwise(1 - F.col("score"))
+    by_hand = train.agg(F.sum(-F.log(truth) * F.col("weight")) / F.sum("weight")).first()[0]
+    assert losses[-1][1] == pytest.approx(by_hand)
+
+
+def test_flat_rounds_are_counted_from_the_value_before_them():
+    falling = [1 - i / 100 for i in range(30)]
+    assert MD.first_flat_round(falling) == 30
+    assert MD.first_flat_round(falling + [0.8] * 20) == 40
+    assert MD.first_flat_round([0.5] * 5) == 5
+
+
 def test_medians_weights_and_summary_match_sql(spark, data_root):
     from oracle import assert_matches, duck
     for scale in ("sf0.01", "odd"):

@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from loanbook.operators import models as MD
-from loanbook.plans import refresh, scoring
+from loanbook.plans import refresh, scoring, train
 from loanbook.schema import RAW_COLUMNS, RAW_SCHEMA
 from loanbook.sources import tables as T
 from loanbook.sources.book_store import committed_book
@@ -78,3 +78,12 @@ def test_stored_model_scores_each_row_alone(spark, scratch_dir):
     assert len(scored) == 8 and all(r["score"] == scores[r["loan_id"]] for r in scored)
     assert scores[1] > 0.5 > scores[2] and scores[3] < 0.5  # an unseen grade counts as the base level, A
     assert all(r["flagged"] == (r["score"] >= 0.5) for r in scored)
+
+
+def test_another_session_scores_without_a_fit(spark, data_root, monkeypatch):
+    folder = f"{data_root}/odd"
+    monkeypatch.setattr(train, "BOOSTING_ROUNDS", 3)
+    first = sorted(map(tuple, scoring.score_open_loans(spark, folder).collect()))
+    monkeypatch.setattr(train, "_CACHE", {})  # what a new session starts with
+    monkeypatch.setattr(train, "fitted", None)
+    assert sorted(map(tuple, scoring.score_open_loans(spark, folder).collect())) == first
