@@ -53,13 +53,40 @@ def load_loan_book(spark: SparkSession, data_dir: str, book_root: str | None = N
     return report
 
 
+#: Grouped questions by what they ask: all loans, or those of the book, which have a borrower.
+OF_LOANS = {
+    "rate_by_grade": S.rate_by_grade,
+    "rate_by_purpose": S.rate_by_purpose,
+    "cohort_cumulative_rate": S.cohort_cumulative_rate,
+    "pricing_vs_risk": S.pricing_vs_risk,
+    "term_risk_pivot": S.term_risk_pivot,
+    "extract_grade": S.extract_grade,
+    "extract_cohort": S.extract_cohort,
+}
+OF_BOOK = {
+    "rate_by_income_band": S.rate_by_income_band,
+    "top_risk_segments": S.top_risk_segments,
+    "rate_by_emp_length": S.rate_by_emp_length,
+    "top_risk_states": S.top_risk_states,
+    "extract_state": S.extract_state,
+    "extract_segment": S.extract_segment,
+}
+
+
+def grouped_answers(spark: SparkSession, data_dir: str, questions: list[str]) -> list[DataFrame]:
+    """Answers to several grouped questions from one scan of the loans and one join."""
+    cells = intermediate(S.book_cells(T.loans(spark, data_dir), T.borrowers(spark, data_dir)), "cells")
+    return [OF_LOANS[q](cells) if q in OF_LOANS else OF_BOOK[q](cells.where("in_book")) for q in questions]
+
+
+#: File name and question of each extract.
 EXTRACTS = [
-    ("default_rate_by_grade", risk.extract_grade),
-    ("default_rate_by_purpose", risk.rate_by_purpose),
-    ("default_rate_by_income_band", risk.rate_by_income_band),
-    ("default_rate_by_state", risk.extract_state),
-    ("segment_grade_home_ownership", risk.extract_segment),
-    ("default_rate_by_cohort", risk.extract_cohort),
+    ("default_rate_by_grade", "extract_grade"),
+    ("default_rate_by_purpose", "rate_by_purpose"),
+    ("default_rate_by_income_band", "rate_by_income_band"),
+    ("default_rate_by_state", "extract_state"),
+    ("segment_grade_home_ownership", "extract_segment"),
+    ("default_rate_by_cohort", "extract_cohort"),
 ]
 
 
@@ -67,7 +94,8 @@ def export_dashboard_extracts(spark: SparkSession, data_dir: str, out_dir: str |
     """Writes the six risk extracts as headed CSV, replacing earlier files,
     and returns the data rows written per extract."""
     out_dir = (out_dir or dataset_dir(spark, data_dir, "dashboard")).rstrip("/")
-    written = [(name, write_csv_extract(fn(spark, data_dir), f"{out_dir}/{name}")) for name, fn in EXTRACTS]
+    answers = grouped_answers(spark, data_dir, [question for _, question in EXTRACTS])
+    written = [(name, write_csv_extract(answer, f"{out_dir}/{name}")) for (name, _), answer in zip(EXTRACTS, answers)]
     return spark.createDataFrame(written, "extract_name string, n_rows bigint")
 
 
@@ -81,23 +109,15 @@ def long_form(answers: list[tuple[str, DataFrame]]) -> DataFrame:
     return out
 
 
-RISK_QUESTIONS = [
-    ("rate_by_grade", risk.rate_by_grade),
-    ("rate_by_purpose", risk.rate_by_purpose),
-    ("rate_by_income_band", risk.rate_by_income_band),
-    ("cohort_cumulative_rate", risk.cohort_cumulative_rate),
-    ("pricing_vs_risk", risk.pricing_vs_risk),
-    ("top_risk_segments", risk.top_risk_segments),
-    ("rate_by_emp_length", risk.rate_by_emp_length),
-    ("top_risk_states", risk.top_risk_states),
-    ("lti_ntile_deciles", explore.lti_ntile_deciles),
-    ("term_risk_pivot", risk.term_risk_pivot),
-]
+RISK_QUESTIONS = ["rate_by_grade", "rate_by_purpose", "rate_by_income_band", "cohort_cumulative_rate", "pricing_vs_risk",
+                  "top_risk_segments", "rate_by_emp_length", "top_risk_states", "term_risk_pivot"]
 
 
 def risk_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten risk questions over the stored tables, in one run."""
-    return long_form([(name, fn(spark, data_dir)) for name, fn in RISK_QUESTIONS])
+    """The ten risk questions over the stored tables, in one run. Loan-to-income tiles
+    need every loan's own ratio; the others share one table of counts."""
+    grouped = zip(RISK_QUESTIONS, grouped_answers(spark, data_dir, RISK_QUESTIONS))
+    return long_form([*grouped, ("lti_ntile_deciles", explore.lti_ntile_deciles(spark, data_dir))])
 
 
 EDA_TABLES = [

@@ -2,13 +2,17 @@
 
 import csv
 import glob
+import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from loanbook.plans import evaluate, feed, jobs, risk
+from loanbook.operators import segments
+from loanbook.plans import evaluate, explore, feed, jobs, risk
 from loanbook.schema import RAW_COLUMNS, RAW_SCHEMA
 from loanbook.session import dataset_dir
+from loanbook.sources import tables as T
 from loanbook.sources.book_store import committed_book
 from loanbook.sources.csv import read_raw_csv
 from oracle import assert_matches, duck
@@ -100,12 +104,32 @@ def test_export_writes_six_headed_files(spark, data_root, scratch_dir):
     assert [r[0] for r in lines[1:]] == [g if g is not None else "" for g in want["grade"]]
 
 
-def test_reports_cover_every_answer(spark, data_root):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_risk_report_gives_the_answers_of_each_question(spark, data_root, scale):
+    data_dir = f"{data_root}/{scale}"
+    got = {}
+    for table, row in jobs.risk_analysis_report(spark, data_dir).collect():
+        got.setdefault(table, []).append(json.loads(row))
+    for name in [*jobs.RISK_QUESTIONS, "lti_ntile_deciles"]:
+        alone = getattr(risk, name, None) or getattr(explore, name)
+        assert got.get(name, []) == [json.loads(r[0]) for r in alone(spark, data_dir).select(F.to_json(F.struct("*"))).collect()], name
+
+
+def test_cells_answer_grouped_questions_like_loans(spark, data_root):
+    """With limits that the small tables reach."""
+    data_dir = f"{data_root}/sf0.01"
+    loans, borrowers = T.loans(spark, data_dir), T.borrowers(spark, data_dir)
+    cells, book = segments.book_cells(loans, borrowers), risk.read_book(spark, data_dir)
+    for question in (segments.top_risk_segments, segments.top_risk_states, segments.extract_state, segments.extract_segment):
+        rows = question(book, min_loans=40).collect()
+        assert len(rows) >= 5 and question(cells.where("in_book"), min_loans=40).collect() == rows
+
+
+def test_exploration_report_covers_every_table(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
-    for report, answers in [(jobs.risk_analysis_report, jobs.RISK_QUESTIONS), (jobs.eda_report, jobs.EDA_TABLES)]:
-        got = {r["table"]: r["count"] for r in report(spark, data_dir).groupBy("table").count().collect()}
-        want = {name: fn(spark, data_dir).count() for name, fn in answers}
-        assert {k: v for k, v in want.items() if v} == got
+    got = {r["table"]: r["count"] for r in jobs.eda_report(spark, data_dir).groupBy("table").count().collect()}
+    want = {name: fn(spark, data_dir).count() for name, fn in jobs.EDA_TABLES}
+    assert {k: v for k, v in want.items() if v} == got
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
