@@ -10,8 +10,9 @@ and the item's answer too.
    the least number of them, that the fewest passages reach by chance. Where that
    number comes up within a passage's length, the words' order is compared. So
    no passage that counts is passed over, and few others are compared.
-3. A few common words come up in the same order anywhere. A find counts only if
-   texts of this size aren't expected to have one like it by chance.
+3. A few common words come up in the same order anywhere. So a reworded item counts
+   only with at least LEAST_WORDS of its words in order. A word-for-word copy always
+   counts. Which documents hold an item depends on nothing but their own texts.
 
 A large benchmark takes several passes over the documents, which bounds what a
 task holds.
@@ -24,7 +25,7 @@ from math import ceil, lgamma, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.llm.scratch import documents, saved
@@ -32,7 +33,7 @@ from loanbook.llm.words import NO_LETTER, Words, pieces, text_bytes
 
 ITEMS_AT_ONCE = 3200
 SPAN = 2  # words of a passage for each of the item's
-CLUMPING = 4  # how much more frequent words are in texts of their own language or topic
+LEAST_WORDS = 9
 SAME_ORDER, WITH_ANSWER = 0.6, 0.45  # share of the item's words
 
 
@@ -56,6 +57,12 @@ def common_subsequence(item: np.ndarray, text: np.ndarray) -> int:
     return len(item) - free.bit_count()
 
 
+def _is_copied(item: np.ndarray, text: np.ndarray) -> bool:
+    """Whether the item's words are in the text one after another."""
+    starts = np.flatnonzero(text[:max(0, len(text) - len(item) + 1)] == item[0])
+    return any((text[a:a + len(item)] == item).all() for a in starts.tolist())
+
+
 def _index(vocabulary: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Place of each word in the sorted vocabulary; one past the end if it isn't there."""
     at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
@@ -104,10 +111,10 @@ class _Matcher:
     def __init__(self, items: pa.Table, vocabulary: np.ndarray, counts: np.ndarray, total: int) -> None:
         self.ids, self.words = items["item_id"].to_pylist(), _words(items["text"].combine_chunks())
         self.answers = [a if len(a) else w[-5:] for a, w in zip(_words(items["answer"].combine_chunks()), self.words)]
-        self.vocabulary, self.total = vocabulary, total
+        self.vocabulary = vocabulary
         frequency = (counts + 1) / (total + 1)
         places = [_index(vocabulary, w) for w in self.words]
-        self.rarity = [-np.log(np.minimum(CLUMPING * frequency[p], 1)) for p in places]
+        self.rarity = [-np.log(frequency[p]) for p in places]
         telling = [_telling(p, frequency) for p in places]
         self.distinct = [set(w.tolist()) for w in self.words]
         self.need = np.array([n for _, n in telling])
@@ -143,13 +150,6 @@ class _Matcher:
         missing = len(distinct) - len(distinct.intersection(near.tolist()))
         return len(self.words[item]) - missing >= WITH_ANSWER * len(self.words[item])
 
-    def _by_chance(self, item: int, near: np.ndarray, whole: bool) -> bool:
-        """Whether texts of this size are expected to have as many of these words near
-        each other; if the item is there as a whole, to have just these words in a row."""
-        rarity = self.rarity[item][np.isin(self.words[item], near)]
-        ways = lgamma(len(near) + 1) - lgamma(len(rarity) + 1) - lgamma(max(0, len(near) - len(rarity)) + 1)
-        return log(self.total) + (0 if whole else ways) >= rarity.sum()
-
     def matches(self, w: Words) -> Iterator[tuple[int, int, float, float, bool]]:
         """(text, item, cosine, share in order, has the answer) for the texts that hold an item."""
         text = np.repeat(np.arange(len(w.first) - 1), np.diff(w.first))
@@ -164,31 +164,33 @@ class _Matcher:
                 near = w.hashes[max(lo, end + 1 - span):min(hi, start + span)]
                 if most == 1 or not self._may_count(item, near):
                     continue
-                share = common_subsequence(words, near) / len(words)
-                if share < WITH_ANSWER or share <= most:
-                    continue
-                found = common_subsequence(answer, near) == len(answer)
-                if (share >= SAME_ORDER or found) and not self._by_chance(item, near, share == 1):
-                    weight = self.rarity[item] ** 2
-                    best[key] = float(np.sqrt(weight[np.isin(words, near)].sum() / weight.sum())), share, found
+                if common_subsequence(words, near) < max(WITH_ANSWER, most) * len(words):
+                    continue  # nor has any passage in it
+                for at in range(max(1, len(near) - span + 1)):
+                    passage = near[at:at + span]
+                    in_order = common_subsequence(words, passage)
+                    share = in_order / len(words)
+                    if share < WITH_ANSWER or share <= most or in_order < LEAST_WORDS and not _is_copied(words, passage):
+                        continue
+                    found = common_subsequence(answer, passage) == len(answer)
+                    if share >= SAME_ORDER or found:
+                        weight, most = self.rarity[item] ** 2, share
+                        best[key] = float(np.sqrt(weight[np.isin(words, passage)].sum() / weight.sum())), share, found
         for (i, item), (cosine, share, found) in sorted(best.items()):
             yield i, item, cosine, share, found
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """(doc_id, item_id, cosine, in_order, has_answer) for each document that holds a
-    benchmark item; in_order is the share of the item's words found in order, and
-    cosine compares the item with what the passage has of it, words weighted by rarity.
+def _content() -> Column:
+    return F.xxhash64(F.col("text").cast("string")).alias("content")
 
-    ``benchmark`` has item_id, text and maybe answer; without one, an item's last
-    five words serve. Null and empty texts hold nothing and aren't looked for. Rows
-    that repeat an id are looked at each by its own text.
-    """
+
+def _finds(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``contaminated`` with ``content``, the text's hash, which tells texts with the same id apart."""
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None).cast("string")
     items = saved(benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"), answer.alias("answer"))
                   .where(F.col("text").rlike("[0-9A-Za-z]|[^\\x00-\\x7F]")), "items")
     parts = -(-items.count() // ITEMS_AT_ONCE)
-    schema = "doc_id long, item_id long, cosine double, in_order double, has_answer boolean"
+    schema = "doc_id long, content long, item_id long, cosine double, in_order double, has_answer boolean"
     found = docs.sparkSession.createDataFrame([], schema)
     for part in range(parts):
         table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
@@ -200,18 +202,30 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         def work(batches: Iterator[pa.RecordBatch], shipped=shipped) -> Iterator[pa.RecordBatch]:
             matcher = _Matcher(*shipped.value)
             for batch in batches:
-                ids = batch.column(0).to_pylist()
-                for lo, _, data, offsets in pieces(batch.column(1)):
-                    rows = [(ids[lo + i], matcher.ids[item], *x) for i, item, *x in matcher.matches(Words(data, offsets, (), NO_LETTER))]
+                ids, contents = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+                for lo, _, data, offsets in pieces(batch.column(2)):
+                    rows = [(ids[lo + i], contents[lo + i], matcher.ids[item], *x) for i, item, *x in matcher.matches(Words(data, offsets, (), NO_LETTER))]
                     if rows:
                         yield pa.record_batch([pa.array(c, k.type) for c, k in zip(zip(*rows), kinds)], schema=kinds)
 
-        kinds = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("cosine", pa.float64()),
+        kinds = pa.schema([("doc_id", pa.int64()), ("content", pa.int64()), ("item_id", pa.int64()), ("cosine", pa.float64()),
                            ("in_order", pa.float64()), ("has_answer", pa.bool_())])
-        found = found.union(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(work, schema))
+        found = found.union(docs.select(F.col("doc_id").cast("long"), _content(), F.col("text").cast("string")).mapInArrow(work, schema))
     return found
 
 
+def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """(doc_id, item_id, cosine, in_order, has_answer) for each document that holds a
+    benchmark item; in_order is the share of the item's words found in order, and
+    cosine compares the item with what the passage has of it, words weighted by rarity.
+
+    ``benchmark`` has item_id, text and maybe answer; without one, an item's last
+    five words serve. Null and empty texts hold nothing and aren't looked for. Rows
+    that repeat an id are looked at each by its own text.
+    """
+    return _finds(docs, benchmark).drop("content")
+
+
 def _benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/benchmark.parquet")
 
@@ -222,6 +236,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_benchmark(docs: DataFrame, data_dir: str) -> DataFrame:
-    """``docs`` without those that hold a benchmark item."""
-    leaks = saved(contaminated(docs, _benchmark(docs.sparkSession, data_dir)).select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without those that hold a benchmark item. Of rows that share an id, or have
+    none, each stays or goes by its own text."""
+    leaks = saved(_finds(docs, _benchmark(docs.sparkSession, data_dir)).select("doc_id", "content").distinct(), "leaks")
+    same = docs["doc_id"].cast("long").eqNullSafe(leaks["doc_id"]) & (F.xxhash64(docs["text"].cast("string")) == leaks["content"])
+    return docs.join(leaks, same, "left_anti")

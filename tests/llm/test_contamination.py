@@ -2,9 +2,10 @@
 
 import random
 
-from loanbook.llm.contamination import common_subsequence, contaminated, without_benchmark
-
 import numpy as np
+from pyspark.sql import functions as F
+
+from loanbook.llm.contamination import common_subsequence, contaminated, without_benchmark
 
 
 def test_common_subsequence():
@@ -59,13 +60,54 @@ def test_finds_short_items_inside_long_texts(spark):
     docs += [(1000 + i, " ".join(prose(1500))) for i in range(100)]
     benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)] + [(500, " ".join(words[:3]))], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in contaminated(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()}
-    assert found == {(i, i) for i in range(120)}
+    by_chance = {(i, 500) for i, t in docs if f" {' '.join(words[:3])} " in f" {t} "}  # three common words in a row are a copy too
+    assert by_chance and found == {(i, i) for i in range(120)} | by_chance
+
+
+def test_finds_are_those_of_all_passages(spark):
+    """Every passage of twice an item's length, compared word by word in plain Python."""
+    draw = random.Random(9)
+    words = ["".join(draw.choice("abcdefgh") for _ in range(4)) for _ in range(60)]
+    prose = lambda n: [words[int(60 * draw.random() ** 2)] for _ in range(n)]
+    items = [prose(n) for n in (3, 5, 9, 12, 15, 20, 30)]
+    docs = []
+    for i in range(120):
+        text, item = prose(draw.choice([5, 40, 150])), items[i % 7]
+        kept = [w if draw.random() > i % 4 * 0.2 else draw.choice(words) for w in item]
+        docs.append((i, text + kept + prose(20) if i % 3 else text))
+
+    def in_order(a, b):
+        row = [0] * (len(b) + 1)
+        for x in a:
+            above, row = row, [0]
+            for j, y in enumerate(b):
+                row.append(above[j] + 1 if x == y else max(above[j + 1], row[j]))
+        return row[-1]
+
+    expected = set()
+    for i, text in docs:
+        for k, item in enumerate(items):
+            n = len(item)
+            passages = [text[a:a + 2 * n] for a in range(max(1, len(text) - 2 * n + 1))]
+            shares = [(in_order(item, p), in_order(item[-5:], p) == len(item[-5:])) for p in passages]
+            copied = any(text[a:a + n] == item for a in range(len(text)))
+            if copied or any(m >= 9 and (m >= 0.6 * n or m >= 0.45 * n and answer) for m, answer in shares):
+                expected.add((i, k))
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in docs], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)], "item_id long, text string")
+    found = lambda rows: {(r.doc_id, r.item_id) for r in contaminated(rows, benchmark).collect()}
+    assert found(table) == expected and 30 < len(expected) < 600
+
+    others = spark.range(1000, 60_000).select("id", F.lit(" ".join(prose(40))))  # a hundred times the texts change nothing
+    assert {(i, k) for i, k in found(table.union(others)) if i < 1000} == expected
 
 
 def test_clean_documents_stay(spark, scratch_dir):
     docs, items, held = _texts()
     spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
-    table = spark.createDataFrame([(i, t, 1) for i, t in docs] + [(None, "unlike anything", 2)], "doc_id long, text string, item_id int")
+    leak, clean = docs[0][1], docs[1][1]  # rows without an id, and with the id of the other
+    odd = [(None, "unlike anything", 2), (None, leak, 3), (0, clean, 4), (1, leak, 5), (1, leak, 5), (1, None, 6)]
+    table = spark.createDataFrame([(i, t, 1) for i, t in docs] + odd, "doc_id long, text string, item_id int")
     kept = without_benchmark(table, scratch_dir)
     assert kept.columns == table.columns
-    assert {r.doc_id for r in kept.collect()} == {i for i, _ in docs if i not in held} | {None}
+    assert sorted(map(repr, kept.collect())) == sorted(repr(r) for r in table.collect() if r.text != leak and (r.doc_id not in held or r.item_id > 1))
