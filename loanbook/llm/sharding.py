@@ -1,8 +1,9 @@
 """Deals documents into shards that all hold the same mixture of sources.
 
 Rows are shuffled by a seeded hash and ranked within their source. A row's
-fractional rank says how far through its source it stands; sorted by it, the
-sources interleave in proportion, and equal cuts of that order are the shards.
+fractional rank says how far through its source it stands, from an offset of the
+source's own, so that many small sources spread as well. Sorted by it, the sources
+interleave in proportion, and equal cuts of that order are the shards.
 Their row counts differ by one at most.
 """
 
@@ -55,7 +56,7 @@ def sharded(docs: DataFrame, shards: int = SHARDS, seed: int = 1) -> DataFrame:
     total = docs.count()
     within = _ranked(rows, total, ["group"])
     spread = within.select("doc", F.struct("group", "tie").alias("tie"),
-                           ((F.col("rank") + 0.5) / F.col("group_rows")).alias("at"))
+                           ((F.col("rank") + unit_hash(seed, F.col("group"))) / F.col("group_rows")).alias("at"))
     placed = _ranked(spread, total, [])
     shard = F.expr(f"(rank * {shards}) div group_rows")
     return placed.withColumn("shard", shard.cast("int")).select(

@@ -4,6 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from loanbook.llm.mixing import unit_hash
 from loanbook.llm.sharding import sharded
 
 
@@ -23,6 +24,27 @@ def test_every_shard_has_the_mixture_and_the_size(spark):
     assert again == {(r.doc_id, r.shard, r.slot) for r in rows}
 
 
+def test_many_tiny_sources_spread_over_all_shards(spark):
+    docs = spark.range(8000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"),
+                                    F.when(F.col("id") < 1000, F.col("id").cast("string")).otherwise("large").alias("source"))
+    tiny = Counter(r.shard for r in sharded(docs, 8).where("source <> 'large'").collect())
+    assert min(tiny[k] for k in range(8)) > 80 and max(tiny.values()) < 170
+
+
+def test_shards_are_those_of_a_plain_sort(spark):
+    """The same order by Python's own sort, from the same hashes."""
+    sources = ["hot"] * 300 + [f"s{i % 40}" for i in range(90)] + [None] * 10
+    docs = spark.createDataFrame([(i, f"text {i % 50}", s) for i, s in enumerate(sources)], "doc_id long, text string, source string")
+    content = F.xxhash64("doc_id", "text", "source")
+    rows = docs.select("doc_id", "source", unit_hash(1, content).alias("at"), content.alias("content"), unit_hash(1, F.col("source")).alias("offset")).collect()
+    order = []
+    for source in set(sources):
+        own = sorted((r for r in rows if r.source == source), key=lambda r: (r["at"], r.doc_id, r.content))
+        order += [((k + r.offset) / len(own), r.source is not None, r.source or "", r.doc_id) for k, r in enumerate(own)]
+    placed = [(i, k * 8 // 400) for k, (*_, i) in enumerate(sorted(order))]
+    assert sorted((r.doc_id, r.shard) for r in sharded(docs, 8).collect()) == sorted(placed)
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "a", 9), (None, "x", None, 9), (2, "", "a", None), (2, "", "a", None), (2, "y" * 100_000, "b", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, shard int")
