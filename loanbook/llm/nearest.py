@@ -71,9 +71,11 @@ def _groups(k: int):
             cuts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
             cuts = np.append(cuts, len(part)) if batch is None else cuts
             for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-                rows = rest.slice(a, b - a)
-                ids, asks = rows["id"].to_numpy(), rows["is_query"].to_numpy()
-                vectors = np.frombuffer(b"".join(rows["vector"].to_pylist()), "<f8").reshape(len(ids), -1)
+                # A row delivered twice is in the same block, and must not fill two places.
+                once = set(zip(*(rest[c].slice(a, b - a).to_pylist() for c in ("id", "is_query", "vector"))))
+                ids, asks, packed = zip(*sorted(once))
+                ids, asks = np.array(ids), np.array(asks)
+                vectors = np.frombuffer(b"".join(packed), "<f8").reshape(len(ids), -1)
                 if asks.any() and not asks.all():
                     best = _search(ids[asks], vectors[asks], ids[~asks], vectors[~asks], k)
                     if not best:  # each query's only candidate was itself
@@ -114,7 +116,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = NEAREST) -> DataFra
     asked = packed[0].select("id", "vector", F.lit(True).alias("is_query"), own[0].cast("int").alias("q"), every[1].alias("c"))
     given = packed[1].select("id", "vector", F.lit(False).alias("is_query"), every[0].alias("q"), own[1].cast("int").alias("c"))
     parts = (asked.union(given).withColumn("part", F.xxhash64("q", "c", F.length("vector")))
-             .select("part", "id", "is_query", "vector").repartition(blocks[0] * blocks[1], "part")
+             .select("part", "id", "is_query", "vector").repartition("part")
              .sortWithinPartitions("part"))
     found = parts.mapInArrow(_groups(k), "query_id long, vec_id long, score double").distinct()
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")

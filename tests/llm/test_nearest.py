@@ -22,6 +22,8 @@ def test_neighbours_are_those_of_all_products(spark, monkeypatch):
         best = sorted((-s, i) for i, s in enumerate(row.tolist()) if i != q)[:7]
         expected += [(q, rank + 1, i, -s) for rank, (s, i) in enumerate(best)]
     assert sorted(map(tuple, found)) == expected
+    twice = vectors.union(vectors)
+    assert sorted(map(tuple, nearest(twice.where("id % 10 = 0"), twice, 7).collect())) == expected
 
 
 def test_few_and_no_candidates(spark):
