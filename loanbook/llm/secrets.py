@@ -11,6 +11,10 @@ structure holds:
 
 Base64 may be wrapped, also by line breaks written as a backslash and n. A key
 ends where its own lengths say, whatever follows it.
+
+A stretch of base64 is decoded once for each of the four places it can start at.
+Every candidate in it is then read by its lengths alone, so the time grows with
+the text also if it consists of nothing but beginnings of keys.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ import base64
 import hashlib
 import json
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -32,7 +37,9 @@ KINDS = (*BASE_KINDS, "jwt", "der", "ssh")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_JWT = re.compile(r"\beyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+#: A run of token characters that claims and a signature follow; each run is tried from its start only.
+_JWT = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]++)(?=(\.eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]*+))")
+_HEADER = re.compile(r"\beyJ[A-Za-z0-9_-]")
 #: How base64 of a sequence, of a blob that starts with the name of an SSH key type, and of an OpenSSH private key begins.
 _KEY = re.compile(r"(?:M[A-I]|AAAA[A-K][GHWXmn23]|b3BlbnNzaC1rZXktdjEA)(?=[A-Za-z0-9+/]{10})")
 _BASE64 = re.compile(r"[A-Za-z0-9+/]+")
@@ -40,6 +47,7 @@ _BREAK = re.compile(r"(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*")
 _SSH_TYPE = re.compile(rb"(ssh|ecdsa|sk)-[a-z0-9@.-]+$")
 _OPENSSH = b"openssh-key-v1\0"
 LEAST_BYTES = 24  # of an encoded key
+MOST_FIELDS = 64  # of one level of a key; real ones have up to ten
 _HEX_DER = re.compile(r"30[0-9a-fA-F]{46,}")
 
 
@@ -58,87 +66,65 @@ def is_signed_token(text: str) -> bool:
         bool(signature) or head["alg"].lower() == "none")
 
 
-def _fields(data: bytes) -> list[tuple[int, bytes]] | None:
-    """Tags and contents of consecutive ASN.1 values that fill ``data`` exactly."""
-    found, at = [], 0
-    while at < len(data):
-        if at + 2 > len(data):
+def _fields(data: bytes, lo: int, hi: int) -> list[tuple[int, int, int]] | None:
+    """Tag, start and end of consecutive ASN.1 values that fill ``data[lo:hi]`` exactly."""
+    found: list[tuple[int, int, int]] = []
+    while lo < hi:
+        if lo + 2 > hi or len(found) == MOST_FIELDS:
             return None
-        tag, size, at = data[at], data[at + 1], at + 2
+        tag, size, lo = data[lo], data[lo + 1], lo + 2
         if size >= 0x80:
             wide = size & 0x7F
-            if not 1 <= wide <= 4 or at + wide > len(data):
+            if not 1 <= wide <= 4 or lo + wide > hi:
                 return None
-            size, at = int.from_bytes(data[at:at + wide]), at + wide
-        if at + size > len(data):
+            size, lo = int.from_bytes(data[lo:lo + wide]), lo + wide
+        if lo + size > hi:
             return None
-        found.append((tag, data[at:at + size]))
-        at += size
+        found.append((tag, lo, lo + size))
+        lo += size
     return found
 
 
-def is_der_key(data: bytes) -> bool:
+def is_der_key(data: bytes, lo: int = 0, hi: int | None = None) -> bool:
     """One sequence that fills the data and starts as keys do: with a version
     number and a number, key bytes or algorithm, or with an algorithm and a bit string."""
-    outer = _fields(data)
+    outer = _fields(data, lo, len(data) if hi is None else hi)
     if not outer or len(outer) != 1 or outer[0][0] != 0x30:
         return False
-    inner = _fields(outer[0][1])
+    inner = _fields(data, *outer[0][1:])
     if not inner or len(inner) < 2:
         return False
-    (first, value), (second, _) = inner[:2]
+    (first, start, end), (second, *_) = inner[:2]
     if first == 0x02:
-        return second in (0x02, 0x04, 0x30) and (len(value) == 1 or len(inner) == 2)
-    return first == 0x30 and second == 0x03 and (_fields(value) or [(0, b"")])[0][0] == 0x06
-
-
-def _decoded(text: str, at: int, size: int) -> tuple[bytes, int] | None:
-    """The first ``size`` bytes of the base64 that starts at ``at``, and where they end in the text."""
-    chars, parts = -(-size * 4 // 3), []
-    while True:
-        line = _BASE64.match(text, at, at + chars)
-        if not line:
-            return None
-        parts.append(line[0])
-        chars, at = chars - len(line[0]), line.end()
-        if not chars:
-            break
-        gap = _BREAK.match(text, at)
-        if not gap:
-            return None
-        at = gap.end()
-    encoded = "".join(parts)
-    return base64.b64decode(encoded + "=" * (-len(encoded) % 4))[:size], at
+        return second in (0x02, 0x04, 0x30) and (end - start == 1 or len(inner) == 2)
+    return first == 0x30 and second == 0x03 and (_fields(data, start, end) or [(0, 0, 0)])[0][0] == 0x06
 
 
-def _der_size(text: str, at: int) -> int:
-    """Bytes of the ASN.1 sequence that is encoded at ``at``, by its own length; 0 if no key starts like it."""
-    head = (_decoded(text, at, 7) or (b"",))[0]
-    if len(head) < 7 or head[0] != 0x30:
+def _der_end(data: bytes, lo: int) -> int:
+    """Where the ASN.1 sequence at ``lo`` ends by its own length; 0 if no key starts like it."""
+    if len(data) < lo + 7 or data[lo] != 0x30:
         return 0
-    wide = head[1] & 0x7F if head[1] >= 0x80 else 0
-    if wide > 4 or head[1] == 0x80 or head[2 + wide] not in (0x02, 0x30):
+    wide = data[lo + 1] & 0x7F if data[lo + 1] >= 0x80 else 0
+    if wide > 4 or data[lo + 1] == 0x80 or data[lo + 2 + wide] not in (0x02, 0x30):
         return 0
-    return 2 + wide + (int.from_bytes(head[2:2 + wide]) if wide else head[1])
+    return lo + 2 + wide + (int.from_bytes(data[lo + 2:lo + 2 + wide]) if wide else data[lo + 1])
 
 
-def _ssh_size(text: str, at: int) -> int:
-    """Bytes of the SSH key that is encoded at ``at``, by the lengths of its fields; 0 if there is none."""
-    def number(start: int) -> int | None:
-        found = _decoded(text, at, start + 4)
-        return found and int.from_bytes(found[0][start:])
+def _ssh_end(data: bytes, lo: int) -> int:
+    """Where the SSH key at ``lo`` ends by the lengths of its fields; 0 if there is none."""
+    def field(start: int) -> tuple[int, int] | None:
+        end = start + 4 + int.from_bytes(data[start:start + 4])
+        return (start + 4, end) if start + 4 <= len(data) and end <= len(data) else None
 
-    def field(start: int) -> tuple[bytes, int] | None:
-        size = number(start)
-        found = None if size is None or size > len(text) else _decoded(text, at, start + 4 + size)
-        return found and (found[0][start + 4:], start + 4 + size)
+    def is_type(start: int, end: int) -> bool:
+        return end - start <= 64 and bool(_SSH_TYPE.match(data[start:end]))
 
-    if (_decoded(text, at, len(_OPENSSH)) or (b"",))[0] == _OPENSSH:
-        end = len(_OPENSSH)
+    if data.startswith(_OPENSSH, lo):
+        end = lo + len(_OPENSSH)
         for _ in range(3):  # cipher, key derivation and its options
-            end = (field(end) or (b"", 0))[1] if end else 0
-        keys = number(end) if end else None
-        if not keys or keys > len(text):
+            end = (field(end) or (0, 0))[1] if end else 0
+        keys = int.from_bytes(data[end:end + 4]) if end else 0
+        if not 0 < keys <= MOST_FIELDS:
             return 0
         end += 4
         for _ in range(keys + 1):  # public keys, and the private ones together
@@ -147,40 +133,86 @@ def _ssh_size(text: str, at: int) -> int:
                 return 0
             end = found[1]
         return end
-    kind = field(0)
-    if not kind or not _SSH_TYPE.match(kind[0]):
+    kind = field(lo)
+    if not kind or not is_type(*kind):
         return 0
-    name, end, fields = kind[0], kind[1], 0
+    name, end, fields = data[kind[0]:kind[1]], kind[1], 0
     least = 4 if name == b"ssh-dss" else 3 if name.startswith(b"sk-ecdsa") else 1 if name.startswith(b"ssh-ed") else 2
-    while (found := field(end)) and not (fields >= least and (not found[0] or _SSH_TYPE.match(found[0]))):
+    while fields < MOST_FIELDS and (found := field(end)) and not (fields >= least and (found[0] == found[1] or is_type(*found))):
         fields, end = fields + 1, found[1]
     return end if fields >= least else 0
 
 
+class _Stretch:
+    """Base64 from a place in a text on, over line breaks, as far as it goes."""
+
+    def __init__(self, text: str, at: int) -> None:
+        self.starts, self.before, lines, size = [], [], [], 0  # of each line: its place in the text and the characters before it
+        while line := _BASE64.match(text, at):
+            self.starts.append(at)
+            self.before.append(size)
+            lines.append(line[0])
+            size, self.end = size + len(line[0]), line.end()
+            gap = _BREAK.match(text, self.end)
+            if not gap:
+                break
+            at = gap.end()
+        self.encoded, self.data = "".join(lines), {}
+
+    def decoded(self, at: int) -> tuple[bytes, int]:
+        """The bytes that are encoded from some place before ``at`` on, and which of them ``at`` encodes."""
+        line = bisect_right(self.starts, at) - 1
+        char = self.before[line] + at - self.starts[line]
+        first = char % 4
+        if first not in self.data:
+            part = self.encoded[first:len(self.encoded) - ((len(self.encoded) - first) % 4 == 1)]
+            self.data[first] = base64.b64decode(part + "=" * (-len(part) % 4))
+        return self.data[first], char // 4 * 3
+
+    def place(self, at: int, size: int) -> int:
+        """Where in the text the encoding of ``size`` bytes ends that starts at ``at``."""
+        line = bisect_right(self.starts, at) - 1
+        last = self.before[line] + at - self.starts[line] - (-size * 4 // 3) - 1
+        line = bisect_right(self.before, last) - 1
+        return self.starts[line] + last - self.before[line] + 1
+
+
 def _encoded_keys(text: str) -> Iterator[tuple[str, int, int]]:
-    at = 0
+    at, stretch = 0, None
     while start := _KEY.search(text, at):
         first, at = start.start(), start.start() + 1
+        if stretch is None or first >= stretch.end:
+            stretch = _Stretch(text, first)
+        data, lo = stretch.decoded(first)
         kind = "der" if text[first] == "M" else "ssh"
-        size = _der_size(text, first) if kind == "der" else _ssh_size(text, first)
-        found = _decoded(text, first, size) if LEAST_BYTES <= size <= len(text) else None
-        if not found or kind == "der" and _fields(found[0]) is None:
+        hi = _der_end(data, lo) if kind == "der" else _ssh_end(data, lo)
+        if not lo + LEAST_BYTES <= hi <= len(data):
             continue
-        data, end = found
-        if kind == "der" and not is_der_key(data):
-            at = end if _fields(_fields(data)[0][1]) else at  # a certificate, say: what it holds is no key of its own
+        end = stretch.place(first, hi - lo)
+        if kind == "der" and not is_der_key(data, lo, hi):
+            outer = _fields(data, lo, hi)
+            at = end if outer and _fields(data, *outer[0][1:]) else at  # a certificate, say: what it holds is no key of its own
             continue
-        padding = -size % 3
+        padding = -(hi - lo) % 3
         at = end + padding if text.startswith("=" * padding, end) else end
         yield kind, first, at
 
 
+def _signed_tokens(text: str) -> Iterator[tuple[str, int, int]]:
+    at = 0
+    for run in _JWT.finditer(text):
+        header = _HEADER.search(run[1])
+        if header and run.start() + header.start() >= at and is_signed_token(run[1][header.start():] + run[2]):
+            at = run.end(2)
+            yield "jwt", run.start() + header.start(), at
+
+
 def secret_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) by start, then kind; positions are code points, end exclusive."""
     found = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in _ACCESS.finditer(text)] if "AKIA" in text else []
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
-    found += [("jwt", *m.span()) for m in _JWT.finditer(text) if is_signed_token(m[0])] if "eyJ" in text else []
+    found += _signed_tokens(text) if "eyJ" in text else []
     found += _encoded_keys(text)
     found += [("der", *m.span()) for m in _HEX_DER.finditer(text) if len(m[0]) % 2 == 0 and is_der_key(bytes.fromhex(m[0]))]
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0]), x[2]))
