@@ -2,6 +2,10 @@
 
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
+from loanbook.llm import near_duplicates
 from loanbook.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 
 
@@ -36,6 +40,37 @@ def test_groups_are_those_of_all_pairs(spark):
     assert found == groups_by_search(texts)
 
 
+@pytest.mark.parametrize("noise", [0.01, 0.03, 0.045])
+def test_groups_larger_than_a_block(spark, monkeypatch, noise):
+    """Copies that are all alike, that chain up, and that mostly fall apart."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 12)
+    draw = random.Random(8)
+    word = lambda: "".join(draw.choice("abcdefg") for _ in range(4))
+    texts = {}
+    for size in (150, 40, 11, 2):
+        words = [word() for _ in range(70)]
+        for _ in range(size):
+            texts[len(texts)] = " ".join(word() if draw.random() < noise else w for w in words)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs).collect()}
+    assert found == groups_by_search(texts)
+
+
+def test_rows_grow_with_a_group_and_not_with_its_square(spark, monkeypatch):
+    """Rows that tasks compare, for made-up groups of 3,000 and 12,000 near copies."""
+    dealt = []
+    compared = near_duplicates._compared
+    monkeypatch.setattr(near_duplicates, "_compared", lambda parts, *more: dealt.append(parts.count()) or compared(parts, *more))
+    monkeypatch.setattr(near_duplicates, "BLOCK", 100)
+    for n in (3000, 12_000):
+        dealt.clear()
+        text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(100)), lambda k: F.when(
+            k == F.pmod("id", F.lit(100)), F.concat(F.lit("x"), F.col("id"))).otherwise(F.concat(F.lit("w"), k))), " ")
+        groups = near_duplicate_groups(spark.range(n).select(F.col("id").alias("doc_id"), text.alias("text")))
+        assert groups.select("component_id").distinct().count() == 1
+        assert max(dealt[-3:]) < 4 * n, dealt
+
+
 def test_odd_rows(spark):
     rows = [(5, "a b c d e f", 1), (5, "a b c d e f", 1), (None, "a b c d e f", 2), (6, "A B c d e f", 3), (7, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id int")
