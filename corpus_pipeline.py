@@ -3,7 +3,7 @@
 Toxic documents go, one of each group of near copies stays, documents that hold
 benchmark items go, sources are mixed to their weights, and the rest is dealt
 into shards. Every stage's result is stored before the next one reads it, so a
-stage that breaks off starts from files.
+stage that breaks off starts from files. Only the last result stays on storage.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanbook.llm.contamination import without_benchmark
 from loanbook.llm.mixing import mixed
 from loanbook.llm.near_duplicates import without_near_duplicates
-from loanbook.llm.scratch import documents, saved
+from loanbook.llm.scratch import documents, drop_all_but_last, saved, saved_tables
 from loanbook.llm.sharding import sharded
 from loanbook.llm.toxicity import without_toxic
 
@@ -49,7 +49,8 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applies all stages to the documents of ``data_dir``."""
-    docs = documents(spark, data_dir)
+    docs, before = documents(spark, data_dir), saved_tables()
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, data_dir), name)
+        drop_all_but_last(spark, before)
     return docs
