@@ -11,9 +11,10 @@ plain aggregate over that per-score table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanbook.operators.feed import newest_per_key
 from loanbook.operators.ordering import running_totals
 
 MODEL_ORDER = ["logistic_all", "boosting_all", "logistic_borrower", "boosting_borrower", "lender_subgrade"]
@@ -281,13 +282,39 @@ SELECT model, tp / NULLIF(tp + fp, 0) AS precision, tp / NULLIF(tp + fn, 0) AS r
 """
 
 
+def score_band(score: Column) -> Column:
+    """Band 0 to 9 of equal width of a score from 0 to 1, which is in the last one."""
+    return sum((F.when(score >= b / 10, 1).otherwise(0) for b in range(1, 10)), F.lit(0)).cast("int")
+
+
+def model_drift_by_month(runs: DataFrame, least_share: float = 0.0001) -> DataFrame:
+    """How far each issue month's scores have moved from those of the training loans, per
+    model: shares of ten score bands, and their stability index.
+
+    Only a loan's newest score counts. Without training loans there is nothing to compare with (NULL).
+    """
+    newest = newest_per_key(runs, ["model", "loan_id"], [F.col("scored_at").desc()]).filter("score BETWEEN 0 AND 1")
+    counts = (newest.filter("in_training OR issue_month IS NOT NULL")
+              .groupBy("model", F.when(~F.col("in_training"), F.col("issue_month")).alias("issue_month"), score_band(F.col("score")).alias("band"))
+              .agg(F.count("*").alias("n")))
+    # One row a model and month, with the rows of each band side by side; the training loans have no month.
+    bands = [F.sum(F.when(F.col("band") == b, F.col("n")).otherwise(0)).alias(f"n{b}") for b in range(10)]
+    wide = counts.groupBy("model", "issue_month").agg(F.array(*bands).alias("n"), F.sum("n").alias("total"))
+    training = wide.filter("issue_month IS NULL").select("model", F.col("n").alias("trained"), F.col("total").alias("all_trained"))
+    rows = (wide.filter("issue_month IS NOT NULL").join(training, "model", "left")
+            .select("model", "issue_month", "total", "trained", "all_trained", F.posexplode("n").alias("band", "n_loans"))
+            .withColumn("share", F.col("n_loans") / F.col("total")).withColumn("training_share", F.col("trained")[F.col("band")] / F.col("all_trained")))
+    now, then = (F.when(F.col(c).isNotNull(), F.greatest(F.col(c), F.lit(least_share))) for c in ("share", "training_share"))
+    psi = F.sum((now - then) * F.log(now / then)).over(Window.partitionBy("model", "issue_month"))
+    return rows.select("model", "issue_month", "band", "n_loans", "share", "training_share", psi.alias("psi"))
+
+
 def score_calibration(scores: DataFrame, not_probabilities: tuple[str, ...] = UNTHRESHOLDED) -> DataFrame:
     """Mean score against observed default rate in ten bands of equal width per model.
     Scores outside [0, 1] form a band of their own, NULL."""
     score = F.col("score")
-    band = sum((F.when(score >= b / 10, 1).otherwise(0) for b in range(1, 10)), F.lit(0))
     return (scores.filter(~F.col("model").isin(*not_probabilities))
-            .groupBy("model", F.when((score >= 0) & (score <= 1), band).cast("int").alias("band"))
+            .groupBy("model", F.when((score >= 0) & (score <= 1), score_band(score)).alias("band"))
             .agg(F.count(F.lit(1)).alias("n_loans"), F.avg("score").alias("mean_score"),
                  F.avg((F.col("label") == 1).cast("double")).alias("default_rate"))
             .withColumn("gap", F.col("mean_score") - F.col("default_rate")))
@@ -328,3 +355,20 @@ SELECT model, CASE WHEN score BETWEEN 0 AND 1 THEN len(list_filter(range(1, 10),
        avg(score) - avg((label = 1)::INTEGER) AS gap
 FROM scores WHERE model <> 'lender_subgrade' GROUP BY 1, 2
 """
+
+MODEL_DRIFT_BY_MONTH_SQL = """
+WITH r AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY model, loan_id ORDER BY scored_at DESC) AS nth FROM score_runs)
+           WHERE nth = 1 AND score >= 0 AND score <= 1),
+b AS (SELECT *, CAST(len(list_filter(range(1, 10), lambda b: score >= b / 10)) AS INTEGER) AS band FROM r),
+m AS (SELECT model, issue_month, count(*) AS total FROM b WHERE NOT in_training AND issue_month IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT m.model, m.issue_month, CAST(x.band AS INTEGER) AS band, total,
+             (SELECT count(*) FROM b WHERE b.model = m.model AND b.issue_month = m.issue_month AND NOT in_training AND b.band = x.band) AS n_loans,
+             (SELECT count(*) FROM b WHERE b.model = m.model AND in_training AND b.band = x.band)
+             / nullif((SELECT count(*) FROM b WHERE b.model = m.model AND in_training), 0) AS training_share
+      FROM m, (SELECT unnest(range(0, 10)) AS band) x)
+SELECT model, issue_month, band, n_loans, n_loans / total AS share, training_share,
+       sum((greatest(n_loans / total, 0.0001) - CASE WHEN training_share IS NOT NULL THEN greatest(training_share, 0.0001) END)
+           * ln(greatest(n_loans / total, 0.0001) / CASE WHEN training_share IS NOT NULL THEN greatest(training_share, 0.0001) END))
+       OVER (PARTITION BY model, issue_month) AS psi
+FROM s
+"""

@@ -78,6 +78,31 @@ def recovery_rate_by_grade(feed: DataFrame, ledger: DataFrame, raw: DataFrame) -
             .withColumn("recovery_rate", F.col("recoveries") / F.col("charged_off_principal")))
 
 
+def recovery_time_curve(ledger: DataFrame, payments: DataFrame, raw: DataFrame) -> DataFrame:
+    """What comes back of charged-off principal by months since the charge-off, per grade.
+
+    A month counts only loans that were charged off at least that long before the last
+    payment month, so young charge-offs don't dilute later months. Payments before the
+    charge-off count in month 0.
+    """
+    off = (ledger_entries(ledger).filter("principal_charged_off > 0").groupBy("loan_id")
+           .agg(F.min("as_of").alias("off"), F.sum("principal_charged_off").alias("principal")))
+    last = payments.agg(F.max(_month_number("paid_on")).alias("last"))
+    loans = (off.join(loan_grades(raw), "loan_id", "left").crossJoin(F.broadcast(last))
+             .withColumn("age", F.col("last") - _month_number("off")).filter("age >= 0"))
+    paid = payments.dropDuplicates(["loan_id", "paid_on"]).join(loans.select("loan_id", "grade", "off"), "loan_id")
+    month = F.greatest(_month_number("paid_on") - _month_number("off"), F.lit(0))
+    recovered = paid.groupBy("grade", month.alias("month")).agg(F.sum("amount").alias("recovered"))
+    aged = loans.groupBy("grade", "age").agg(F.count("*").alias("n"), F.sum("principal").alias("principal"))
+    observed = aged.select("grade", F.explode(F.sequence(F.lit(0), "age")).alias("month"), "n", "principal", F.lit(0.0).alias("recovered"))
+    curve = (observed.union(recovered.select("grade", "month", F.lit(0), F.lit(0.0), "recovered")).groupBy("grade", "month")
+             .agg(F.sum("n").alias("n_loans"), F.sum("principal").alias("charged_off_principal"), F.round(F.sum("recovered"), 2).alias("recovered"))
+             .withColumn("recovery_rate", F.col("recovered") / F.col("charged_off_principal")))
+    upto = Window.partitionBy("grade").orderBy("month")
+    return curve.select("grade", F.col("month").cast("int").alias("months_since_charge_off"), "n_loans", "charged_off_principal", "recovered",
+                        "recovery_rate", F.sum("recovery_rate").over(upto).alias("cumulative_rate"))
+
+
 def status_roll_rate_matrix(feed: DataFrame, ledger: DataFrame) -> DataFrame:
     """Share of loans, and of principal, that moves from each status to the next, per month."""
     snapshots = newest_per_key(feed.select("loan_id", "as_of", "loan_status", "received_at"), ["loan_id", "as_of"],
@@ -163,3 +188,18 @@ v AS ({RECOVERY_RATE_BY_GRADE_SQL})
 SELECT o.grade, n AS n_loans, e AS exposure, r AS default_rate, recovery_rate, e * r * (1 - recovery_rate) AS expected_loss
 FROM o LEFT JOIN d ON d.grade IS NOT DISTINCT FROM o.grade LEFT JOIN v ON v.grade IS NOT DISTINCT FROM o.grade
 """
+
+RECOVERY_TIME_CURVE_SQL = """
+WITH off AS (SELECT loan_id, min(as_of) AS off, sum(principal_charged_off) AS principal
+             FROM (SELECT DISTINCT loan_id, as_of, principal_charged_off FROM principal_ledger WHERE principal_charged_off > 0) GROUP BY 1),
+g AS (SELECT CAST(regexp_extract(id, '^[0-9]+') AS BIGINT) AS loan_id, min(grade) AS grade
+      FROM loan_file WHERE regexp_matches(id, '^[0-9]') GROUP BY 1),
+l AS (SELECT off.*, grade, date_diff('month', off, (SELECT max(paid_on) FROM recovery_payments)) AS age FROM off LEFT JOIN g USING (loan_id)),
+p AS (SELECT l.loan_id, greatest(0, date_diff('month', off, paid_on)) AS m, sum(amount) AS amount
+      FROM (SELECT DISTINCT * FROM recovery_payments) JOIN l USING (loan_id) GROUP BY 1, 2),
+c AS (SELECT grade, m, count(*) AS n_loans, sum(principal) AS principal, round(coalesce(sum(p.amount), 0), 2) AS recovered
+      FROM (SELECT l.*, unnest(range(0, age + 1)) AS m FROM l) LEFT JOIN p USING (loan_id, m) GROUP BY 1, 2)
+SELECT grade, CAST(m AS INTEGER) AS months_since_charge_off, n_loans, principal AS charged_off_principal, recovered,
+       recovered / principal AS recovery_rate, sum(recovered / principal) OVER (PARTITION BY grade ORDER BY m) AS cumulative_rate
+FROM c
+"""

@@ -75,3 +75,7 @@ def model_metrics_export(spark: SparkSession, data_dir: str, out_dir: str | None
     text = M.metrics_as_text(M.evaluate_scores(_scores(spark, data_dir)))
     write_csv_extract(text, f"{out_dir.rstrip('/')}/model_metrics")
     return text
+
+
+def model_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.model_drift_by_month(T.read_table(spark, data_dir, "score_runs"))

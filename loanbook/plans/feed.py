@@ -57,6 +57,11 @@ def recovery_rate_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.recovery_rate_by_grade(T.status_updates(spark, data_dir), _ledger(spark, data_dir), raw)
 
 
+def recovery_time_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = T.loan_file(spark, data_dir, ["id", "grade"])
+    return O.recovery_time_curve(_ledger(spark, data_dir), T.read_table(spark, data_dir, "recovery_payments"), raw)
+
+
 def status_roll_rate_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.status_roll_rate_matrix(T.status_updates(spark, data_dir), _ledger(spark, data_dir))
 

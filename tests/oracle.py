@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("loan_file", "status_updates", "principal_ledger", "loans", "borrowers", "scores")
+TABLES = ("loan_file", "status_updates", "principal_ledger", "loans", "borrowers", "scores", "recovery_payments", "score_runs")
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:

@@ -14,6 +14,8 @@ CASES = {
     "status_roll_rate_matrix": (feed.status_roll_rate_matrix, outcomes.STATUS_ROLL_RATE_MATRIX_SQL),
     "expected_loss_report": (feed.expected_loss_report, outcomes.EXPECTED_LOSS_SQL),
     "score_calibration": (evaluate.score_calibration, metrics.SCORE_CALIBRATION_SQL),
+    "recovery_time_curve": (feed.recovery_time_curve, outcomes.RECOVERY_TIME_CURVE_SQL),
+    "model_drift_by_month": (evaluate.model_drift_by_month, metrics.MODEL_DRIFT_BY_MONTH_SQL),
 }
 
 
