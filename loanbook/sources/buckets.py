@@ -74,14 +74,15 @@ def _written(rows: DataFrame, key: str, size: int, old: dict[int, Bucket], folde
     return {n: new.get(n) or old[n] for n in now}
 
 
-def _size(rows: DataFrame) -> int:
-    return min(MOST_BUCKETS, rows.count() // ROWS_A_BUCKET + 1)
-
-
 def replaced(table: Table | None, rows: DataFrame, key: str, folder: str) -> Table:
     """A table of just ``rows``. Buckets that hold the same rows as in ``table`` stay where they are."""
-    size = table.size if table else _size(rows)
-    return Table(size, rows.schema, _written(rows, key, size, table.buckets if table else {}, folder))
+    spark, once = rows.sparkSession, f"{folder.rstrip('/')}/all-{uuid.uuid4().hex}"
+    rows.write.parquet(once)  # rows may be costly to make, and are looked at several times
+    rows = spark.read.schema(rows.schema).parquet(once)
+    size = table.size if table else min(MOST_BUCKETS, rows.count() // ROWS_A_BUCKET + 1)
+    new = Table(size, rows.schema, _written(rows, key, size, table.buckets if table else {}, folder))
+    store.remove(spark, once)
+    return new
 
 
 def upserted(table: Table | None, updates: DataFrame, key: str, merge: Callable[[DataFrame | None, DataFrame], DataFrame],
