@@ -15,11 +15,13 @@ from loanbook.functions import parsing as P
 from loanbook.operators import clean as C
 from loanbook.operators import feed as FD
 from loanbook.operators import outcomes as O
+from loanbook.operators import reconciliation as R
 from loanbook.operators.quality import load_summary
 from loanbook.session import dataset_dir
 from loanbook.sources import buckets, store
 from loanbook.sources import tables as T
 from loanbook.sources.book_store import committed_book, discard, publish, same_rows, stage_book
+from loanbook.sources.sinks import write_csv_extract
 
 
 def merge_latest_status(spark: SparkSession, updates: DataFrame, table_root: str) -> DataFrame:
@@ -95,3 +97,14 @@ def incremental_book_load(spark: SparkSession, data_dir: str, book_root: str | N
     else:
         publish(spark, path, load_summary(T.loans(spark, path), T.borrowers(spark, path)))
     return new_loans
+
+
+def reconcile_loan_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Lists every loan on which the sources contradict each other, with what is wrong, and
+    writes the number of loans per problem as the headed CSV ``record_problems``."""
+    out_dir = out_dir or dataset_dir(spark, data_dir, "reconciliation")
+    problems = store.intermediate(R.record_problems(
+        T.loan_file(spark, data_dir, ["id", "loan_status"]), T.status_updates(spark, data_dir), _ledger(spark, data_dir),
+        T.read_table(spark, data_dir, "recovery_payments")), "record_problems")
+    write_csv_extract(R.problem_counts(problems), f"{out_dir.rstrip('/')}/record_problems")
+    return problems

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanbook.operators import book as B
 from loanbook.operators import clean as C
 from loanbook.operators import features as FX
+from loanbook.operators import interactions as I
 from loanbook.operators import quality as Q
 from loanbook.operators import segments as S
 from loanbook.sources import tables as T
@@ -110,3 +111,7 @@ def segment_profile(spark: SparkSession, data_dir: str, min_purpose_loans: int =
 
 def population_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return FX.population_stability(read_book(spark, data_dir))
+
+
+def attribute_interactions(spark: SparkSession, data_dir: str, min_loans: int = 1000) -> DataFrame:
+    return I.attribute_interactions(read_book(spark, data_dir), min_loans)
