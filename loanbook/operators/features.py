@@ -39,8 +39,8 @@ def base_columns(book: DataFrame) -> DataFrame:
     return model_columns(completed(book))
 
 
-def model_columns(book: DataFrame) -> DataFrame:
-    """Label, lender score and the eight raw numeric features of every row."""
+def model_columns(book: DataFrame, *more: Column) -> DataFrame:
+    """Label, lender score, the raw features and ``more`` of every row."""
     income = F.col("annual_income")
     return book.select(
         "loan_id",
@@ -50,7 +50,7 @@ def model_columns(book: DataFrame) -> DataFrame:
           for c in ["amount", "int_rate", "term", "emp_length", "dti", "fico"]],
         finite_or_null(F.try_divide(F.col("amount").cast("double"), income)).alias("loan_to_income"),
         F.when(income > -1, finite_or_null(F.log1p(income))).alias("log_income"),
-        *CATEGORICAL)
+        *CATEGORICAL, *more)
 
 
 def fit_levels(rows: DataFrame, columns: list[str] = CATEGORICAL) -> dict[str, list[str]]:
@@ -77,6 +77,11 @@ def feature_names(levels: dict[str, list[str]], borrower_only: bool = False) ->
     return nums + dummy_names(levels, borrower_only)
 
 
+def source_features(levels: dict[str, list[str]]) -> list[str]:
+    """The feature that each of ``feature_names`` comes from: dummies count as their category."""
+    return NUMERIC_FEATURES + [c for c in CATEGORICAL for _ in levels[c][1:]]
+
+
 def exact_medians(rows: DataFrame, columns: list[str] = NUMERIC_FEATURES) -> dict[str, float | None]:
     """Median of the non-NULL values of each column (mean of the two middle
     values for an even count)."""

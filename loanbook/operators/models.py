@@ -14,9 +14,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import SparkContext
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.operators import features as FX
@@ -152,6 +152,28 @@ def score_test(prep: Prepared, model, name: str, scaled: bool) -> DataFrame:
                     vector_to_array("probability")[1].alias("score")))
 
 
+def decline_reasons(prep: Prepared, model: LogisticRegressionModel, rows: DataFrame, threshold: float = 0.5, most: int = 4) -> DataFrame:
+    """Why the logistic model flags a row: up to ``most`` features that raise its score most.
+
+    ``rows`` has loan and borrower columns. A feature contributes its coefficient times
+    its standardised value, the dummies of a category together. All contributions and the
+    intercept add up to the log-odds of ``score``. One row per reason, ranked from 1; ties
+    go to the first feature name. Rows scored below ``threshold`` have none.
+    """
+    matrix = FX.apply_matrix(FX.model_columns(rows), prep.levels, prep.medians)
+    parts: dict[str, Column] = {}
+    for i, (feature, weight, (mean, scale)) in enumerate(zip(FX.source_features(prep.levels), model.coefficients.toArray(), prep.stats)):
+        part = float(weight) * (F.col("features")[i] - mean) / scale
+        parts[feature] = parts[feature] + part if feature in parts else part
+    summed = matrix.select("loan_id", F.array(*[F.struct((-part).alias("lowers"), F.lit(feature).alias("feature"))
+                                                for feature, part in parts.items()]).alias("parts"))
+    log_odds = F.aggregate("parts", F.lit(float(model.intercept)), lambda total, part: total - part["lowers"])
+    flagged = summed.withColumn("score", 1 / (1 + F.exp(-log_odds))).where(F.col("score") >= threshold)
+    reasons = F.slice(F.array_sort(F.filter("parts", lambda part: part["lowers"] < 0)), 1, most)
+    return (flagged.select("loan_id", "score", F.posexplode(reasons).alias("place", "reason"))
+            .select("loan_id", "score", (F.col("place") + 1).alias("reason_rank"), "reason.feature", (-F.col("reason.lowers")).alias("contribution")))
+
+
 def top_drivers(coefs: DataFrame, k: int = 8) -> DataFrame:
     return (coefs.filter(F.col("feature") != "intercept")
             .orderBy(F.abs("coefficient").desc(), "feature").limit(k))

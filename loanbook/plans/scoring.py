@@ -59,8 +59,19 @@ def stored_model(spark: SparkSession, data_dir: str) -> str:
     return store_model(train.prepared(spark, data_dir), train.fitted(spark, data_dir, MD.BOOSTING, False), f"{registered}/{uuid.uuid4().hex}")
 
 
+def open_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan and borrower columns of the raw file's loans without an outcome."""
+    rows = T.loan_file(spark, data_dir).where(P.starts_with_digit("id") & ~C.is_completed("loan_status"))
+    return rows.select(*C.book_columns(F.lit(None).cast("string")))
+
+
 def score_open_loans(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Scores the raw file's loans without an outcome by a model of the completed ones.
     The model is fitted and stored once for a state of the book's tables."""
-    still_open = T.loan_file(spark, data_dir).where(P.starts_with_digit("id") & ~C.is_completed("loan_status"))
-    return score_loans(spark, stored_model(spark, data_dir), still_open.select(*C.book_columns(F.lit(None).cast("string"))), threshold)
+    return score_loans(spark, stored_model(spark, data_dir), open_loans(spark, data_dir), threshold)
+
+
+def decline_reasons(spark: SparkSession, data_dir: str, threshold: float = 0.5, most: int = 4) -> DataFrame:
+    """For each open loan that the logistic model flags, the features that raise its risk most."""
+    model = train.fitted(spark, data_dir, MD.LOGISTIC, False)
+    return MD.decline_reasons(train.prepared(spark, data_dir), model, open_loans(spark, data_dir), threshold, most)

@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanbook.operators import backtest as B
 from loanbook.operators import features as FX
 from loanbook.operators import metrics as M
 from loanbook.operators import models as MD
@@ -109,6 +110,10 @@ def stopped_boosting(spark: SparkSession, data_dir: str):
     return kept(spark, data_dir, ("stopped boosting",), lambda: MD.fit_boosting_until_flat(prepared(spark, data_dir), BOOSTING_ROUNDS))
 
 
+def backtest_by_year(spark: SparkSession, data_dir: str, rounds: int = BOOSTING_ROUNDS) -> DataFrame:
+    return B.backtest_by_year(read_book(spark, data_dir), rounds)
+
+
 def score_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     out = None
     for borrower_only in (False, True):

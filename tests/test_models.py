@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from loanbook.operators import backtest
 from loanbook.operators import features as FX
 from loanbook.operators import models as MD
 from loanbook.plans import train
@@ -41,6 +42,50 @@ def test_logistic_fit_is_the_optimum(book):
     assert max(map(abs, slope)) < 0.05 and abs(sum(off)) < 0.05
 
 
+def test_reasons_add_up_to_the_score(book):
+    prep = MD.prepare(book)
+    model = MD.fit_logistic(prep)
+    rows = book.where("loan_id < 200").withColumn("status", F.lit(None).cast("string")).withColumn(
+        "purpose", F.when(F.col("loan_id") % 9 == 0, "never seen").otherwise(F.col("purpose")))
+    rows = rows.union(rows.where("loan_id = 8"))
+    got = {}
+    for r in MD.decline_reasons(prep, model, rows, 0.4, 3).collect():
+        got.setdefault(r["loan_id"], []).append((r["reason_rank"], r["feature"], r["contribution"], r["score"]))
+
+    matrix = FX.apply_matrix(FX.model_columns(rows), prep.levels, prep.medians).collect()
+    flagged = 0
+    for r in matrix:
+        parts = {}
+        for name, value, weight, (mean, scale) in zip(prep.names, r["features"], model.coefficients.toArray(), prep.stats):
+            feature = next((c for c in FX.CATEGORICAL if name.startswith(f"{c}_")), name)
+            parts[feature] = parts.get(feature, 0) + weight * (value - mean) / scale
+        score = 1 / (1 + math.exp(-sum(parts.values()) - model.intercept))
+        top = sorted((-v, k) for k, v in parts.items() if v > 0)[:3] if score >= 0.4 else []
+        flagged += bool(top)
+        want = [(i, k, pytest.approx(-v), pytest.approx(score)) for i, (v, k) in enumerate(top, 1) for _ in range(1 + (r["loan_id"] == 8))]
+        assert sorted(got.get(r["loan_id"], [])) == want
+    assert 20 < flagged < len(matrix)
+
+
+def test_backtest_looks_only_at_earlier_years(book):
+    dated = book.withColumn("issue_date", F.make_date((2014 + F.floor(F.col("loan_id") / 300)).cast("int"), F.lit(5), F.lit(1))).withColumn(
+        "status", F.when(F.year("issue_date") == 2014, "paid").otherwise(F.col("status")))
+    rows = {r["issue_year"]: r for r in backtest.backtest_by_year(dated, rounds=3).collect()}
+    assert {y: (r["n_train"], r["n_test"]) for y, r in rows.items()} == {2016: (600, 300), 2017: (900, 300)}  # no default before 2015
+    assert all(r["roc_auc"] > 0.55 and r["ks"] > 0 for r in rows.values())
+    year = [(r["sub_grade"], r["status"]) for r in dated.where("year(issue_date) = 2016").collect()]
+    bad, paid = ([g for g, s in year if s == status] for status in ("default", "paid"))
+    wins = sum((b > p) + (b == p) / 2 for b in bad for p in paid)
+    assert rows[2016]["lender_roc_auc"] == pytest.approx(wins / len(bad) / len(paid))
+
+    newest = F.year("issue_date") == 2017
+    changed = dated.withColumn("status", F.when(newest, "paid").otherwise(F.col("status"))).withColumn(
+        "purpose", F.when(newest, "never seen").otherwise(F.col("purpose"))).withColumn("sub_grade", F.when(~newest, F.col("sub_grade")))
+    again = {r["issue_year"]: r for r in backtest.backtest_by_year(changed, rounds=3).collect()}
+    assert again[2016] == rows[2016]
+    assert again[2017][1:] == (900, 300, None, None, None, None)
+
+
 def test_split_keeps_class_shares_and_ignores_partitioning(book):
     rows = FX.base_columns(book).select("loan_id", "label")
     split = {r["loan_id"]: (r["label"], r["is_test"]) for r in FX.stratified_split(rows, 0.2, 42).collect()}
