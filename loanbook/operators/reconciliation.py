@@ -1,7 +1,8 @@
 """Loans on which the raw book, the status feed, the principal ledger and the payments disagree.
 
-All four sources meet in one group-by on ``loan_id``. What each says about a loan is a
-handful of flags and months, which are combined before the shuffle.
+What a source says about a loan is a handful of flags. They are combined by loan and
+month, then by loan, each time before rows are shuffled, so no join is needed and a loan
+with very many rows does no harm.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ PROBLEMS = {
     "unknown_loan": "NOT in_book",
     "missing_write_off": "charged_off AND NOT written_off",
     "unreported_write_off": "written_off AND NOT charged_off",
-    "missing_entry": "size(array_except(reported, entered)) > 0",
+    "missing_entry": "lacks_entry",
     "unfounded_recovery": "recovered AND NOT written_off",
 }
 
@@ -36,16 +37,18 @@ def record_problems(raw: DataFrame, feed: DataFrame, ledger: DataFrame, payments
     yes = F.lit(True)
     sources = [
         raw.filter(P.starts_with_digit("id")).select(P.integer_prefix("id").alias("loan_id"), yes.alias("in_book"), _charged_off()),
-        feed.select("loan_id", _charged_off(), F.col("as_of").alias("reported")),
-        ledger.select("loan_id", (F.col("principal_charged_off") > 0).alias("written_off"), F.col("as_of").alias("entered")),
+        feed.select("loan_id", _charged_off(), "as_of", yes.alias("reported")),
+        ledger.select("loan_id", (F.col("principal_charged_off") > 0).alias("written_off"), "as_of", yes.alias("entered")),
         payments.select("loan_id", yes.alias("recovered")),
     ]
     said = sources[0]
     for source in sources[1:]:
         said = said.unionByName(source, allowMissingColumns=True)
     flags = ["in_book", "charged_off", "written_off", "recovered"]
-    loans = said.groupBy("loan_id").agg(*[F.coalesce(F.bool_or(c), F.lit(False)).alias(c) for c in flags],
-                                        *[F.collect_set(c).alias(c) for c in ("reported", "entered")])
+    months = said.groupBy("loan_id", "as_of").agg(*[F.bool_or(c).alias(c) for c in (*flags, "reported", "entered")])
+    lacks_entry = F.col("reported") & F.col("entered").isNull()
+    loans = (months.withColumn("lacks_entry", lacks_entry).groupBy("loan_id")
+             .agg(*[F.coalesce(F.bool_or(c), F.lit(False)).alias(c) for c in (*flags, "lacks_entry")]))
     found = F.array(*[F.when(F.expr(condition), F.lit(name)) for name, condition in PROBLEMS.items()])
     return loans.select("loan_id", F.explode(F.array_compact(found)).alias("problem"))
 
