@@ -11,6 +11,8 @@
 
 Labels are learned from a bounded sample of labelled rows. Of near copies in it
 one counts, so that a text that is often copied doesn't make its words voters.
+The number of voters is bounded as well. Both bounds are parameters, so what is
+learned doesn't depend on the size of the corpus.
 """
 
 from __future__ import annotations
@@ -123,10 +125,13 @@ def fit_linear(x: np.ndarray, target: np.ndarray, start: np.ndarray, penalty: fl
     return w
 
 
-def fit(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> tuple[np.ndarray, np.ndarray]:
+def fit(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS,
+        most_voters: int = MOST_VOTERS) -> tuple[np.ndarray, np.ndarray]:
     """Voters and weights from ``labels`` (doc_id, toxic 0 or 1; null labels are skipped,
     contradictory ones count by majority). About ``training_rows`` labelled rows are used;
-    their votes are gathered, no texts. Without labels the lexicon alone decides."""
+    their votes are gathered, no texts. Without labels the lexicon alone decides.
+
+    Beside the lexicon, the ``most_voters`` least likely to be chance vote."""
     given = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(
         (F.avg("toxic") >= 0.5).cast("long").alias("label"))
     share = training_rows / max(training_rows, given.count())
@@ -147,7 +152,7 @@ def fit(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS)
                         + F.when(own < 1, (F.col("n") - F.col("toxic")) * F.log((1 - own) / (1 - rate))).otherwise(0))
         chance = 2 * np.log(max(counts.count(), 1))  # no term is expected to get this far by luck
         found = (counts.where((own > 0.5) & (F.col("term") != 0)).withColumn("surprise", surprise)
-                 .where(F.col("surprise") > float(chance)).orderBy(F.col("surprise").desc(), "term").limit(MOST_VOTERS))
+                 .where(F.col("surprise") > float(chance)).orderBy(F.col("surprise").desc(), "term").limit(most_voters))
         voters = np.append(voters, np.array([r.term for r in found.collect()], np.int64).view(np.uint64))
     voters = np.unique(voters)
     start = np.concatenate([START[:1], np.full(len(voters), START[1]), START[2:]])
@@ -167,10 +172,10 @@ def fit(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS)
     return voters, fit_linear(x, posterior_labels(said, gathered["label"].to_numpy()), start)
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS, most_voters: int = MOST_VOTERS) -> DataFrame:
     """``docs`` with ``score``, from 0 to 1 (likely toxic). A null or empty text
     scores as one without any voter. An input column named score is replaced."""
-    voters, weights = fit(docs, labels, training_rows)
+    voters, weights = fit(docs, labels, training_rows, most_voters)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
