@@ -39,10 +39,3 @@ def signature(elements: np.ndarray, slots: int) -> np.ndarray:
         if kept.max() < np.uint64(level + 1) << _LEVEL_BITS:
             break
     return kept
-
-
-def band_hashes(kept: np.ndarray, bands: int) -> np.ndarray:
-    """One 64-bit hash per band of the signature; equal bands of two sets are equal hashes."""
-    rows = kept.reshape(bands, -1)
-    powers = _STEP * np.arange(1, 2 * rows.shape[1], 2, dtype=np.uint64)
-    return mix((mix(rows) * powers).sum(axis=1) + np.arange(bands, dtype=np.uint64)).view(np.int64)
