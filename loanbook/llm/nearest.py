@@ -1,90 +1,100 @@
 """Exact nearest neighbours by blocks: coarse int8 products first, doubles for what is left.
 
-Queries and candidates are dealt into blocks, and each pair of blocks is one
-task's group. Vectors are rounded to int8 with a scale of their own. The product
-of two rounded vectors, and a bound on what rounding can have changed, limit the
-true inner product from both sides. A candidate whose upper limit is below the
-query's k-th best lower limit can't be among the k nearest; the others are
-computed in double precision and kept in a heap per query.
+Queries are shipped to the tasks some thousands at a time, and every task compares
+them with its own share of the candidates, tile by tile. So candidates are never
+shuffled or copied, however many queries there are.
+
+Vectors are rounded to int8 with a scale of their own. The product of two rounded
+vectors, and a bound on what rounding can have changed, limit the true inner product
+from both sides. A candidate whose upper limit is below the query's k-th best lower
+limit can't be among the k nearest; the others are computed in double precision and
+kept in a heap per query. The tasks' heaps are merged at the end.
 """
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
-from itertools import chain
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loanbook.llm.scratch import saved
+
 NEAREST = 20
-QUERY_BLOCK, CANDIDATE_BLOCK, TILE = 1024, 8192, 1024
+TILE = 1024  # queries, and candidates, that are multiplied at once
+QUERIES_AT_ONCE, BYTES_AT_ONCE = 1 << 15, 1 << 26  # shipped to the tasks together
 
 
-def _rounded(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """int8 values (held as floats, for fast exact products), scales, and the length of what rounding cut off."""
+def _rounded(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """int8 values (held as floats, for fast exact products), scales, the length of what
+    rounding cut off, and the vectors' own length."""
     scale = np.abs(x).max(axis=1) / 127
     whole = np.rint(x / scale[:, None])
-    return whole.astype(np.float32), scale, np.linalg.norm(x - whole * scale[:, None], axis=1)
+    return whole.astype(np.float32), scale, np.linalg.norm(x - whole * scale[:, None], axis=1), np.linalg.norm(x, axis=1)
+
+
+class _Queries:
+    """Some queries of one vector length, with the k best candidates of each so far."""
 
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int) -> None:
+        self.ids, self.vectors, self.k = ids, vectors, k
+        self.rounded = _rounded(vectors)
+        self.heaps: list[list[tuple[float, int]]] = [[] for _ in ids]
 
-def _search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> list[tuple]:
-    """The k best (query, candidate, product) of each query among these candidates."""
-    q8, q_scale, q_off = _rounded(queries)
-    q_length = np.linalg.norm(queries, axis=1)
-    heaps: list[list[tuple[float, int]]] = [[] for _ in query_ids]
-    for lo in range(0, len(ids), TILE):
-        part, part_ids = vectors[lo:lo + TILE], ids[lo:lo + TILE]
-        c8, c_scale, c_off = _rounded(part)
+    def compare(self, ids: np.ndarray, vectors: np.ndarray, rounded: tuple[np.ndarray, ...]) -> None:
+        """Takes in a tile of candidates, none of them twice."""
+        (q8, q_scale, q_off, q_length), (c8, c_scale, c_off, c_length) = self.rounded, rounded
         about = (q8 @ c8.T) * (q_scale[:, None] * c_scale)
         # |q.c - q'.c'| <= |q| |c - c'| + |q - q'| |c'|, with a little for the float product's own rounding
-        off = q_length[:, None] * c_off + q_off[:, None] * (np.linalg.norm(part, axis=1) + c_off)
-        off += 1e-5 * q_length[:, None] * np.linalg.norm(part, axis=1)
-        about[query_ids[:, None] == part_ids] = -np.inf
-        low = about - off
-        floor = np.partition(low, len(part) - k, axis=1)[:, len(part) - k] if len(part) > k else np.full(len(queries), -np.inf)
-        worst = np.array([h[0][0] if len(h) == k else -np.inf for h in heaps])
-        rows, columns = np.nonzero((about + off >= np.maximum(floor, worst)[:, None]) & (about > -np.inf))
-        exact = (queries[rows] * part[columns]).sum(axis=1)
-        for row, score, vec in zip(rows.tolist(), exact.tolist(), part_ids[columns].tolist()):
-            heap = heaps[row]
-            if len(heap) < k:
-                heapq.heappush(heap, (score, -vec))
-            elif (score, -vec) > heap[0]:
-                heapq.heapreplace(heap, (score, -vec))
-    return [(q, -vec, score) for q, heap in zip(query_ids.tolist(), heaps) for score, vec in heap]
-
-
-def _groups(k: int):
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows arrive sorted by ``part``, one pair of blocks each."""
-        rest = None
-        for batch in chain(batches, [None]):
-            if batch is not None:
-                new = pa.Table.from_batches([batch])
-                rest = new if rest is None else pa.concat_tables([rest, new])
-            if rest is None or not len(rest):
+        off = q_length[:, None] * (c_off + 1e-5 * c_length) + q_off[:, None] * (c_length + c_off)
+        about[self.ids[:, None] == ids] = -np.inf
+        least = np.array([h[0][0] if len(h) == self.k else -np.inf for h in self.heaps])
+        if len(ids) > self.k and np.isinf(least).any():
+            least = np.maximum(least, np.partition(about - off, len(ids) - self.k, axis=1)[:, len(ids) - self.k])
+        rows, columns = np.nonzero((about + off >= least[:, None]) & (about > -np.inf))
+        exact = (self.vectors[rows] * vectors[columns]).sum(axis=1)
+        for row, entry in zip(rows.tolist(), zip(exact.tolist(), (-ids[columns]).tolist())):
+            heap = self.heaps[row]
+            if len(heap) == self.k and entry <= heap[0] or entry in heap:  # a row delivered twice takes one place
                 continue
-            part = rest["part"].to_numpy()
-            cuts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-            cuts = np.append(cuts, len(part)) if batch is None else cuts
-            for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-                # A row delivered twice is in the same block, and must not fill two places.
-                once = set(zip(*(rest[c].slice(a, b - a).to_pylist() for c in ("id", "is_query", "vector"))))
-                ids, asks, packed = zip(*sorted(once))
-                ids, asks = np.array(ids), np.array(asks)
-                vectors = np.frombuffer(b"".join(packed), "<f8").reshape(len(ids), -1)
-                if asks.any() and not asks.all():
-                    best = _search(ids[asks], vectors[asks], ids[~asks], vectors[~asks], k)
-                    if not best:  # each query's only candidate was itself
-                        continue
-                    query, vec, score = zip(*best)
-                    yield pa.record_batch({"query_id": pa.array(query, pa.int64()), "vec_id": pa.array(vec, pa.int64()),
-                                           "score": pa.array(score, pa.float64())})
-            rest = rest.slice(int(cuts[-1]))
-    return work
+            (heapq.heappush if len(heap) < self.k else heapq.heapreplace)(heap, entry)
+
+
+def _by_length(ids: list[int], packed: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and vectors of each vector length, without repeated rows."""
+    groups: dict[int, dict[tuple[int, bytes], None]] = {}
+    for row in zip(ids, packed):
+        groups.setdefault(len(row[1]), {})[row] = None
+    for rows in groups.values():
+        some, vectors = zip(*rows)
+        yield np.array(some), np.frombuffer(b"".join(vectors), "<f8").reshape(len(some), -1)
+
+
+def _best_of_task(vectors: DataFrame, queries: pa.Table, k: int) -> DataFrame:
+    """(query_id, vec_id, score): each task's k best candidates for each of the queries."""
+    shipped = vectors.sparkSession.sparkContext.broadcast((queries["id"].to_pylist(), queries["vector"].to_pylist()))
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked: dict[int, list[_Queries]] = {}
+        for ids, x in _by_length(*shipped.value):
+            asked[x.shape[1]] = [_Queries(ids[lo:lo + TILE], x[lo:lo + TILE], k) for lo in range(0, len(ids), TILE)]
+        for batch in batches:
+            for lo in range(0, len(batch), TILE):
+                part = batch.slice(lo, TILE)
+                for ids, x in _by_length(part.column(0).to_pylist(), part.column(1).to_pylist()):
+                    rounded = _rounded(x)
+                    for some in asked.get(x.shape[1], []):
+                        some.compare(ids, x, rounded)
+        for some in (q for same_length in asked.values() for q in same_length):
+            found = [(q, -vec, score) for q, heap in zip(some.ids.tolist(), some.heaps) for score, vec in heap]
+            if found:
+                yield pa.record_batch([pa.array(c) for c in zip(*found)], ["query_id", "vec_id", "score"])
+
+    return vectors.mapInArrow(work, "query_id long, vec_id long, score double")
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,20 +117,15 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = NEAREST) -> DataFra
     vectors of another length aren't either. Null, empty and zero vectors and
     those with null or non-finite components take no part.
     """
-    packed = [t.select(F.col("id").cast("long"), F.col("vector").cast("array<double>")).mapInArrow(_packed, "id long, vector binary")
-              for t in (queries, vectors)]
-    counts = [t.count() for t in (queries, vectors)]
-    blocks = [max(1, -(-n // size)) for n, size in zip(counts, (QUERY_BLOCK, CANDIDATE_BLOCK))]
-    own = [F.pmod(F.xxhash64("id", "vector"), F.lit(n)) for n in blocks]
-    every = [F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in blocks]
-    asked = packed[0].select("id", "vector", F.lit(True).alias("is_query"), own[0].cast("int").alias("q"), every[1].alias("c"))
-    given = packed[1].select("id", "vector", F.lit(False).alias("is_query"), every[0].alias("q"), own[1].cast("int").alias("c"))
-    parts = (asked.union(given).withColumn("part", F.xxhash64("q", "c", F.length("vector")))
-             .select("part", "id", "is_query", "vector").repartition("part")
-             .sortWithinPartitions("part"))
-    found = parts.mapInArrow(_groups(k), "query_id long, vec_id long, score double").distinct()
+    asked, given = (saved(t.select(F.col("id").cast("long"), F.col("vector").cast("array<double>")).mapInArrow(_packed, "id long, vector binary"), name)
+                    for t, name in ((queries, "queries"), (vectors, "candidates")))
+    n, size = asked.agg(F.count("*"), F.coalesce(F.sum(F.length("vector")), F.lit(0))).first()
+    parts = max(1, -(-n // QUERIES_AT_ONCE), -(-size // BYTES_AT_ONCE))
+    part = F.pmod(F.xxhash64("id", "vector"), F.lit(parts))  # repeated rows come together
+    found = reduce(DataFrame.union, [_best_of_task(given, asked.where(part == i).distinct().toArrow(), k) for i in range(parts)])
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return (found.repartition("query_id").distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("query_id", "rank", "vec_id", "score"))
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,7 @@ from loanbook.llm.nearest import nearest
 
 
 def test_neighbours_are_those_of_all_products(spark, monkeypatch):
-    monkeypatch.setattr(module, "QUERY_BLOCK", 20)
-    monkeypatch.setattr(module, "CANDIDATE_BLOCK", 150)
+    monkeypatch.setattr(module, "QUERIES_AT_ONCE", 20)
     draw = np.random.default_rng(4)
     x = draw.normal(size=(500, 16)) * draw.choice([0.01, 1, 30], size=(500, 1))
     x[100:130] = x[100]  # ties
@@ -22,7 +21,7 @@ def test_neighbours_are_those_of_all_products(spark, monkeypatch):
         best = sorted((-s, i) for i, s in enumerate(row.tolist()) if i != q)[:7]
         expected += [(q, rank + 1, i, -s) for rank, (s, i) in enumerate(best)]
     assert sorted(map(tuple, found)) == expected
-    twice = vectors.union(vectors)
+    twice = vectors.union(vectors).repartition(2)
     assert sorted(map(tuple, nearest(twice.where("id % 10 = 0"), twice, 7).collect())) == expected
 
 
