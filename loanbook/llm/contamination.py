@@ -14,8 +14,8 @@ and the item's answer too.
    only with at least LEAST_WORDS of its words in order. A word-for-word copy always
    counts. Which documents hold an item depends on nothing but their own texts.
 
-A large benchmark takes several passes over the documents, which bounds what a
-task holds.
+Words are counted in one scan of the documents. A large benchmark then takes several
+more to compare, some thousand items each, which bounds what a task holds.
 """
 
 from __future__ import annotations
@@ -69,6 +69,16 @@ def _index(vocabulary: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return np.where(vocabulary[at] == hashes, at, len(vocabulary))
 
 
+def _vocabulary(items: DataFrame) -> np.ndarray:
+    """Sorted hashes of all words of the items, eight bytes a distinct word."""
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, offsets in pieces(batch.column(0)):
+                yield pa.record_batch({"word": pa.array(np.unique(Words(data, offsets, (), NO_LETTER).hashes).view(np.int64))})
+
+    return np.sort(items.select("text").mapInArrow(work, "word long").distinct().toArrow()["word"].to_numpy().view(np.uint64))
+
+
 def word_counts(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, int]:
     """How often each word of a sorted vocabulary occurs in the texts, and how many words they have."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,12 +202,16 @@ def _finds(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     parts = -(-items.count() // ITEMS_AT_ONCE)
     schema = "doc_id long, content long, item_id long, cosine double, in_order double, has_answer boolean"
     found = docs.sparkSession.createDataFrame([], schema)
+    if not parts:
+        return found
+    every_word = _vocabulary(items)
+    counts, total = word_counts(docs, every_word)
     for part in range(parts):
         table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
         if not len(table):
             continue
         vocabulary = np.unique(np.concatenate(_words(table["text"].combine_chunks())))
-        shipped = docs.sparkSession.sparkContext.broadcast((table, vocabulary, *word_counts(docs, vocabulary)))
+        shipped = docs.sparkSession.sparkContext.broadcast((table, vocabulary, counts[_index(every_word, vocabulary)], total))
 
         def work(batches: Iterator[pa.RecordBatch], shipped=shipped) -> Iterator[pa.RecordBatch]:
             matcher = _Matcher(*shipped.value)

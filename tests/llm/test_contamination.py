@@ -5,6 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from loanbook.llm import contamination
 from loanbook.llm.contamination import common_subsequence, contaminated, without_benchmark
 
 
@@ -64,7 +65,7 @@ def test_finds_short_items_inside_long_texts(spark):
     assert by_chance and found == {(i, i) for i in range(120)} | by_chance
 
 
-def test_finds_are_those_of_all_passages(spark):
+def test_finds_are_those_of_all_passages(spark, monkeypatch):
     """Every passage of twice an item's length, compared word by word in plain Python."""
     draw = random.Random(9)
     words = ["".join(draw.choice("abcdefgh") for _ in range(4)) for _ in range(60)]
@@ -101,6 +102,9 @@ def test_finds_are_those_of_all_passages(spark):
     others = spark.range(1000, 60_000).select("id", F.lit(" ".join(prose(40))))  # a hundred times the texts change nothing
     assert {(i, k) for i, k in found(table.union(others)) if i < 1000} == expected
 
+    monkeypatch.setattr(contamination, "ITEMS_AT_ONCE", 3)  # nor do several scans
+    assert found(table) == expected
+
 
 def test_clean_documents_stay(spark, scratch_dir):
     docs, items, held = _texts()
