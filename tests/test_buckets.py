@@ -61,3 +61,11 @@ def test_replaced_tables_keep_repeats_and_lose_missing_rows(spark, scratch_dir,
     assert sum(fewer.buckets[n] != b for n, b in table.buckets.items()) == 1
     empty = buckets.replaced(fewer, rows.limit(0), "id", scratch_dir)
     assert buckets.read(spark, empty).columns == ["id"] and buckets.read(spark, empty).count() == 0
+
+
+def test_a_growing_table_gets_more_buckets(spark, scratch_dir, small_buckets):
+    for version, (start, end) in enumerate([(0, 60), (60, 1000), (1000, 1040)]):
+        stored = buckets.upsert(spark.range(start, end).select("id", (F.col("id") % 7).alias("value")), scratch_dir, "id", merge, version)
+        assert sorted(map(tuple, stored.collect())) == [(i, i % 7) for i in range(end)]
+    table = buckets.read_manifest(spark, store.version_path(f"{scratch_dir}/manifest", 2))
+    assert table.size == 20 + 1 and max(b.rows for b in table.buckets.values()) < 3 * 50
