@@ -6,7 +6,8 @@ in Spark's scaling of the objective that is ``regParam = 1 / (C * sum of
 weights)`` with ``standardization=False``, since columns arrive already
 standardised. Gradient boosting runs on unscaled columns with the same
 class weights. The matrix is written once to the shared folder before the
-iterative fits, so a lost executor reads it again and computes nothing anew.
+iterative fits, in equal shares for all cores, so a lost executor reads it
+again and computes nothing anew.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.operators import features as FX
-from loanbook.sources.store import intermediate
+from loanbook.sources.store import dealt_evenly, intermediate
 
 LOGISTIC = "Logistic regression"
 BOOSTING = "Gradient boosting"
@@ -62,7 +63,7 @@ def prepare(book: DataFrame, test_size: float = 0.2, seed: int = 42, fit_on_trai
     known = base.where("NOT is_test") if fit_on_training else base
     levels, medians = FX.fit_levels(known), FX.exact_medians(known)
     weights = FX.class_weights(base).select("label", "weight")
-    split = intermediate(FX.apply_matrix(base, levels, medians).join(F.broadcast(weights), "label"), "matrix")
+    split = intermediate(FX.apply_matrix(dealt_evenly(base), levels, medians).join(F.broadcast(weights), "label"), "matrix")
     names = FX.feature_names(levels)
     return Prepared(split, names, [(r["mean"], r["scale"]) for r in FX.scaling_stats(split, names).collect()], levels, medians)
 

@@ -30,6 +30,14 @@ def test_levels_that_differ_in_case_train_and_score(book):
         assert scores.count() == 240 and (variant is not prep or mean[1] > mean[0] + 0.05)
 
 
+def test_matrix_is_dealt_evenly_to_all_cores(spark, book, monkeypatch):
+    monkeypatch.setattr("loanbook.sources.store.ROWS_A_CORE", 100)
+    cores = spark.sparkContext.defaultParallelism
+    matrix = MD.prepare(book.coalesce(1)).matrix
+    shares = [r["count"] for r in matrix.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(shares) == cores and sum(shares) == 1200 and max(shares) < 1.2 * 1200 / cores
+
+
 def test_logistic_fit_is_the_optimum(book):
     """The slope of the penalised loss is zero at the fitted coefficients."""
     prep = MD.prepare(book)
