@@ -1,4 +1,4 @@
-"""Class-weighted default models on the model matrix, fitted with ``pyspark.ml``.
+"""Class-weighted default models on the model matrix, as models of ``pyspark.ml``.
 
 The logistic model minimises the weighted log-loss plus half the squared
 norm of the coefficients (inverse strength ``C``) on standardised columns;
@@ -14,12 +14,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import SparkContext
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import GBTClassificationModel, LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanbook.operators import boosting
 from loanbook.operators import features as FX
 from loanbook.sources.store import dealt_evenly, intermediate
 
@@ -91,14 +91,15 @@ def coefficients(prep: Prepared, model) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, coefficient double")
 
 
-def _boosting(rounds: int, step: float, depth: int, seed: int) -> GBTClassifier:
-    return GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight", maxIter=rounds,
-                         stepSize=step, maxDepth=depth, minInstancesPerNode=20, maxBins=255, seed=seed)
+def _fit_boosting(prep: Prepared, rows: DataFrame, rounds: int, step: float, depth: int, seed: int, **more):
+    """``boosting.fit`` on ``rows`` of the matrix, which have ``held_out``."""
+    dummies = [[i for i, n in enumerate(prep.names) if n.startswith(f"{c}_")] for c in FX.CATEGORICAL]
+    return boosting.fit(rows, len(prep.names), dummies, rounds, step, depth, seed, **more)
 
 
 def fit_boosting(prep: Prepared, rounds: int = 100, step: float = 0.1, depth: int = 5, seed: int = 42) -> GBTClassificationModel:
-    train = _assembled(prep, prep.matrix.filter(~F.col("is_test")), scaled=False)
-    return _boosting(rounds, step, depth, seed).fit(train)
+    train = prep.matrix.where("NOT is_test").withColumn("held_out", F.lit(False))
+    return _fit_boosting(prep, train, rounds, step, depth, seed)[0]
 
 
 def first_flat_round(losses: list[float], patience: int = PATIENCE, least_gain: float = LEAST_GAIN) -> int:
@@ -110,17 +111,6 @@ def first_flat_round(losses: list[float], patience: int = PATIENCE, least_gain:
     return len(losses)
 
 
-def first_trees(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
-    """The model as it was after ``rounds`` rounds."""
-    java, jvm, gateway = model._java_obj, SparkContext._active_spark_context._jvm, SparkContext._active_spark_context._gateway
-    trees = gateway.new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, rounds)
-    weights = gateway.new_array(jvm.double, rounds)
-    for i in range(rounds):
-        trees[i], weights[i] = java.trees()[i], java.treeWeights()[i]
-    return GBTClassificationModel(jvm.org.apache.spark.ml.classification.GBTClassificationModel(
-        f"{java.uid()}_{rounds}", trees, weights, java.numFeatures(), 2))
-
-
 def fit_boosting_until_flat(prep: Prepared, rounds: int = 100, step: float = 0.1, depth: int = 5, seed: int = 42,
                             hold_out_above: int = HOLD_OUT_ABOVE) -> tuple[GBTClassificationModel, list[tuple[int, float, float | None]]]:
     """Boosted trees up to the round where held-out training rows stop improving, and
@@ -131,19 +121,12 @@ def fit_boosting_until_flat(prep: Prepared, rounds: int = 100, step: float = 0.1
     held-out loss. Losses are class-weighted means of -ln(probability of the true label).
     """
     train = prep.matrix.where("NOT is_test").drop("is_test")
-    held_out = None
     if train.count() > hold_out_above:
-        parts = FX.stratified_split(train, 0.1, seed + 1)
-        train, held_out = parts.where("NOT is_test"), _assembled(prep, parts.where("is_test"), scaled=False)
-    fitted = _assembled(prep, train, scaled=False)
-    model = _boosting(rounds, step, depth, seed).fit(fitted)
-    # Spark's loss for boosted classifiers is twice the log-loss.
-    losses = [loss / 2 for loss in model.evaluateEachIteration(fitted)]
-    if held_out is None:
-        return model, [(i, loss, None) for i, loss in enumerate(losses, 1)]
-    checked = [loss / 2 for loss in model.evaluateEachIteration(held_out)]
-    last = first_flat_round(checked)
-    return first_trees(model, last), [(i, a, b) for i, (a, b) in enumerate(zip(losses[:last], checked), 1)]
+        rows = FX.stratified_split(train, 0.1, seed + 1).withColumnRenamed("is_test", "held_out")
+    else:
+        rows = train.withColumn("held_out", F.lit(False))
+    model, losses = _fit_boosting(prep, rows, rounds, step, depth, seed, last_round=first_flat_round)
+    return model, [(i, *loss) for i, loss in enumerate(losses, 1)]
 
 
 def score_test(prep: Prepared, model, name: str, scaled: bool) -> DataFrame:
