@@ -4,9 +4,11 @@ The trees are those of ``GBTClassifier``: the same cuts, split rule, log-loss an
 values, returned as a ``GBTClassificationModel``. They are found with less work a row:
 
 1. Each number is replaced once by the place of its value among at most ``MAX_BINS``
-   intervals, and all dummies of a category by one code. A row takes a byte a column.
-2. For each level of a tree, tasks add up labels' residuals per node, column and code.
-   A dummy's sums are those of its code, so a category costs as much as one number.
+   intervals, and all dummies of a category by one code. Columns with few codes share a
+   byte, so a row takes fewer bytes than it has columns.
+2. For each level of a tree, tasks add up labels' residuals per node, byte and code.
+   A dummy's sums are those of its code, so a category costs as much as one number. Of
+   two sibling nodes only the smaller one's rows are added up; the other has the rest.
 3. The sums, which are small, decide the splits. After each tree tasks update their rows.
 
 Residuals are rounded to a step that makes their sums exact, so the trees don't depend
@@ -36,19 +38,48 @@ CUT_ROWS = MAX_BINS ** 2  # rows whose values place the cuts, about; all rows ar
 BLOCK_ROWS = 50_000
 LEAST_GAIN = 1e-15  # less is rounding
 PARTS_AT_ONCE = 64  # sums of more tasks are first added up by other tasks
+KEPT_ROWS = StorageLevel.MEMORY_AND_DISK_DESER  # blocks are bytes; compressing them takes longer than a pass over their rows
 ROUNDS_KEPT = 100  # rounds after which the rows' state is written, so that its history stays short
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])  # executors need not have this package
 
 
+Routes = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
 @dataclass
 class Columns:
     """Where each feature is found: numbers have cuts, the dummies of a category share a column."""
     numbers: list[tuple[int, np.ndarray]]
     categories: list[list[int]]
 
-    def width(self) -> int:
-        return max([len(cuts) + 1 for _, cuts in self.numbers] + [len(c) + 1 for c in self.categories])
+    def __post_init__(self):
+        """Deals columns to bytes: ``places`` has each column's byte, the product of the codes before it there, and its codes."""
+        self.codes = [len(cuts) + 1 for _, cuts in self.numbers] + [len(c) + 1 for c in self.categories]
+        self.width = max([MAX_BINS + 1, *self.codes])  # beyond 256, two bytes
+        taken: list[int] = []
+        self.places = [(0, 1, 1)] * len(self.codes)
+        for j in sorted(range(len(self.codes)), key=lambda j: -self.codes[j]):
+            k = next((k for k, n in enumerate(taken) if n * self.codes[j] <= self.width), len(taken))
+            taken[k:k + 1] = [taken[k] if k < len(taken) else 1]
+            self.places[j] = k, taken[k], self.codes[j]
+            taken[k] *= self.codes[j]
+        self.n_bytes = len(taken)
+
+    def shared(self, codes: Sequence[np.ndarray]) -> np.ndarray:
+        """The bytes of rows whose codes are given by column."""
+        out = np.zeros((self.n_bytes, len(codes[0])), np.uint8 if self.width <= 256 else np.uint16)
+        for code, (k, unit, _) in zip(codes, self.places):
+            out[k] += (code * unit).astype(out.dtype)
+        return out
+
+    def by_column(self, sums: np.ndarray) -> np.ndarray:
+        """Sums by (kind, byte, node, label, value of the byte) as sums by (kind, column, node, label, code)."""
+        out = np.zeros((sums.shape[0], len(self.places), *sums.shape[2:4], max(self.codes)))
+        for j, (k, unit, n) in enumerate(self.places):
+            whole = sums.shape[-1] // (unit * n)  # values beyond don't occur
+            out[:, j, ..., :n] = sums[:, k, ..., :whole * unit * n].reshape(*out.shape[:1], *out.shape[2:4], whole, n, unit).sum(axis=(-3, -1))
+        return out
 
     def possible_splits(self) -> list[tuple[int, float, int, int, int]]:
         """Feature, threshold, column, and the codes from and to which a row goes right."""
@@ -66,8 +97,19 @@ class Tree:
         self.splits: dict[int, tuple[int, float, float]] = {}  # node: feature, threshold, gain
         self.stats: dict[int, tuple[int, float, float]] = {}  # node: rows, their weight, their weighted residuals
 
-    def routes(self) -> tuple[np.ndarray, ...]:
-        return self.column, self.low, self.high, self.value
+    def routes(self, columns: Columns) -> Routes:
+        """Each node's byte, which values of it go right, and the node's value."""
+        places, value = np.array(columns.places)[self.column].T, np.arange(columns.width)
+        code = value // places[1][:, None] % places[2][:, None]
+        return places[0], ((code >= self.low[:, None]) & (code <= self.high[:, None])).astype(np.int64), self.value
+
+    def smaller(self, level: int) -> np.ndarray:
+        """For each node of a level, its parent's place if its own rows are to be added up, else -1."""
+        out = np.full(2 ** level, -1)
+        for parent in range(2 ** (level - 1), 2 ** level):
+            if parent in self.splits:
+                out[min(2 * parent, 2 * parent + 1, key=lambda node: self.stats[node][0]) - 2 ** level] = parent - 2 ** (level - 1)
+        return out
 
 
 def cuts_between(values: np.ndarray, weights: np.ndarray, most: int = MAX_BINS - 1) -> np.ndarray:
@@ -88,14 +130,12 @@ def cuts_between(values: np.ndarray, weights: np.ndarray, most: int = MAX_BINS -
 
 def _blocks(batches: Iterator[pa.RecordBatch], columns: Columns) -> Iterator[pa.RecordBatch]:
     """Rows of (label, held_out, features) as blocks: held out or not, labels, and codes by column."""
-    kind = np.uint8 if columns.width() <= 256 else np.uint16
-
     def packed(some: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labels, held, codes = [], [], []
         for batch in some:
             x = pc.fill_null(batch.column(2).flatten(), 0.0).to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
-            codes.append(np.stack([np.searchsorted(cuts, x[:, i]) for i, cuts in columns.numbers]
-                                  + [x[:, c] @ np.arange(1.0, len(c) + 1) for c in columns.categories]).astype(kind))
+            codes.append(columns.shared([np.searchsorted(cuts, x[:, i]) for i, cuts in columns.numbers]
+                                        + [x[:, c] @ np.arange(1.0, len(c) + 1) for c in columns.categories]))
             labels.append(batch.column(0).to_numpy())
             held.append(batch.column(1).to_numpy(zero_copy_only=False))
         label, out, code = np.concatenate(labels).astype(np.uint8), np.concatenate(held), np.concatenate(codes, axis=1)
@@ -116,13 +156,21 @@ def _blocks(batches: Iterator[pa.RecordBatch], columns: Columns) -> Iterator[pa.
         yield from packed(waiting)
 
 
-def _nodes(codes: np.ndarray, routes: tuple[np.ndarray, ...], levels: int) -> np.ndarray:
-    column, low, high, _ = routes
-    node = np.ones(codes.shape[1], np.int64)
-    flat, own = codes.reshape(-1), np.arange(codes.shape[1])
-    for _ in range(levels):
-        code = flat[column[node] * codes.shape[1] + own]
-        node = 2 * node + ((code >= low[node]) & (code <= high[node]))
+def _nodes(codes: np.ndarray, routes: Routes, levels: int) -> np.ndarray:
+    byte, right, _ = routes
+    n, width = codes.shape[1], right.shape[1]
+    if not levels:
+        return np.ones(n, np.int64)
+    node = 2 + right[1].take(codes[byte[1]])
+    flat, right, own, start = codes.reshape(-1), right.reshape(-1), np.arange(n), byte * n
+    for _ in range(levels - 1):
+        at = start.take(node)
+        at += own
+        code = flat.take(at)
+        np.multiply(node, width, out=at)
+        at += code
+        node *= 2
+        node += right.take(at)
     return node
 
 
@@ -132,29 +180,45 @@ def _begun(block: tuple) -> tuple:
     return *block, np.zeros(len(label)), label * 2.0 - 1
 
 
-def _advanced(block: tuple, routes: tuple[np.ndarray, ...], depth: int, step: float, unit: float) -> tuple:
+def _advanced(block: tuple, routes: Routes, depth: int, step: float, unit: float) -> tuple:
     """The block after one more tree."""
     held, label, codes, score, _ = block
     sign = label * 2.0 - 1
-    score = score + step * routes[3][_nodes(codes, routes, depth)]
-    residual = 4 * sign / (1 + np.exp(np.minimum(2 * sign * score, 700)))
-    return held, label, codes, score, np.rint(residual / unit) * unit
-
-
-def _sums(blocks: Iterator[tuple], routes: tuple[np.ndarray, ...], level: int, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Rows and residuals by column, node of the level, label and code. For the first level also
-    log-loss and rows by held out or not and label."""
-    found, losses = None, np.zeros((2, 2, 2))
+    score = score + (step * routes[2]).take(_nodes(codes, routes, depth))
+    residual = 2 * sign
+    residual *= score
+    np.exp(np.minimum(residual, 700, out=residual), out=residual)
+    residual += 1
+    np.divide(4 * sign, residual, out=residual)
+    residual /= unit
+    np.rint(residual, out=residual)
+    residual *= unit
+    return held, label, codes, score, residual
+
+
+def _log_loss(label: np.ndarray, score: np.ndarray) -> np.ndarray:
+    x = (2 - 4.0 * label) * score
+    return np.maximum(x, 0) + np.log(1 + np.exp(-np.abs(x)))
+
+
+def _sums(blocks: Iterator[tuple], routes: Routes, level: int, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows and residuals by byte, place in ``wanted`` of the row's node, label and value of the byte.
+    For the first level also log-loss and rows by held out or not and label."""
+    found, losses, width = None, np.zeros((2, 2, 2)), routes[1].shape[1]
     for held, label, codes, score, residual in blocks:
         if found is None:
-            found = np.zeros((2, len(codes), 2 ** level * 2 * width))
+            found = np.zeros((2, len(codes), 2 ** max(level - 1, 0) * 2 * width))
         if level == 0:
-            losses[int(held)] += np.bincount(label, np.logaddexp(0, (2 - 4.0 * label) * score), 2), np.bincount(label, minlength=2)
+            losses[int(held)] += np.bincount(label, _log_loss(label, score), 2), np.bincount(label, minlength=2)
         if held:
             continue
-        at = ((_nodes(codes, routes, level) - 2 ** level) * 2 + label) * width
+        at = label * np.int64(width)
+        if level:
+            place = wanted.take(_nodes(codes, routes, level) - 2 ** level)
+            rows = np.flatnonzero(place >= 0)
+            at, residual = at.take(rows) + place.take(rows) * (2 * width), residual.take(rows)
         for j, code in enumerate(codes):
-            place = at + code
+            place = at + (code.take(rows) if level else code)
             found[0, j] += np.bincount(place, minlength=found.shape[2])
             found[1, j] += np.bincount(place, residual, found.shape[2])
     if found is not None:
@@ -168,9 +232,18 @@ def _total(sums: RDD) -> tuple[np.ndarray, np.ndarray]:
     return sums.treeReduce(added) if sums.getNumPartitions() > PARTS_AT_ONCE else sums.reduce(added)
 
 
+def _with_siblings(found: np.ndarray, parents: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Sums of all nodes of a level, of which ``found`` has the smaller siblings. They are exact, so the others are what is left of the parent."""
+    out = np.zeros((*parents.shape[:2], len(wanted), *parents.shape[3:]))
+    for node in np.flatnonzero(wanted >= 0):
+        out[:, :, node] = found[:, :, wanted[node]]
+        out[:, :, node ^ 1] = parents[:, :, wanted[node]] - found[:, :, wanted[node]]
+    return out
+
+
 def _split(tree: Tree, level: int, found: np.ndarray, columns: Columns, weights: np.ndarray, least_rows: int) -> bool:
     """Splits each node of a level where that lowers the variance of residuals most. Whether any was split."""
-    found = found.reshape(2, found.shape[1], 2 ** level, 2, -1)
+    found = columns.by_column(found)
     every = found[:, 0].sum(axis=-1, keepdims=True)
     right = np.concatenate([every - np.cumsum(found[:, j], axis=-1)[..., :len(cuts)] for j, (_, cuts) in enumerate(columns.numbers)]
                            + [found[:, j, ..., 1:len(c) + 1] for j, c in enumerate(columns.categories, len(columns.numbers))], axis=-1)
@@ -246,15 +319,16 @@ def fit(rows: DataFrame, n_features: int, categories: Sequence[Sequence[int]], r
     for r in known.groupBy("label").agg(F.count(F.lit(1)).alias("n"), F.first("weight").alias("weight")).collect():
         weights[r["label"]], n = r["weight"], n + r["n"]
     columns = _columns(known, n, n_features, categories, seed)
-    width, unit = columns.width(), 2.0 ** (math.ceil(math.log2(4 * n)) - 52)
+    unit = 2.0 ** (math.ceil(math.log2(4 * n)) - 52)
     packed = rows.select("label", "held_out", "features").mapInArrow(partial(_blocks, columns=columns), "block binary")
-    state = packed.rdd.map(lambda r: _begun(pickle.loads(r[0]))).persist(StorageLevel.MEMORY_AND_DISK)
+    state = packed.rdd.map(lambda r: _begun(pickle.loads(r[0]))).persist(KEPT_ROWS)
     trees: list[Tree] = []
     losses: list[tuple[float, float | None]] = []
     earlier = None
     while True:
         tree = Tree(depth)
-        found, loss = _total(state.mapPartitions(partial(_sums, routes=tree.routes(), level=0, width=width)))
+        found, loss = _total(state.mapPartitions(partial(_sums, routes=tree.routes(columns), level=0, wanted=np.zeros(1, int))))
+        found = found.reshape(2, columns.n_bytes, 1, 2, -1)
         if earlier is not None:
             earlier.unpersist()
             losses.append(tuple(float(x @ weights / (k @ weights)) if k.any() else None for x, k in loss))
@@ -263,14 +337,16 @@ def fit(rows: DataFrame, n_features: int, categories: Sequence[Sequence[int]], r
             break
         for level in range(depth):
             if level:
-                found, _ = _total(state.mapPartitions(partial(_sums, routes=tree.routes(), level=level, width=width)))
+                wanted, parents = tree.smaller(level), found
+                found, _ = _total(state.mapPartitions(partial(_sums, routes=tree.routes(columns), level=level, wanted=wanted)))
+                found = _with_siblings(found.reshape(2, columns.n_bytes, 2 ** (level - 1), 2, -1), parents, wanted)
             if not _split(tree, level, found, columns, weights, least_rows):
                 break
         for node in range(1, 2 ** depth):  # below leaves
             if node not in tree.splits:
                 tree.value[2 * node:2 * node + 2] = tree.value[node]
-        earlier, state = state, state.map(partial(_advanced, routes=tree.routes(), depth=depth, step=step if trees else 1.0, unit=unit))
-        state.persist(StorageLevel.MEMORY_AND_DISK)
+        earlier, state = state, state.map(partial(_advanced, routes=tree.routes(columns), depth=depth, step=step if trees else 1.0, unit=unit))
+        state.persist(KEPT_ROWS)
         trees.append(tree)
         if len(trees) % ROUNDS_KEPT == 0 and len(trees) < rounds:
             state.checkpoint()

@@ -61,3 +61,26 @@ def test_cuts_part_many_values_into_equal_shares():
     assert boosting.cuts_between(np.array([3.0, 1.0, 1.0]), np.ones(3)).tolist() == [2.0]
     cuts = boosting.cuts_between(np.arange(10_000.0), np.ones(10_000))
     assert len(cuts) == 254 and np.ptp(np.diff(cuts)) <= 1
+
+
+def test_columns_with_few_codes_share_a_byte():
+    sizes, rng = [256, 2, 11, 7, 300], np.random.default_rng(0)
+    codes = [rng.integers(0, n, 5000) for n in sizes]
+    for some in (slice(0, 4), slice(0, 5)):  # 300 codes need two bytes
+        numbers = [(i, np.arange(n - 1.0)) for i, n in enumerate(sizes[some])]
+        columns = boosting.Columns(numbers[:2], [list(range(len(cuts))) for _, cuts in numbers[2:]])
+        shared = columns.shared(codes[some])
+        assert len(shared) < len(numbers)
+        sums = np.stack([np.bincount(b, minlength=columns.width) for b in shared]).reshape(1, len(shared), 1, 1, -1)
+        for code, found in zip(codes[some], columns.by_column(sums)[0, :, 0, 0]):
+            assert (found == np.bincount(code, minlength=len(found))).all()
+
+
+def test_only_the_smaller_of_two_siblings_is_added_up():
+    tree = boosting.Tree(2)
+    tree.splits = {2: (0, 0.5, 1.0)}
+    tree.stats = {4: (70, 70.0, 1.0), 5: (30, 30.0, 2.0)}
+    wanted = tree.smaller(2)
+    assert wanted.tolist() == [-1, 0, -1, -1]
+    parents, found = np.full((2, 1, 2, 2, 3), 10.0), np.full((2, 1, 2, 2, 3), 4.0)
+    assert boosting._with_siblings(found, parents, wanted)[0, 0, :, 0, 0].tolist() == [6, 4, 0, 0]
