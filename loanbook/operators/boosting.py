@@ -161,16 +161,16 @@ def _nodes(codes: np.ndarray, routes: Routes, levels: int) -> np.ndarray:
     n, width = codes.shape[1], right.shape[1]
     if not levels:
         return np.ones(n, np.int64)
-    node = 2 + right[1].take(codes[byte[1]])
+    node = 2 + right[1].take(codes[byte[1]], mode="clip")
     flat, right, own, start = codes.reshape(-1), right.reshape(-1), np.arange(n), byte * n
     for _ in range(levels - 1):
-        at = start.take(node)
+        at = start.take(node, mode="clip")
         at += own
-        code = flat.take(at)
+        code = flat.take(at, mode="clip")
         np.multiply(node, width, out=at)
         at += code
         node *= 2
-        node += right.take(at)
+        node += right.take(at, mode="clip")
     return node
 
 
@@ -184,7 +184,7 @@ def _advanced(block: tuple, routes: Routes, depth: int, step: float, unit: float
     """The block after one more tree."""
     held, label, codes, score, _ = block
     sign = label * 2.0 - 1
-    score = score + (step * routes[2]).take(_nodes(codes, routes, depth))
+    score = score + (step * routes[2]).take(_nodes(codes, routes, depth), mode="clip")
     residual = 2 * sign
     residual *= score
     np.exp(np.minimum(residual, 700, out=residual), out=residual)
@@ -214,11 +214,11 @@ def _sums(blocks: Iterator[tuple], routes: Routes, level: int, wanted: np.ndarra
             continue
         at = label * np.int64(width)
         if level:
-            place = wanted.take(_nodes(codes, routes, level) - 2 ** level)
+            place = wanted.take(_nodes(codes, routes, level) - 2 ** level, mode="clip")
             rows = np.flatnonzero(place >= 0)
-            at, residual = at.take(rows) + place.take(rows) * (2 * width), residual.take(rows)
+            at, residual = at.take(rows, mode="clip") + place.take(rows, mode="clip") * (2 * width), residual.take(rows, mode="clip")
         for j, code in enumerate(codes):
-            place = at + (code.take(rows) if level else code)
+            place = at + (code.take(rows, mode="clip") if level else code)
             found[0, j] += np.bincount(place, minlength=found.shape[2])
             found[1, j] += np.bincount(place, residual, found.shape[2])
     if found is not None:
